@@ -56,6 +56,10 @@ class Files:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
+    def is_dir(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
     def mkdirs(self, path: str) -> None:
         fs, p = self._fs(path)
         fs.mkdirs(p)
