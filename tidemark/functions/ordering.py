@@ -32,10 +32,16 @@ def with_global_index(
 ) -> DataFrame:
     """Add a dense 1-based position in ``order`` (which should be unique).
 
-    ``repartitionByRange`` with an explicit partition count is a user-requested
-    shuffle, so adaptive execution neither coalesces nor splits it and both
-    readers of the exchange see the same partition layout.
+    The range-partitioned, locally numbered rows are read twice (for the
+    per-partition counts and for the numbering itself). Range boundaries come
+    from sampling, and the order in which shuffled input arrives is not fixed,
+    so the tagged rows are written once with a reliable checkpoint to the
+    shared checkpoint folder; both reads then see the same partitions, and
+    the lineage is cut, so a lost executor does not re-draw the boundaries.
     """
+    from ..context import shared_root
+
+    shared_root(df.sparkSession)
     n = _partitions(df, num_partitions)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = (
@@ -43,6 +49,7 @@ def with_global_index(
         .sortWithinPartitions(*cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -206,3 +206,85 @@ def missed_by_cursor(
         (start + F.make_interval(days=F.col("poll"))).cast("timestamp_ntz").alias("poll_time"),
         "cursor_value",
     )
+
+
+# Reference SQL for the audits.
+FEED_BATCH_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM merchant_feed),
+k AS (SELECT batch_seq, zone, merchant_id, count(*) AS n FROM d GROUP BY ALL),
+t AS (SELECT batch_seq, count(*) AS total_rows, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+      FROM merchant_feed GROUP BY batch_seq)
+SELECT t.batch_seq, t.total_rows,
+       (SELECT count(*) FROM d WHERE d.batch_seq = t.batch_seq) AS distinct_rows,
+       (SELECT count(*) FROM d WHERE d.batch_seq = t.batch_seq AND coalesce(row_marker, 0) = 0) AS inserts,
+       (SELECT count(*) FROM d WHERE d.batch_seq = t.batch_seq AND row_marker = 1) AS updates,
+       (SELECT count(*) FROM d WHERE d.batch_seq = t.batch_seq AND row_marker = 2) AS deletes,
+       (SELECT count(*) FROM d WHERE d.batch_seq = t.batch_seq AND row_marker = 4) AS upserts,
+       (SELECT count(*) FROM d WHERE d.batch_seq = t.batch_seq AND row_marker NOT IN (0, 1, 2, 4)) AS invalid,
+       (SELECT count(*) FROM k WHERE k.batch_seq = t.batch_seq) AS distinct_keys,
+       (SELECT count(*) FROM k WHERE k.batch_seq = t.batch_seq AND n >= 2) AS multi_change_keys,
+       t.first_arrival, t.last_arrival
+FROM t
+"""
+
+VALIDATE_FEED_ROWS_SQL = """
+SELECT batch_seq, row_pos, zone, merchant_id, row_marker,
+       CASE WHEN row_marker IS NOT NULL AND row_marker NOT IN (0, 1, 2, 4) THEN 'bad_marker'
+            WHEN zone IS NULL OR merchant_id IS NULL THEN 'null_key'
+            ELSE 'delete_with_payload' END AS reason
+FROM (SELECT DISTINCT * FROM merchant_feed)
+WHERE (row_marker IS NOT NULL AND row_marker NOT IN (0, 1, 2, 4)) OR zone IS NULL OR merchant_id IS NULL
+   OR (row_marker = 2 AND (merchant_name IS NOT NULL OR email IS NOT NULL OR category_code IS NOT NULL))
+"""
+
+DUPLICATE_DELIVERY_CHECK_SQL = """
+SELECT batch_seq, sum(c) AS total_rows, count(*) AS distinct_rows, sum(c) - count(*) AS repeated_rows, max(c) AS max_copies
+FROM (SELECT batch_seq, row_pos, count(*) AS c FROM merchant_feed GROUP BY ALL)
+GROUP BY batch_seq HAVING sum(c) > count(*)
+"""
+
+LATE_BATCH_REPORT_SQL = """
+WITH a AS (SELECT batch_seq, min(arrived_at) AS first_arrival FROM merchant_feed GROUP BY batch_seq)
+SELECT b.batch_seq, b.first_arrival, count(*) AS overtaken_by,
+       CAST(floor(epoch_us(b.first_arrival - min(c.first_arrival)) / 1000000) AS BIGINT) AS lead_seconds
+FROM a b JOIN a c ON c.batch_seq > b.batch_seq AND c.first_arrival < b.first_arrival
+GROUP BY b.batch_seq, b.first_arrival
+"""
+
+BATCH_GAP_CHECK_SQL = """
+WITH p AS (SELECT DISTINCT batch_seq FROM merchant_feed WHERE batch_seq >= 1),
+e AS (SELECT range AS n FROM range(1, (SELECT max(batch_seq) FROM p) + 1))
+SELECT n AS missing_batch_seq, (SELECT min(batch_seq) FROM p WHERE p.batch_seq > e.n) AS next_present
+FROM e WHERE n NOT IN (SELECT batch_seq FROM p)
+"""
+
+FEED_SCHEMA_DRIFT_SQL = """
+WITH b AS (SELECT batch_seq, bool_or(row_marker IS NOT NULL) AS has_marker, bool_or(seq_num IS NOT NULL) AS has_seq_num
+           FROM merchant_feed GROUP BY batch_seq)
+SELECT batch_seq, has_marker, has_seq_num,
+       coalesce((lag(has_marker) OVER w) <> has_marker OR (lag(has_seq_num) OVER w) <> has_seq_num, false) AS schema_changed
+FROM b WINDOW w AS (ORDER BY batch_seq)
+"""
+
+VALIDATE_CHANGE_LOG_SQL = """
+WITH g AS (SELECT start_lsn, seqval, operation, account_id, count(*) AS n FROM account_cdc GROUP BY ALL),
+rep AS (SELECT start_lsn, seqval, operation, account_id, 'repeated' AS reason
+        FROM g, range(1, g.n) AS t(i) WHERE g.n > 1),
+bad AS (SELECT start_lsn, seqval, operation, account_id, 'bad_operation' AS reason FROM g WHERE operation NOT BETWEEN 1 AND 4),
+unp AS (SELECT x.start_lsn, x.seqval, x.operation, x.account_id, 'unpaired_update' AS reason FROM g x
+        WHERE x.operation IN (3, 4) AND NOT EXISTS (
+          SELECT 1 FROM g y WHERE y.start_lsn = x.start_lsn AND y.seqval = x.seqval AND y.account_id = x.account_id
+            AND y.operation = 7 - x.operation))
+SELECT * FROM rep UNION ALL SELECT * FROM bad UNION ALL SELECT * FROM unp
+"""
+
+MISSED_BY_CURSOR_SQL = """
+WITH t AS (SELECT txn_id, created_on, max(created_on) OVER (ORDER BY txn_id) AS commit_at
+           FROM card_txn WHERE created_on IS NOT NULL),
+p AS (SELECT k, TIMESTAMP '2025-01-02' + k * INTERVAL 1 DAY AS poll FROM range(0, 547) AS r(k)),
+s AS (SELECT t.*, (SELECT min(k) FROM p WHERE p.poll >= t.commit_at) AS k FROM t),
+c AS (SELECT p.k, p.poll, (SELECT max(created_on) FROM t WHERE t.commit_at <= p.poll - INTERVAL 1 DAY) AS cur
+      FROM p WHERE p.k > 0)
+SELECT s.txn_id, s.created_on, s.commit_at, c.poll AS poll_time, c.cur AS cursor_value
+FROM s JOIN c ON s.k = c.k WHERE c.cur IS NOT NULL AND s.created_on <= c.cur
+"""

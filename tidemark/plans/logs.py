@@ -168,3 +168,110 @@ def daily_cdc_cycles(spark: SparkSession, root: str, landing: str | None = None)
         .na.fill(0, ["inserts", "updates", "deletes"])
         .select("cycle_day", "batch_seq", "to_lsn", "inserts", "updates", "deletes")
     )
+
+
+# Reference SQL for the log jobs.
+_DISTINCT_LOG = "(SELECT DISTINCT * FROM account_cdc)"
+_JANUARY_RANGE = """(SELECT min(start_lsn) FROM account_cdc WHERE commit_time >= TIMESTAMP '2026-01-01')
+                    AND (SELECT max(start_lsn) FROM account_cdc WHERE commit_time < TIMESTAMP '2026-02-01')"""
+
+LSN_BOUNDS_SQL = """
+SELECT min(start_lsn) AS min_lsn, max(start_lsn) AS max_lsn, count(*) AS changes,
+       arg_min(commit_time, start_lsn) AS first_commit, arg_max(commit_time, start_lsn) AS last_commit
+FROM (SELECT DISTINCT * FROM account_cdc)
+"""
+
+LSN_RANGE_FOR_TIMES_SQL = """
+WITH r AS (SELECT min(start_lsn) AS lo, max(start_lsn) AS hi FROM account_cdc
+           WHERE commit_time >= TIMESTAMP '2026-01-01' AND commit_time < TIMESTAMP '2026-02-01')
+SELECT r.lo AS from_lsn, r.hi AS to_lsn,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM account_cdc) d WHERE d.start_lsn BETWEEN r.lo AND r.hi) AS changes,
+       (SELECT count(DISTINCT start_lsn) FROM account_cdc d WHERE d.start_lsn BETWEEN r.lo AND r.hi) AS commits
+FROM r
+"""
+
+CDC_ALL_CHANGES_SQL = f"""
+SELECT start_lsn, seqval,
+       CASE operation WHEN 1 THEN 'delete' WHEN 2 THEN 'insert' WHEN 3 THEN 'update_before' WHEN 4 THEN 'update' END AS op,
+       account_id, cardholder_id, credit_limit, balance, status, commit_time
+FROM {_DISTINCT_LOG} WHERE start_lsn BETWEEN {_JANUARY_RANGE}
+"""
+
+_NET = """
+WITH c AS (SELECT * FROM (SELECT DISTINCT * FROM account_cdc) WHERE operation IN (1, 2, 4) {cond}),
+f AS (SELECT account_id,
+             arg_min(operation, (start_lsn, seqval)) AS first_op,
+             arg_max(operation, (start_lsn, seqval)) AS last_op,
+             arg_max(cardholder_id, (start_lsn, seqval)) AS cardholder_id,
+             arg_max(credit_limit, (start_lsn, seqval)) AS credit_limit,
+             arg_max(balance, (start_lsn, seqval)) AS balance,
+             arg_max(status, (start_lsn, seqval)) AS status,
+             max(start_lsn) AS last_lsn
+      FROM c GROUP BY account_id),
+n AS (SELECT *, CASE WHEN first_op = 2 AND last_op <> 1 THEN 'insert'
+                     WHEN first_op = 2 THEN NULL
+                     WHEN last_op <> 1 THEN 'update' ELSE 'delete' END AS op FROM f)
+"""
+
+CDC_NET_CHANGES_SQL = _NET.format(cond=f"AND start_lsn BETWEEN {_JANUARY_RANGE}") + """
+SELECT account_id, op,
+       CASE WHEN op <> 'delete' THEN cardholder_id END AS cardholder_id,
+       CASE WHEN op <> 'delete' THEN credit_limit END AS credit_limit,
+       CASE WHEN op <> 'delete' THEN balance END AS balance,
+       CASE WHEN op <> 'delete' THEN status END AS status,
+       last_lsn
+FROM n WHERE op IS NOT NULL
+"""
+
+ACCOUNT_HISTORY_SCD2_SQL = """
+WITH c AS (SELECT * FROM (SELECT DISTINCT * FROM account_cdc) WHERE operation IN (1, 2, 4)),
+o AS (SELECT *, lead(operation) OVER w AS next_op, lead(start_lsn) OVER w AS next_lsn, lead(commit_time) OVER w AS next_time
+      FROM c WINDOW w AS (PARTITION BY account_id ORDER BY start_lsn, seqval))
+SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY start_lsn, seqval) AS INTEGER) AS version,
+       cardholder_id, credit_limit, balance, status,
+       commit_time AS valid_from, next_time AS valid_to, start_lsn AS valid_from_lsn, next_lsn AS valid_to_lsn,
+       CASE next_op WHEN 4 THEN 'update' WHEN 2 THEN 'insert' WHEN 1 THEN 'delete' END AS ended_by,
+       next_op IS NULL AS is_current
+FROM o WHERE operation IN (2, 4)
+"""
+
+ACCOUNTS_AS_OF_TIME_SQL = """
+SELECT account_id, cardholder_id, credit_limit, balance, status, start_lsn AS as_of_lsn FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY start_lsn DESC, seqval DESC) AS rn
+  FROM (SELECT DISTINCT * FROM account_cdc) WHERE operation IN (1, 2, 4) AND commit_time <= TIMESTAMP '2026-01-01')
+WHERE rn = 1 AND operation <> 1
+"""
+
+TOP_CHANGED_ACCOUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, account_id) AS INTEGER) AS top_rank, * FROM (
+  SELECT account_id, count(*) AS changes, count(*) FILTER (WHERE operation = 1) AS deletes, max(commit_time) AS last_commit
+  FROM (SELECT DISTINCT * FROM account_cdc) WHERE operation IN (1, 2, 4) GROUP BY account_id
+  ORDER BY changes DESC, account_id LIMIT 20)
+"""
+
+CHANGE_VOLUME_BY_HOUR_SQL = """
+SELECT date_trunc('hour', commit_time) AS hour_start,
+       CASE operation WHEN 2 THEN 'insert' WHEN 4 THEN 'update' WHEN 1 THEN 'delete' END AS op,
+       count(*) AS changes, count(DISTINCT account_id) AS accounts, count(DISTINCT start_lsn) AS commits
+FROM (SELECT DISTINCT * FROM account_cdc) WHERE operation IN (1, 2, 4) GROUP BY ALL
+"""
+
+DAILY_CDC_CYCLES_SQL = """
+WITH days AS (SELECT range::DATE AS d FROM range((SELECT min(commit_time)::DATE FROM account_cdc),
+                                                  (SELECT max(commit_time)::DATE FROM account_cdc) + INTERVAL 1 DAY,
+                                                  INTERVAL 1 DAY)),
+tos AS (SELECT d, (SELECT max(start_lsn) FROM account_cdc WHERE commit_time < d + INTERVAL 1 DAY) AS to_lsn FROM days),
+rng AS (SELECT d, to_lsn, lag(to_lsn) OVER (ORDER BY d) AS from_lsn FROM tos),
+c AS (SELECT r.d, x.* FROM (SELECT DISTINCT * FROM account_cdc) x JOIN rng r
+        ON x.start_lsn <= r.to_lsn AND (r.from_lsn IS NULL OR x.start_lsn > r.from_lsn)
+      WHERE x.operation IN (1, 2, 4)),
+f AS (SELECT d, account_id, arg_min(operation, (start_lsn, seqval)) AS first_op, arg_max(operation, (start_lsn, seqval)) AS last_op
+      FROM c GROUP BY d, account_id),
+n AS (SELECT d, CASE WHEN first_op = 2 AND last_op <> 1 THEN 'insert' WHEN first_op = 2 THEN NULL
+                     WHEN last_op <> 1 THEN 'update' ELSE 'delete' END AS op FROM f)
+SELECT r.d AS cycle_day, row_number() OVER (ORDER BY r.d) AS batch_seq, r.to_lsn,
+       (SELECT count(*) FROM n WHERE n.d = r.d AND op = 'insert') AS inserts,
+       (SELECT count(*) FROM n WHERE n.d = r.d AND op = 'update') AS updates,
+       (SELECT count(*) FROM n WHERE n.d = r.d AND op = 'delete') AS deletes
+FROM rng r WHERE EXISTS (SELECT 1 FROM c WHERE c.d = r.d)
+"""

@@ -227,3 +227,69 @@ def totals_by_status_after_sync(replica: DataFrame, source: DataFrame, cursor: s
     return final.groupBy("txn_status_id").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("decimal(28,2)").alias("total_amount")
     )
+
+
+# Reference SQL for the replication jobs, over the source tables.
+FULL_LOAD_TABLE_SQL = "SELECT * FROM card_txn"
+RELOAD_TABLE_SQL = "SELECT * FROM card_account"
+SYNC_CDC_FIRST_CYCLE_SQL = "SELECT * FROM card_account"
+
+SYNC_AUDIT_TIMESTAMPS_SQL = """
+SELECT *, CAST(CASE WHEN modified_on IS NULL THEN 0 ELSE 1 END AS INTEGER) AS __rowMarker__ FROM card_txn
+WHERE created_on > TIMESTAMP '2026-03-01' OR modified_on > TIMESTAMP '2026-03-01'
+"""
+
+SYNC_CONDITION_TIMESTAMPS_SQL = """
+SELECT *, CAST(CASE WHEN modified_on IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS __rowMarker__ FROM card_txn
+WHERE created_on >= TIMESTAMP '2026-03-01' OR modified_on >= TIMESTAMP '2026-03-01'
+"""
+
+SYNC_ONLY_INSERT_SQL = """
+SELECT *, CAST(0 AS INTEGER) AS __rowMarker__ FROM card_payment WHERE created_on >= TIMESTAMP '2026-05-01'
+"""
+
+FULL_LOAD_JOIN_QUERY_SQL = """
+SELECT t.txn_id, t.amount, t.currency_code, t.created_on, t.modified_on, m.merchant_name, m.category_code
+FROM card_txn t JOIN merchant m ON t.merchant_id = m.merchant_id
+"""
+
+SYNC_SNAPSHOT_COMPARISON_SQL = """
+WITH o AS (SELECT * FROM cardholder_snap WHERE snap_date = DATE '2026-06-27'),
+n AS (SELECT * FROM cardholder_snap WHERE snap_date = DATE '2026-06-28')
+SELECT coalesce(n.cardholder_id, o.cardholder_id) AS cardholder_id,
+       n.full_name, n.email, n.phone, n.city, n.segment, n.created_on,
+       CAST(CASE WHEN o.cardholder_id IS NULL THEN 0 WHEN n.cardholder_id IS NULL THEN 2 ELSE 1 END AS INTEGER) AS __rowMarker__
+FROM o FULL OUTER JOIN n ON o.cardholder_id = n.cardholder_id
+WHERE o.cardholder_id IS NULL OR n.cardholder_id IS NULL
+   OR o.full_name IS DISTINCT FROM n.full_name OR o.email IS DISTINCT FROM n.email OR o.phone IS DISTINCT FROM n.phone
+   OR o.city IS DISTINCT FROM n.city OR o.segment IS DISTINCT FROM n.segment OR o.created_on IS DISTINCT FROM n.created_on
+"""
+
+_STORED = "(SELECT min(start_lsn) FROM account_cdc WHERE commit_time >= TIMESTAMP '2026-01-01')"
+
+SYNC_CDC_NET_SQL = f"""
+WITH c AS (SELECT * FROM (SELECT DISTINCT * FROM account_cdc)
+           WHERE operation IN (1, 2, 4) AND start_lsn > {_STORED}),
+f AS (SELECT account_id,
+             arg_min(operation, (start_lsn, seqval)) AS first_op, arg_max(operation, (start_lsn, seqval)) AS last_op,
+             arg_max(cardholder_id, (start_lsn, seqval)) AS cardholder_id, arg_max(credit_limit, (start_lsn, seqval)) AS credit_limit,
+             arg_max(balance, (start_lsn, seqval)) AS balance, arg_max(status, (start_lsn, seqval)) AS status
+      FROM c GROUP BY account_id)
+SELECT account_id,
+       CASE WHEN last_op <> 1 THEN cardholder_id END AS cardholder_id,
+       CASE WHEN last_op <> 1 THEN credit_limit END AS credit_limit,
+       CASE WHEN last_op <> 1 THEN balance END AS balance,
+       CASE WHEN last_op <> 1 THEN status END AS status,
+       CAST(CASE WHEN first_op = 2 THEN 0 WHEN last_op <> 1 THEN 1 ELSE 2 END AS INTEGER) AS __rowMarker__
+FROM f WHERE NOT (first_op = 2 AND last_op = 1)
+"""
+
+SYNC_CDC_ALL_SQL = f"""
+SELECT row_number() OVER (ORDER BY start_lsn, seqval) AS change_pos, start_lsn, seqval, account_id,
+       CASE WHEN operation <> 1 THEN cardholder_id END AS cardholder_id,
+       CASE WHEN operation <> 1 THEN credit_limit END AS credit_limit,
+       CASE WHEN operation <> 1 THEN balance END AS balance,
+       CASE WHEN operation <> 1 THEN status END AS status,
+       CAST(CASE operation WHEN 2 THEN 0 WHEN 4 THEN 1 ELSE 2 END AS INTEGER) AS __rowMarker__
+FROM (SELECT DISTINCT * FROM account_cdc) WHERE operation IN (1, 2, 4) AND start_lsn > {_STORED}
+"""

@@ -131,3 +131,57 @@ def snapshot_change_summary(spark: SparkSession, root: str) -> DataFrame:
         ],
         F.count_if(both & cosmetic).alias("cosmetic_name_changes"),
     )
+
+
+# Reference SQL for the reports.
+MERCHANT_DAILY_SALES_SQL = """
+SELECT t.merchant_id, CAST(t.created_on AS DATE) AS sale_date, upper(trim(t.currency_code)) AS currency,
+       any_value(m.merchant_name) AS merchant_name, count(*) AS txn_count,
+       CAST(sum(t.amount) AS DECIMAL(28,2)) AS total_amount, count(*) FILTER (WHERE t.amount < 0) AS refund_count
+FROM card_txn t LEFT JOIN merchant m ON t.merchant_id = m.merchant_id
+WHERE t.created_on IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+CATEGORY_SPEND_MONTHLY_SQL = """
+SELECT m.category_code, CAST(date_trunc('month', t.created_on) AS DATE) AS month_start, upper(trim(t.currency_code)) AS currency,
+       count(*) AS txn_count, CAST(sum(t.amount) AS DECIMAL(28,2)) AS total_amount, count(DISTINCT t.card_id) AS distinct_cards
+FROM card_txn t LEFT JOIN merchant m ON t.merchant_id = m.merchant_id
+WHERE t.created_on IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+ACCOUNT_PAYMENTS_MONTHLY_SQL = """
+SELECT account_id, CAST(date_trunc('month', created_on) AS DATE) AS month_start, count(*) AS payments,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS paid_total, count(*) FILTER (WHERE amount IS NULL) AS null_amounts,
+       max(paid_on) AS last_paid_on, count(DISTINCT upper(trim(method))) AS methods
+FROM card_payment GROUP BY 1, 2
+"""
+
+SPEND_BY_CARD_TYPE_SQL = """
+SELECT c.card_type_id, any_value(ct.description) AS description, any_value(ct.network) AS network,
+       count(*) AS txn_count, CAST(sum(t.amount) AS DECIMAL(28,2)) AS total_amount, count(DISTINCT t.card_id) AS cards
+FROM card_txn t LEFT JOIN card c ON t.card_id = c.card_id LEFT JOIN card_type ct ON c.card_type_id = ct.card_type_id
+GROUP BY 1
+"""
+
+SNAPSHOT_CHANGE_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT snap_date FROM cardholder_snap),
+p AS (SELECT snap_date, lag(snap_date) OVER (ORDER BY snap_date) AS prev FROM d),
+n AS (SELECT s.*, p.snap_date AS day FROM cardholder_snap s JOIN p ON s.snap_date = p.snap_date WHERE p.prev IS NOT NULL),
+o AS (SELECT s.*, p.snap_date AS day FROM cardholder_snap s JOIN p ON s.snap_date = p.prev),
+j AS (SELECT coalesce(n.day, o.day) AS day, o.cardholder_id IS NOT NULL AND n.cardholder_id IS NOT NULL AS both_days,
+             o.cardholder_id IS NULL AS ins, n.cardholder_id IS NULL AS del,
+             o.full_name IS DISTINCT FROM n.full_name AS name_d, o.email IS DISTINCT FROM n.email AS email_d,
+             o.phone IS DISTINCT FROM n.phone AS phone_d, o.city IS DISTINCT FROM n.city AS city_d,
+             o.segment IS DISTINCT FROM n.segment AS segment_d, o.created_on IS DISTINCT FROM n.created_on AS created_d,
+             lower(trim(o.full_name)) IS NOT DISTINCT FROM lower(trim(n.full_name)) AS same_folded
+      FROM n FULL OUTER JOIN o ON n.day = o.day AND n.cardholder_id = o.cardholder_id)
+SELECT day AS snap_date, count(*) FILTER (WHERE ins) AS inserted, count(*) FILTER (WHERE del) AS deleted,
+       count(*) FILTER (WHERE both_days AND (name_d OR email_d OR phone_d OR city_d OR segment_d OR created_d)) AS updated,
+       count(*) FILTER (WHERE both_days AND name_d) AS name_changed,
+       count(*) FILTER (WHERE both_days AND email_d) AS email_changed,
+       count(*) FILTER (WHERE both_days AND phone_d) AS phone_changed,
+       count(*) FILTER (WHERE both_days AND city_d) AS city_changed,
+       count(*) FILTER (WHERE both_days AND segment_d) AS segment_changed,
+       count(*) FILTER (WHERE both_days AND name_d AND same_folded) AS cosmetic_name_changes
+FROM j GROUP BY day
+"""
