@@ -10,11 +10,11 @@ from pyspark.sql import types as T
 
 from ..functions.markers import MARKER
 
-# Lossless widenings a later batch may apply to a column's type.
+# Lossless widenings a later batch may apply to a column's type (Spark type names).
 _WIDENING = {
-    ("byte", "short"), ("byte", "int"), ("byte", "long"), ("short", "int"), ("short", "long"),
-    ("int", "long"), ("float", "double"), ("int", "double"), ("short", "double"), ("byte", "double"),
-    ("date", "timestamp_ntz"),
+    ("tinyint", "smallint"), ("tinyint", "int"), ("tinyint", "bigint"), ("smallint", "int"),
+    ("smallint", "bigint"), ("int", "bigint"), ("float", "double"), ("int", "double"),
+    ("smallint", "double"), ("tinyint", "double"), ("date", "timestamp_ntz"),
 }
 
 
