@@ -64,6 +64,12 @@ class Files:
         fs, p = self._fs(path)
         fs.mkdirs(p)
 
+    def glob(self, pattern: str) -> list[str]:
+        """Paths matching a glob pattern, from one listing call."""
+        fs, p = self._fs(pattern)
+        found = fs.globStatus(p)
+        return [] if found is None else sorted(str(st.getPath()) for st in found)
+
     def list_names(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..context import Files
-from ..functions.lsn import lsn_text
+from ..functions.lsn import lsn_bytes, lsn_text
 from ..functions.markers import MARKER, marker_of_op
 from ..functions.ordering import with_global_index
 from ..functions.timefmt import format_cursor, parse_cursor
@@ -134,6 +134,8 @@ def log_cycle(
     after: bytes | None,
     net: bool = True,
     number: int | None = None,
+    check_coverage: bool = True,
+    newest: bytes | None = None,
 ) -> tuple[DataFrame, CycleResult]:
     """One log-based cycle: changes after the stored position up to the newest.
 
@@ -141,9 +143,11 @@ def log_cycle(
     changes in between are lost. Returns the published rows and the result.
     """
     lo, hi = cdc.position_bounds(log)
-    if hi is None:
+    if newest is not None:
+        hi = newest
+    if hi is None and check_coverage:
         raise cdc.LogCoverageError("the change log holds no rows")
-    if after is not None and after < lo:
+    if check_coverage and after is not None and after < lo:
         raise cdc.LogCoverageError("the stored position is no longer covered by the log")
     lt = LandingTable(spark, table_dir)
     lt.ensure_descriptor([key] if net else ["start_lsn", "seqval"])
@@ -169,7 +173,7 @@ def log_cycle(
             "change_pos",
         ).select("change_pos", cdc.LSN, cdc.SEQ, key, *payload, MARKER)
     pub = lt.publish(batch, cursor=lsn_text(hi), number=number, skip_empty=False, extra={"kind": "lsn"})
-    return spark.read.parquet(lt.published()[pub.number]), CycleResult(pub.number, pub.rows, pub.cursor, table_dir)
+    return lt.read_batch(pub.number), CycleResult(pub.number, pub.rows, pub.cursor, table_dir)
 
 
 def first_log_cycle(
@@ -206,46 +210,111 @@ class ControlState:
         )
 
 
-def spec_cycle(
+def snapshot_cycle(
     spark: SparkSession,
-    spec: TableSpec,
-    landing: str,
-    state: dict | None = None,
+    source: DataFrame,
+    table_dir: str,
+    keys: Sequence[str],
+    compare: Sequence[str] | None = None,
     previous: DataFrame | None = None,
+    number: int | None = None,
+    cursor: str | None = None,
 ) -> CycleResult:
-    """Run one cycle of a timestamp or comparison spec against its landing folder.
+    """Mode comparation: publish the changes from the previous snapshot to ``source``.
 
-    The first cycle (no cursor, or next number 1) is a full load of the base
-    query. Later cycles filter the base query on its timestamp keys
-    (inclusive) and mark rows per mode; ``comparation`` diffs against the
-    previous snapshot. The batch is published even when empty, and the next
-    number and cursor are stored with it.
+    The previous snapshot is ``previous`` or, by default, the base stored by
+    the last cycle. Without either, the cycle is a full load. The current
+    snapshot is stored as the base of the next comparison, under the number
+    of the batch it produced.
     """
     from ..operators.diff import diff_snapshots
 
+    lt = LandingTable(spark, table_dir)
+    files = Files(spark)
+    if previous is None:
+        last = lt.last_cursor() or {}
+        base = last.get("base")
+        if base and files.exists(base):
+            previous = spark.read.parquet(base)
+    if previous is None:
+        res = full_load(spark, source, table_dir, keys, cursor=cursor)
+        batch_no = res.batch
+    else:
+        lt.ensure_descriptor(list(keys))
+        batch = diff_snapshots(previous, source, keys, compare)
+        batch_no = number if number is not None else lt.next_number()
+        res = None
+    base_path = f"{table_dir}/_base/{batch_no}"
+    cols = [*keys, *(compare or [c for c in source.columns if c not in keys])]
+    source.select(*cols).write.mode("overwrite").parquet(base_path)
+    if res is not None:
+        lt.files.write_json(
+            f"{lt.published()[res.batch]}/_cursor.json",
+            {"batch": res.batch, "generation": lt.generation(), "cursor": res.cursor, "rows": res.rows, "base": base_path},
+        )
+        return res
+    pub = lt.publish(batch, cursor=cursor, number=batch_no, skip_empty=False, extra={"base": base_path})
+    return CycleResult(pub.number, pub.rows, pub.cursor, table_dir)
+
+
+def spec_log_cycle(spark: SparkSession, spec: TableSpec, table_dir: str, state: dict, net: bool = True) -> CycleResult:
+    """A log-based cycle driven by the spec's three stored queries.
+
+    The newest-position query runs first. Without a stored position the full
+    query is published as batch 1 with that position as cursor; otherwise the
+    incremental query runs with ``:from_lsn`` and ``:to_lsn`` bound as SQL
+    parameters and its changes are netted per key (or kept in log order).
+    """
+    newest = spark.sql(spec.query_new_lsn).first()
+    hi = None if newest is None else newest[0]
+    if hi is None:
+        raise cdc.LogCoverageError("the change log holds no rows")
+    stored = lsn_bytes(state.get("cursor"))
+    nfs = state.get("next_file_sequence")
+    if stored is None or not nfs or int(nfs) <= 1:
+        return full_load(spark, spark.sql(spec.query_full), table_dir, spec.keys, cursor=lsn_text(hi))
+    changes = spark.sql(spec.query_incremental, args={"from_lsn": bytearray(stored), "to_lsn": bytearray(hi)})
+    key = spec.keys[0]
+    payload = [c for c in changes.columns if c not in (key, *cdc.ROW_ID, "update_mask", cdc.TIME)]
+    _, res = log_cycle(
+        spark, changes, table_dir, key, payload, stored, net=net, number=int(nfs), check_coverage=False, newest=bytes(hi)
+    )
+    return CycleResult(res.batch, res.rows, lsn_text(hi), table_dir)
+
+
+def spec_cycle(spark: SparkSession, spec: TableSpec, landing: str, state: dict | None = None) -> CycleResult:
+    """Run one cycle of a spec against its landing folder ``<landing>/<query_name>``.
+
+    The first cycle (no cursor, or next number 1) is a full load of the base
+    query. Later cycles depend on the mode: ``condition`` and ``only_insert``
+    filter the base query on its timestamp keys (inclusive) and mark rows;
+    ``comparation`` publishes the differences from the stored snapshot; ``cdc``
+    reads the change log. Batches are published even when empty, and the
+    next number and cursor are stored with them.
+    """
     reason = validate_spec(spark, spec)
     if reason is not None:
         raise ValueError(f"spec {spec.spec_id} cannot run: {reason}")
     store = ControlState(spark, landing)
     state = state or store.get(spec)
     table_dir = f"{landing.rstrip('/')}/{spec.query_name}"
-    source = spark.sql(spec.base_query)
     nfs = state.get("next_file_sequence")
     cursor = state.get("cursor")
-    first = not nfs or int(nfs) <= 1 or (parse_cursor(cursor) is None and spec.mode != "comparation")
     ts = spec.timestamp_keys
-    if first:
-        res = full_load(spark, source, table_dir, spec.keys, ts)
-        if not ts:
-            res = CycleResult(res.batch, res.rows, None, table_dir)
+    if spec.mode == "cdc":
+        res = spec_log_cycle(spark, spec, table_dir, state)
     elif spec.mode == "comparation":
-        lt = LandingTable(spark, table_dir)
-        lt.ensure_descriptor(spec.keys)
-        batch = diff_snapshots(previous, source, spec.keys)
-        mark = format_cursor(high_water_value(source, ts)) if ts else cursor
-        pub = lt.publish(batch, cursor=mark, number=int(nfs), skip_empty=False)
-        res = CycleResult(pub.number, pub.rows, mark, table_dir)
+        first = not nfs or int(nfs) <= 1
+        source = spark.sql(spec.base_query)
+        mark = format_cursor(high_water_value(source, ts)) if ts else None
+        if first:
+            res = snapshot_cycle(spark, source, table_dir, spec.keys, cursor=mark)
+        else:
+            res = snapshot_cycle(spark, source, table_dir, spec.keys, number=int(nfs), cursor=mark or cursor)
+    elif not nfs or int(nfs) <= 1 or parse_cursor(cursor) is None:
+        res = full_load(spark, spark.sql(spec.base_query), table_dir, spec.keys, ts)
     else:
+        source = spark.sql(spec.base_query)
         mark = high_water_value(source, ts)
         extract = timestamp_extract(source, ts, cursor, mark, spec.mode, True, spec.condition)
         new_cursor = format_cursor(mark) if mark is not None else cursor
@@ -257,6 +326,44 @@ def spec_cycle(
     return res
 
 
+PROJECT_REPORT = (
+    "spec_id int, query_name string, status string, batch_seq bigint, row_count bigint, cursor_text string"
+)
+
+
+def run_project(
+    spark: SparkSession,
+    specs: Sequence[TableSpec],
+    landing: str,
+    first_round: bool = False,
+    parallelism: int = 4,
+) -> DataFrame:
+    """One replication round for every spec: validate all first, then run each
+    valid active spec in its own mode as a concurrent Spark job. A failing spec
+    is reported and does not stop the others. ``first_round`` treats every
+    spec as a full load, as when the landing zone is empty."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    reasons = {s.spec_id: validate_spec(spark, s) for s in specs}
+    store = ControlState(spark, landing)
+
+    def run(spec: TableSpec):
+        if not spec.active:
+            return (spec.spec_id, spec.query_name, "skipped_inactive", None, None, None)
+        if reasons[spec.spec_id] is not None:
+            return (spec.spec_id, spec.query_name, "rejected", None, None, None)
+        state = {"next_file_sequence": 1, "cursor": None} if first_round else store.get(spec)
+        try:
+            res = spec_cycle(spark, spec, landing, state)
+        except Exception:
+            return (spec.spec_id, spec.query_name, "failed", None, None, None)
+        return (spec.spec_id, spec.query_name, "published", res.batch, res.rows, res.cursor)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(run, specs))
+    return spark.createDataFrame(rows, PROJECT_REPORT)
+
+
 CYCLE_REPORT = (
     "cycle int, poll_time timestamp_ntz, batch_seq bigint, row_count bigint, "
     "inserts bigint, updates bigint, cursor_after timestamp_ntz"

@@ -7,19 +7,21 @@ what a consumer reads back (the published batch) or the step's report.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..context import new_run_dir
 from ..functions.markers import MARKER
-from ..functions.timefmt import cursor_text
 from ..operators import cdc
-from ..operators.diff import diff_snapshots
-from ..operators.watermark import high_water_col
-from ..pipeline.cycles import ControlState, first_log_cycle, full_load, log_cycle, spec_cycle, sync_timestamp
+from ..pipeline.cycles import (
+    ControlState,
+    full_load,
+    log_cycle,
+    run_project,
+    snapshot_cycle,
+    spec_cycle,
+    sync_timestamp,
+)
 from ..pipeline.specs import TableSpec, load_specs, validate_spec, validate_specs
 from ..sources.landing import LandingTable
 from .common import table, with_source_views
@@ -71,16 +73,11 @@ def full_load_join_query(spark: SparkSession, root: str, landing: str | None = N
 
 
 def sync_cdc_first_cycle(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
-    """First cycle of the log-based spec: newest position, then the full snapshot as batch 1."""
+    """First cycle of the log-based spec: its newest-position query, then its full query as batch 1."""
     spec = _spec(spark, root, 15)
-    reason = validate_spec(spark, spec)
-    if reason is not None:
-        raise ValueError(f"spec {spec.spec_id} cannot run: {reason}")
     landing = landing or new_run_dir(spark, "cdc-first")
-    table_dir = f"{landing}/{spec.query_name}"
-    res = first_log_cycle(spark, table(spark, root, "account_cdc"), spark.sql(spec.query_full), table_dir, spec.keys)
-    ControlState(spark, landing).put(spec, 2, res.cursor)
-    return _read_batch(spark, table_dir, res.batch)
+    res = spec_cycle(spark, spec, landing, state={"next_file_sequence": 1, "cursor": None})
+    return _read_batch(spark, res.table_dir, res.batch)
 
 
 def sync_audit_timestamps(
@@ -123,14 +120,8 @@ def sync_snapshot_comparison(spark: SparkSession, root: str, landing: str | None
     old = snaps.where(F.col("snap_date") == F.lit("2026-06-27").cast("date"))
     new = snaps.where(F.col("snap_date") == F.lit("2026-06-28").cast("date"))
     landing = landing or new_run_dir(spark, "comparison")
-    table_dir = f"{landing}/cardholder"
-    lt = LandingTable(spark, table_dir)
-    lt.ensure_descriptor(["cardholder_id"])
-    batch = diff_snapshots(old, new, ["cardholder_id"], list(SNAPSHOT_COMPARED))
-    pub = lt.publish(batch, number=lt.next_number(), skip_empty=False)
-    # The current snapshot is kept as the base of the next comparison.
-    new.select("cardholder_id", *SNAPSHOT_COMPARED).write.mode("overwrite").parquet(f"{table_dir}/_base/{pub.number}")
-    return lt.read_batch(pub.number)
+    res = snapshot_cycle(spark, new, f"{landing}/cardholder", ["cardholder_id"], list(SNAPSHOT_COMPARED), previous=old)
+    return _read_batch(spark, res.table_dir, res.batch)
 
 
 ACCOUNT_PAYLOAD = ("cardholder_id", "credit_limit", "balance", "status")
@@ -160,51 +151,12 @@ def validate_sync_specs(spark: SparkSession, root: str) -> DataFrame:
     return validate_specs(spark, load_specs(table(spark, root, "sync_control")))
 
 
-PROJECT_REPORT = T.StructType(
-    [
-        T.StructField("spec_id", T.IntegerType()),
-        T.StructField("query_name", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("batch_seq", T.LongType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("cursor_text", T.StringType()),
-    ]
-)
-
-
 def sync_project(spark: SparkSession, root: str, project: str = "cards", landing: str | None = None) -> DataFrame:
-    """First replication round of every spec of a project.
-
-    All specs are validated before any runs; valid active specs each publish a
-    full load of their base query into their own landing folder. Independent
-    specs run as concurrent Spark jobs, and a failing spec does not stop the
-    others.
-    """
+    """First replication round of every spec of a project, each published into its own folder."""
     with_source_views(spark, root)
     specs = load_specs(table(spark, root, "sync_control"), project)
-    reasons = {s.spec_id: validate_spec(spark, s) for s in specs}
     landing = landing or new_run_dir(spark, f"project-{project}")
-    store = ControlState(spark, landing)
-
-    def run(spec: TableSpec):
-        if not spec.active:
-            return (spec.spec_id, spec.query_name, "skipped_inactive", None, None, None)
-        if reasons[spec.spec_id] is not None:
-            return (spec.spec_id, spec.query_name, "rejected", None, None, None)
-        try:
-            res = full_load(spark, spark.sql(spec.base_query), f"{landing}/{spec.query_name}", spec.keys, spec.timestamp_keys)
-        except Exception:
-            return (spec.spec_id, spec.query_name, "failed", None, None, None)
-        store.put(spec, res.batch + 1, res.cursor)
-        return (spec.spec_id, spec.query_name, "published", res.batch, res.rows, res.cursor)
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = list(pool.map(run, specs))
-    return spark.createDataFrame(rows, PROJECT_REPORT)
-
-
-def high_water_text(df: DataFrame, cols) -> DataFrame:
-    return df.agg(cursor_text(high_water_col(cols)).alias("cursor_text"))
+    return run_project(spark, specs, landing, first_round=True)
 
 
 TXN_PAYLOAD = (

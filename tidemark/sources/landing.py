@@ -91,25 +91,24 @@ class LandingTable:
 
     # listing ---------------------------------------------------------------------
     def published(self) -> dict[int, str]:
-        """Published batch numbers of the current generation and their paths."""
+        """Published batch numbers of the current generation and their paths.
+
+        Two glob listings: batch folders that hold their ``_cursor.json``, and
+        sidecars of the one-file layout with the numbers they cover.
+        """
         gen = self.generation()
         if gen is None:
             return {}
         base = f"{self.path}/{gen}"
-        names = self.files.list_names(base)
         found: dict[int, str] = {}
-        covered: set[int] = set()
-        for name in names:
-            m = _SIDECAR.match(name)
+        for cursor in self.files.glob(f"{base}/*.parquet/_cursor.json"):
+            folder = cursor.rsplit("/", 1)[0]
+            m = _BATCH_NAME.match(folder.rsplit("/", 1)[1])
             if m:
-                covered.update(int(n) for n in self.files.read_json(f"{base}/{name}")["files"])
-        for name in names:
-            m = _BATCH_NAME.match(name)
-            if not m:
-                continue
-            n = int(m.group(1))
-            if n in covered or self.files.exists(f"{base}/{name}/_cursor.json"):
-                found[n] = f"{base}/{name}"
+                found[int(m.group(1))] = f"{base}/{folder.rsplit('/', 1)[1]}"
+        for sidecar in self.files.glob(f"{base}/_cursor-*.json"):
+            for n in self.files.read_json(sidecar)["files"]:
+                found[int(n)] = f"{base}/{batch_name(int(n))}"
         return dict(sorted(found.items()))
 
     def next_number(self) -> int:
