@@ -104,3 +104,17 @@ def test_cursor_taken_from_rows(spark, scratch):
     df = source(spark, [(1, "a", T0, None), (2, "b", T0 + dt.timedelta(seconds=1, microseconds=5), None)])
     pub = lt.publish(df.withColumn("__rowMarker__", F.lit(0)), cursor_max_of="created_on")
     assert pub.cursor == "2026-01-01T00:00:01.0000050"
+
+
+def test_batch_set_and_single_files_are_readable_in_order(spark, scratch):
+    lt = LandingTable(spark, f"{scratch}/t")
+    lt.ensure_descriptor(["k"])
+    rows = [(b, i, f"v{b}-{i}") for b in (1, 2, 3) for i in range(3)]
+    df = spark.createDataFrame(rows, "n long, k long, v string")
+    assert lt.publish_set(df, "n", cursors={1: "c1", 2: "c2", 3: "c3"}) == [1, 2, 3]
+    assert lt.last_cursor()["cursor"] == "c3"
+    more = spark.createDataFrame([(4, 9, "x", 0), (5, 9, "y", 1)], "f long, k long, v string, pos long")
+    assert lt.publish_files(more, "f", "pos", cursor="c5") == [4, 5]
+    feed = lt.read_batches(0)
+    assert sorted({r["_batch_seq"] for r in feed.collect()}) == [1, 2, 3, 4, 5]
+    assert lt.read_batches(3).where("k = 9").count() == 2 and lt.last_cursor()["cursor"] == "c5"

@@ -116,8 +116,8 @@ def daily_cdc_cycles(spark: SparkSession, root: str, landing: str | None = None)
     commit time), a change belongs to the cycle of its own commit day, which
     is verified on the small per-day table; otherwise each change is placed
     by comparing its position with the per-day upper positions. All cycles
-    are netted in one grouped aggregate and published together, one batch
-    per day with that day's position as cursor.
+    are netted in one grouped aggregate and published together in one write,
+    one batch per day with that day's position as cursor.
     """
     from ..context import new_run_dir
     from ..functions.lsn import lsn_text
@@ -157,7 +157,7 @@ def daily_cdc_cycles(spark: SparkSession, root: str, landing: str | None = None)
     lt = LandingTable(spark, f"{landing or new_run_dir(spark, 'daily-cdc')}/card_account")
     lt.ensure_descriptor(["account_id"])
     cursors = {int(r["batch_seq"]): lsn_text(r["to_lsn"]) for r in changed_days.collect()}
-    lt.publish_files(batches, "batch_seq", "last_lsn", cursors=cursors)
+    lt.publish_set(batches, "batch_seq", cursors=cursors)
     counts = net.groupBy("cycle_day").agg(
         F.count_if(F.col("op") == "insert").alias("inserts"),
         F.count_if(F.col("op") == "update").alias("updates"),

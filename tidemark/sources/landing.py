@@ -32,7 +32,6 @@ from ..functions.timefmt import format_cursor
 
 NUMBER_WIDTH = 20
 _BATCH_NAME = re.compile(r"^(\d{20})\.parquet$")
-_SIDECAR = re.compile(r"^_cursor-(\d{20})\.json$")
 BATCH_SEQ = "_batch_seq"
 ROW_POS = "_row_pos"
 
@@ -107,8 +106,12 @@ class LandingTable:
             if m:
                 found[int(m.group(1))] = f"{base}/{folder.rsplit('/', 1)[1]}"
         for sidecar in self.files.glob(f"{base}/_cursor-*.json"):
-            for n in self.files.read_json(sidecar)["files"]:
-                found[int(n)] = f"{base}/{batch_name(int(n))}"
+            meta = self.files.read_json(sidecar)
+            for n in meta["files"]:
+                if meta.get("set"):
+                    found[int(n)] = f"{base}/{meta['set']}/{meta['column']}={int(n)}"
+                else:
+                    found[int(n)] = f"{base}/{batch_name(int(n))}"
         return dict(sorted(found.items()))
 
     def next_number(self) -> int:
@@ -116,6 +119,7 @@ class LandingTable:
         return (max(pub) + 1) if pub else 1
 
     def last_cursor(self) -> dict | None:
+        """The cursor stored with the newest published batch."""
         pub = self.published()
         if not pub:
             return None
@@ -123,11 +127,11 @@ class LandingTable:
         p = pub[n]
         if self.files.exists(f"{p}/_cursor.json"):
             return self.files.read_json(f"{p}/_cursor.json")
-        base = p.rsplit("/", 1)[0]
-        for name in self.files.list_names(base):
-            m = _SIDECAR.match(name)
-            if m and n in self.files.read_json(f"{base}/{name}")["files"]:
-                return self.files.read_json(f"{base}/{name}")
+        for sidecar in self.files.glob(f"{self.path}/{self.generation()}/_cursor-*.json"):
+            meta = self.files.read_json(sidecar)
+            if n in meta["files"]:
+                per = (meta.get("cursors") or {}).get(str(n))
+                return {**meta, "batch": n, "cursor": per if per is not None else meta.get("cursor")}
         return None
 
     # publishing ------------------------------------------------------------------
@@ -211,6 +215,33 @@ class LandingTable:
             )
         return numbers
 
+    def publish_set(self, df: DataFrame, batch_col: str, cursors: dict[int, str] | None = None) -> list[int]:
+        """Publish many consecutive batches in one write, partitioned by ``batch_col``.
+
+        No file is renamed (renames are copies on object stores): the batches
+        stay in the partition folders of one set, and a sidecar written last
+        lists their numbers and cursors. Range partitioning on the batch
+        number keeps each batch in few files.
+        """
+        base = self._gen_dir()
+        name = f"_set-{uuid.uuid4().hex[:12]}"
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        df.repartitionByRange(n, batch_col).write.partitionBy(batch_col).parquet(f"{base}/{name}")
+        prefix = f"{batch_col}="
+        numbers = sorted(int(x[len(prefix):]) for x in self.files.list_names(f"{base}/{name}") if x.startswith(prefix))
+        if numbers:
+            self.files.write_json(
+                f"{base}/_cursor-{numbers[-1]:0{NUMBER_WIDTH}d}.json",
+                {
+                    "files": numbers,
+                    "set": name,
+                    "column": batch_col,
+                    "generation": self.generation(),
+                    "cursors": {str(k): v for k, v in (cursors or {}).items()},
+                },
+            )
+        return numbers
+
     # reading ---------------------------------------------------------------------
     def read_batch(self, number: int) -> DataFrame:
         path = self.published().get(number)
@@ -239,18 +270,18 @@ class LandingTable:
         paths = self.numbers_between(after, upto)
         if not paths:
             return None
-        frames = [with_positions(self.spark.read.parquet(p)) for p in paths.values()]
+        frames = [with_positions(self.spark.read.parquet(p), n) for n, p in paths.items()]
         return align_batches(frames)
 
 
-def with_positions(df: DataFrame) -> DataFrame:
-    """Add batch number and row position taken from the file each row was read from."""
+def with_positions(df: DataFrame, number: int) -> DataFrame:
+    """Add the batch number and each row's position, taken from the file it was
+    read from (part number, then row index within the file)."""
     path = F.col("_metadata.file_path")
-    batch = F.regexp_extract(path, r"(\d{20})\.parquet(/|$)", 1).cast("long")
     digits = F.regexp_extract(path, r"part-(\d+)", 1)
     part = F.when(F.length(digits) > 0, digits.cast("long")).otherwise(F.lit(0).cast("long"))
     pos = F.shiftleft(part, 40) + F.col("_metadata.row_index")
-    return df.withColumn(BATCH_SEQ, batch).withColumn(ROW_POS, pos)
+    return df.withColumn(BATCH_SEQ, F.lit(int(number)).cast("long")).withColumn(ROW_POS, pos)
 
 
 def ensure_marker(df: DataFrame) -> DataFrame:
