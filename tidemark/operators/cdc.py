@@ -35,9 +35,15 @@ def distinct_log(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(list(ROW_ID))
 
 
-def changes_only(log: DataFrame) -> DataFrame:
-    """Distinct rows that are changes: insert, after-image of an update, delete."""
-    return distinct_log(log).where(F.col(OP).isin(*CHANGE_OPS))
+def changes_only(log: DataFrame, distinct: bool = True) -> DataFrame:
+    """Rows that are changes: insert, after-image of an update, delete.
+
+    ``distinct=False`` skips de-duplication for callers whose aggregates are
+    unchanged by repeated rows (first/last change per key), which saves a
+    full shuffle of the log.
+    """
+    rows = distinct_log(log) if distinct else log
+    return rows.where(F.col(OP).isin(*CHANGE_OPS))
 
 
 def lsn_bounds(log: DataFrame) -> DataFrame:
@@ -107,10 +113,11 @@ def net_changes(
     row; update/delete .. insert/update -> update with last values;
     update/delete .. delete -> delete with NULL payload. ``last_lsn`` is the
     position of the last change. ``group`` nets separately per extra column
-    (for example one cycle per day). Grouped min/max over (position, seqval) are
+    (for example one cycle per day). Repeated log rows need no
+    de-duplication here: first and last change are the same with copies. Grouped min/max over (position, seqval) are
     partial aggregates, so hot keys are reduced before the shuffle.
     """
-    changes = changes_only(in_range(log, lo, hi, lo_exclusive))
+    changes = changes_only(in_range(log, lo, hi, lo_exclusive), distinct=False)
     order = F.struct(F.col(LSN), F.col(SEQ))
     last = F.struct(F.col(LSN), F.col(SEQ), F.col(OP).alias("_last_op"), *[F.col(c) for c in payload])
     per_key = changes.groupBy(*group, *keys).agg(
@@ -140,7 +147,7 @@ def net_changes(
 
 def as_of(log: DataFrame, keys: Sequence[str], payload: Sequence[str], instant: str | dt.datetime | None = None) -> DataFrame:
     """Each key's row image as of an instant: its last change at or before it, unless a delete."""
-    changes = changes_only(log)
+    changes = changes_only(log, distinct=False)
     if instant is not None:
         changes = changes.where(F.col(TIME) <= ntz(instant))
     last = F.struct(F.col(LSN), F.col(SEQ), F.col(OP).alias("_op"), *[F.col(c) for c in payload])
