@@ -106,6 +106,26 @@ def test_log_replica_and_hourly_counts_ignore_order_and_repeats(spark, scratch):
     assert {(r["hour_start"].hour, r["op"]): r["changes"] for r in again.collect()} == got
 
 
+def test_log_replica_writes_only_changed_keys_and_resumes(spark, scratch):
+    t = dt.datetime(2026, 1, 1)
+    first = [(lsn(i), lsn(i), 2, i, 10 + i, "open", t) for i in range(1, 6)]
+    second = [
+        (lsn(7), lsn(7), 4, 2, 12, "frozen", t),
+        (lsn(6), lsn(6), 4, 2, 12, "older", t),
+        (lsn(8), lsn(8), 1, 3, 13, "open", t),
+        (lsn(1), lsn(1), 2, 1, 11, "open", t),
+    ]
+    src, state = f"{scratch}/log", f"{scratch}/rep"
+    land(spark, src, [first], LOG_SCHEMA)
+    rep = stream_log_replica(spark, src, state, "account_id", ["cardholder_id", "status"], 1)
+    assert {(r["account_id"], r["status"]) for r in rep.collect()} == {(i, "open") for i in range(1, 6)}
+    land(spark, src, [second], LOG_SCHEMA)
+    rep = stream_log_replica(spark, src, state, "account_id", ["cardholder_id", "status"], 1)
+    assert {(r["account_id"], r["status"]) for r in rep.collect()} == {(1, "open"), (2, "frozen"), (4, "open"), (5, "open")}
+    updates = spark.read.parquet(f"{state}/updates")
+    assert updates.where(F.col("epoch") == 1).select("account_id").distinct().count() == 3
+
+
 def test_continuous_extract_numbers_batches_without_gaps(spark, scratch):
     schema = "txn_id long, amount int, created_on timestamp_ntz, modified_on timestamp_ntz"
     t = dt.datetime(2026, 1, 1)
