@@ -135,3 +135,53 @@ def test_align_fills_marker_and_new_columns(spark):
     retyped = spark.createDataFrame([("A", "x", "n")], "zona string, id string, name string")
     with pytest.raises(SchemaDriftError):
         align_batches([a, retyped])
+
+
+def test_bucketed_replica_rewrites_only_touched_buckets(spark, scratch):
+    from tidemark.pipeline.consumer import apply_to_replica
+    from tidemark.sources.replica import Replica
+
+    feed = batches(spark)
+    first = feed.where(F.col("_batch_seq") <= 2)
+    rep = Replica(spark, f"{scratch}/rep", KEYS, 16)
+    rep.write(replay(first, KEYS, PAYLOAD), 2)
+    before = rep.layout(1)["source"]
+    # Batch 3 changes two keys; the rows carry the key as a wider integer than the replica stores.
+    later = feed.where(F.col("_batch_seq") == 3).withColumn("id", F.col("id").cast("long"))
+    apply_to_replica(rep, later, KEYS, PAYLOAD, 3)
+    after = rep.layout(2)["source"]
+    changed = [b for b in range(16) if after[b] != before[b]]
+    assert 1 <= len(changed) <= 2 and all(after[b] == 2 for b in changed)
+    assert as_set(rep.read()) == as_set(replay(feed, KEYS, PAYLOAD, upto=3))
+    apply_to_replica(rep, feed.where(F.col("_batch_seq") == 4), KEYS, PAYLOAD, 4)
+    assert as_set(rep.read()) == as_set(replay(feed, KEYS, PAYLOAD))
+    assert as_set(rep.read(2)) == as_set(replay(feed, KEYS, PAYLOAD, upto=3))
+    # Deleting every key empties buckets; the replica reads as empty with its columns.
+    everything = feed.select(*KEYS).distinct().withColumn("name", F.lit(None).cast("string"))
+    deletes = everything.withColumn("email", F.lit(None).cast("string")).withColumn("__rowMarker__", F.lit(2)).withColumn(
+        "_batch_seq", F.lit(5).cast("long")
+    ).withColumn("_row_pos", F.lit(0).cast("long"))
+    apply_to_replica(rep, deletes, KEYS, PAYLOAD, 5)
+    empty = rep.read()
+    assert empty.count() == 0 and empty.columns == [*KEYS, *PAYLOAD, "last_batch_seq"]
+    assert all(s is None for s in rep.layout(4)["source"])
+
+
+def test_bucketed_replica_with_null_keys_matches_replay(spark, scratch):
+    from tidemark.pipeline.consumer import apply_to_replica
+    from tidemark.sources.replica import Replica
+
+    rng = random.Random(7)
+    rows = []
+    for b in range(1, 6):
+        for p in range(30):
+            z = rng.choice([None, "A", "B"])
+            i = rng.choice([None, 1, 2, 3, 4, 5, 6])
+            m = None if b == 1 else rng.choice([0, 1, 2, 4])
+            rows.append((z, i, f"n{b}-{p}", None, m, b, p))
+    feed = spark.createDataFrame(rows, SCHEMA)
+    rep = Replica(spark, f"{scratch}/rep", KEYS, 8)
+    rep.write(replay(feed.where(F.col("_batch_seq") == 1), KEYS, PAYLOAD), 1)
+    for b in range(2, 6):
+        apply_to_replica(rep, feed.where(F.col("_batch_seq") == b), KEYS, PAYLOAD, b)
+        assert as_set(rep.read()) == as_set(replay(feed, KEYS, PAYLOAD, upto=b))

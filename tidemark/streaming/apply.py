@@ -12,8 +12,9 @@ twice, or split across micro-batches. Each micro-batch therefore:
    is the lowest batch touched by new rows (or the first newly complete
    batch): a change there is later than anything before ``b_min``, so the
    last change in that range decides each such key;
-5. writes the next replica version (untouched keys kept) and moves the
-   pointer, which records ``k`` and the epoch.
+5. writes the next replica version and moves the pointer, which records
+   ``k`` and the epoch. The replica is stored by key bucket, so only buckets
+   holding a recomputed key are read and rewritten.
 
 Replaying an epoch that the pointer already records does nothing, so the
 sink is idempotent across restarts; batches above a gap wait in the store.
@@ -44,12 +45,13 @@ class OrderedApply:
         batch: str = "batch_seq",
         pos: str = "row_pos",
         marker: str = "row_marker",
+        buckets: int | None = 64,
     ):
         self.spark = spark
         self.state = state_dir.rstrip("/")
         self.keys, self.payload = list(keys), list(payload)
         self.batch, self.pos, self.marker = batch, pos, marker
-        self.replica = Replica(spark, f"{self.state}/replica")
+        self.replica = Replica(spark, f"{self.state}/replica", self.keys, buckets)
         self.received = f"{self.state}/received"
         self.files = Files(spark)
 
@@ -95,14 +97,16 @@ class OrderedApply:
         written = decided.where(F.col(MARKER) != DELETE).select(
             *self.keys, *self.payload, F.col(self.batch).cast("long").alias("last_batch_seq")
         )
-        if cur["version"]:
-            old = self.replica.read(cur["version"])
+        if not cur["version"]:
+            self.replica.write(written, k, epoch=epoch)
+            return
+
+        def rebuild(old: DataFrame) -> DataFrame:
             gone = prefixed(decided, self.keys, "_k_")
             kept = old.join(gone, null_safe_on(old, gone, self.keys, ["_k_" + c for c in self.keys]), "left_anti")
-            written = kept.unionByName(written)
-        version = cur["version"] + 1
-        self.replica.write_version(written, version)
-        self.replica.point(version, k, epoch=epoch)
+            return kept.unionByName(written)
+
+        self.replica.update(window.select(*self.keys), rebuild, k, epoch=epoch)
 
 
 def stream_apply(
