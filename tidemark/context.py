@@ -90,6 +90,11 @@ class Files:
         if not fs.rename(tmp, p):
             raise OSError(f"could not publish {path}")
 
+    def size(self, path: str) -> int:
+        """Bytes stored under a path (a file or a whole folder), from one summary call."""
+        fs, p = self._fs(path)
+        return int(fs.getContentSummary(p).getLength())
+
     def read_text(self, path: str) -> str:
         fs, p = self._fs(path)
         stream = fs.open(p)

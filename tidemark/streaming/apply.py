@@ -31,7 +31,7 @@ from ..context import Files
 from ..functions.keys import null_safe_on, prefixed
 from ..functions.markers import DELETE, MARKER
 from ..operators.changes import invalid_changes, last_change_per_key, valid_changes
-from ..sources.replica import Replica
+from ..sources.replica import Replica, bucket_count
 from .common import file_stream, run_available
 
 
@@ -45,7 +45,7 @@ class OrderedApply:
         batch: str = "batch_seq",
         pos: str = "row_pos",
         marker: str = "row_marker",
-        buckets: int | None = 64,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.state = state_dir.rstrip("/")
@@ -117,8 +117,12 @@ def stream_apply(
     payload: Sequence[str],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the ordered apply over everything landed so far; returns the replica."""
-    sink = OrderedApply(spark, state_dir, keys, payload)
+    """Run the ordered apply over everything landed so far; returns the replica.
+
+    The replica is stored by key bucket, with the bucket count following the
+    size of the landed rows when the replica is first written.
+    """
+    sink = OrderedApply(spark, state_dir, keys, payload, buckets=bucket_count(Files(spark).size(source_path)))
     stream = file_stream(spark, source_path, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{state_dir}/checkpoint"))
     cur = sink.replica.current()
