@@ -126,6 +126,21 @@ def test_log_replica_writes_only_changed_keys_and_resumes(spark, scratch):
     assert updates.where(F.col("epoch") == 1).select("account_id").distinct().count() == 3
 
 
+def test_log_replica_folding_keeps_the_result(spark, scratch):
+    t = dt.datetime(2026, 1, 1)
+    rows = [(lsn(i), lsn(i), [2, 4, 4, 1][i % 4], i % 3, 10, f"s{i}", t) for i in range(1, 13)]
+    src = f"{scratch}/log"
+    land(spark, src, [rows[i : i + 2] for i in range(0, 12, 2)], LOG_SCHEMA)
+    plain = stream_log_replica(spark, src, f"{scratch}/plain", "account_id", ["cardholder_id", "status"], 1, 0)
+    folded = stream_log_replica(spark, src, f"{scratch}/folded", "account_id", ["cardholder_id", "status"], 1, 2)
+    assert as_set(folded, ["account_id", "status", "last_lsn"]) == as_set(plain, ["account_id", "status", "last_lsn"])
+    from tidemark.sources.replica import Replica
+
+    assert Replica(spark, f"{scratch}/folded/folded").current()["epoch"] == 5
+    # Account 2's last change (position 11) is a delete; accounts 0 and 1 end on an insert and an update.
+    assert {r["account_id"] for r in plain.collect()} == {0, 1}
+
+
 def test_continuous_extract_numbers_batches_without_gaps(spark, scratch):
     schema = "txn_id long, amount int, created_on timestamp_ntz, modified_on timestamp_ntz"
     t = dt.datetime(2026, 1, 1)
