@@ -95,6 +95,17 @@ class Files:
         fs, p = self._fs(path)
         return int(fs.getContentSummary(p).getLength())
 
+    def first_line(self, path: str, encoding: str = "UTF-8") -> str:
+        """The first line of a text file, without its line break."""
+        fs, p = self._fs(path)
+        io = self._jvm.java.io
+        reader = io.BufferedReader(io.InputStreamReader(fs.open(p), encoding))
+        try:
+            line = reader.readLine()
+        finally:
+            reader.close()
+        return "" if line is None else str(line)
+
     def read_text(self, path: str) -> str:
         fs, p = self._fs(path)
         stream = fs.open(p)
