@@ -185,3 +185,17 @@ def test_batch_set_and_single_files_are_readable_in_order(spark, scratch):
     feed = lt.read_batches(0)
     assert sorted({r["_batch_seq"] for r in feed.collect()}) == [1, 2, 3, 4, 5]
     assert lt.read_batches(3).where("k = 9").count() == 2 and lt.last_cursor()["cursor"] == "c5"
+
+
+def test_read_batches_merges_schemas_and_falls_back_on_type_drift(spark, scratch):
+    lt = LandingTable(spark, f"{scratch}/drift")
+    lt.ensure_descriptor(["k"])
+    lt.publish(spark.createDataFrame([(1, 5)], "k long, v int"), number=1)
+    lt.publish(spark.createDataFrame([(2, 7, 1, "x")], "k long, v int, __rowMarker__ int, extra string"), number=2)
+    feed = lt.read_batches(0)
+    got = {(r["k"], r["v"], r["__rowMarker__"], r["extra"], r["_batch_seq"]) for r in feed.collect()}
+    assert got == {(1, 5, 0, None, 1), (2, 7, 1, "x", 2)}
+    lt.publish(spark.createDataFrame([(3, 9)], "k long, v long"), number=3)
+    widened = lt.read_batches(0)
+    assert dict(widened.dtypes)["v"] == "bigint"
+    assert sorted((r["k"], r["_batch_seq"]) for r in widened.collect()) == [(1, 1), (2, 2), (3, 3)]

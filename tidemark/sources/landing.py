@@ -23,7 +23,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..context import Files
@@ -262,26 +262,51 @@ class LandingTable:
     def read_batches(self, after: int = 0, upto: int | None = None) -> DataFrame | None:
         """A range of batches as one change feed with ``_batch_seq`` and ``_row_pos``.
 
-        Batches are read one by one and aligned by column name, so a batch
-        without a marker column reads as inserts.
+        All batches are read in one scan whose schema merges theirs by column
+        name (footers are merged by a distributed job), with the batch number
+        taken from each file's path; a column a batch lacks is NULL, and a
+        missing marker reads as insert. If the batch schemas cannot merge (a
+        type changed), batches are read one by one and aligned, which widens
+        losslessly or raises.
         """
         from ..operators.align import align_batches
 
         paths = self.numbers_between(after, upto)
         if not paths:
             return None
-        frames = [with_positions(self.spark.read.parquet(p), n) for n, p in paths.items()]
-        return align_batches(frames)
+        try:
+            merged = self.spark.read.option("mergeSchema", "true").parquet(*paths.values())
+        except Exception as err:
+            if "CANNOT_MERGE_SCHEMAS" not in str(err):
+                raise
+            frames = [with_positions(self.spark.read.parquet(p), n) for n, p in paths.items()]
+            return align_batches(frames)
+        if MARKER in merged.columns:
+            merged = merged.withColumn(MARKER, F.coalesce(F.col(MARKER).cast("int"), F.lit(0)))
+        else:
+            merged = merged.withColumn(MARKER, F.lit(0).cast("int"))
+        return with_positions(merged, batch_number_of_file())
+
+
+def batch_number_of_file():
+    """The batch number of the file a row was read from: ``<n>.parquet`` (a
+    batch folder or a single file) or ``<column>=<n>/`` (a published set)."""
+    path = F.col("_metadata.file_path")
+    own = F.regexp_extract(path, r"/(\d{20})\.parquet(/[^/]*)?$", 1)
+    in_set = F.regexp_extract(path, r"=(\d+)/[^/]*$", 1)
+    return F.when(F.length(own) > 0, own).otherwise(in_set).cast("long")
 
 
-def with_positions(df: DataFrame, number: int) -> DataFrame:
-    """Add the batch number and each row's position, taken from the file it was
-    read from (part number, then row index within the file)."""
+def with_positions(df: DataFrame, number) -> DataFrame:
+    """Add the batch number (a number or a column) and each row's position,
+    taken from the file it was read from (part number, then row index within
+    the file)."""
     path = F.col("_metadata.file_path")
     digits = F.regexp_extract(path, r"part-(\d+)", 1)
     part = F.when(F.length(digits) > 0, digits.cast("long")).otherwise(F.lit(0).cast("long"))
     pos = F.shiftleft(part, 40) + F.col("_metadata.row_index")
-    return df.withColumn(BATCH_SEQ, F.lit(int(number)).cast("long")).withColumn(ROW_POS, pos)
+    batch = number if isinstance(number, Column) else F.lit(int(number)).cast("long")
+    return df.withColumn(BATCH_SEQ, batch).withColumn(ROW_POS, pos)
 
 
 def ensure_marker(df: DataFrame) -> DataFrame:
