@@ -70,14 +70,20 @@ class OrderedApply:
             return
         cols = [self.batch, self.pos, *self.keys, *self.payload, self.marker]
         incoming = df.select(*cols).dropDuplicates([self.batch, self.pos])
+        # Batch numbers of this epoch (one value per batch, a bounded list): the received store
+        # is pruned to those batch partitions before the anti join.
+        arriving = sorted(r[0] for r in incoming.select(self.batch).distinct().collect())
         prior = self._store(epoch - 1)
-        if prior is not None:
-            incoming = incoming.join(prior.select(self.batch, self.pos), [self.batch, self.pos], "left_anti")
+        if prior is not None and arriving:
+            seen = prior.where(F.col(self.batch).isin(arriving)).select(self.batch, self.pos)
+            incoming = incoming.join(seen, [self.batch, self.pos], "left_anti")
         incoming.write.mode("overwrite").partitionBy(self.batch).parquet(f"{self.received}/epoch={epoch}")
         store = self._store(epoch)
         mine = store.where(F.col("epoch") == epoch)
         new_batches = {r[0] for r in mine.select(self.batch).distinct().collect()}
-        present = {r[0] for r in store.select(self.batch).distinct().collect()}
+        # Every batch number received so far, from the store's folder names (one listing call).
+        names = (p.rsplit("=", 1)[1] for p in self.files.glob(f"{self.received}/epoch=*/{self.batch}=*"))
+        present = {int(n) for n in names if n.isdigit()}
         last = int(cur.get("last_batch") or 0)
         k = last
         while k + 1 in present:
