@@ -70,6 +70,12 @@ class Files:
         found = fs.globStatus(p)
         return [] if found is None else sorted(str(st.getPath()) for st in found)
 
+    def glob_status(self, pattern: str) -> list[tuple[str, bool]]:
+        """Paths matching a glob pattern with whether each is a folder, from one listing call."""
+        fs, p = self._fs(pattern)
+        found = fs.globStatus(p)
+        return [] if found is None else sorted((str(st.getPath()), bool(st.isDirectory())) for st in found)
+
     def list_names(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
