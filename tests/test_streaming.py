@@ -155,3 +155,26 @@ def test_continuous_extract_numbers_batches_without_gaps(spark, scratch):
     assert sorted({r["_batch_seq"] for r in got}) == [1, 2, 3]
     assert all(r["__rowMarker__"] == (0 if r["modified_on"] is None else 1) for r in got)
     assert out.where(F.col("_batch_seq").isNull()).count() == 0
+
+
+def test_landing_consumer_applies_in_order_and_rebuilds_on_reload(spark, scratch):
+    from tidemark.pipeline.cycles import full_load
+    from tidemark.sources.landing import LandingTable
+    from tidemark.streaming.landing import stream_landing_replica
+
+    schema = "k long, v string, __rowMarker__ int"
+    table_dir, replica_dir, ckpt = f"{scratch}/t", f"{scratch}/r", f"{scratch}/ckpt"
+    lt = LandingTable(spark, table_dir)
+    lt.ensure_descriptor(["k"])
+    lt.publish(spark.createDataFrame([(1, "a", 0), (2, "b", 0)], schema), number=1)
+    # Batch 3 is published before batch 2: it waits until the gap is filled.
+    lt.publish(spark.createDataFrame([(1, None, 2)], schema), number=3)
+    rep = stream_landing_replica(spark, table_dir, replica_dir, ["k"], ["v"], ckpt, buckets=4)
+    assert {(r["k"], r["v"]) for r in rep.collect()} == {(1, "a"), (2, "b")}
+    lt.publish(spark.createDataFrame([(2, "b2", 1)], schema), number=2)
+    rep = stream_landing_replica(spark, table_dir, replica_dir, ["k"], ["v"], ckpt, buckets=4)
+    assert {(r["k"], r["v"], r["last_batch_seq"]) for r in rep.collect()} == {(2, "b2", 2)}
+    source = spark.createDataFrame([(7, "z", dt.datetime(2026, 1, 1))], "k long, v string, created_on timestamp_ntz")
+    full_load(spark, source, table_dir, ["k"], ["created_on"])
+    rep = stream_landing_replica(spark, table_dir, replica_dir, ["k"], ["v"], ckpt, buckets=4)
+    assert {(r["k"], r["v"]) for r in rep.collect()} == {(7, "z")}

@@ -6,6 +6,7 @@ Layout of a table folder::
     <table>/_generation.json          {"generation": "<id>"}: the current load generation
     <table>/<generation>/00000000000000000001.parquet/   part files + _cursor.json
     <table>/<generation>/00000000000000000002.parquet/   ...
+    <table>/notices/<generation>-<n>.json               written after a publish, for streaming consumers
 
 A batch is published when its ``_cursor.json`` exists; the cursor is written
 after every data file, so a reader never sees part of a batch. Numbers come
@@ -170,6 +171,7 @@ class LandingTable:
             return Published(None, 0, None, got)
         body = {"batch": n, "generation": self.generation(), "cursor": cursor, "rows": rows, **(extra or {})}
         self.files.write_json(f"{target}/_cursor.json", body)
+        self._notify([n])
         return Published(n, rows, cursor, got)
 
     def publish_files(
@@ -213,6 +215,7 @@ class LandingTable:
                     "cursors": {str(k): v for k, v in (cursors or {}).items()},
                 },
             )
+        self._notify(numbers)
         return numbers
 
     def publish_set(self, df: DataFrame, batch_col: str, cursors: dict[int, str] | None = None) -> list[int]:
@@ -240,8 +243,26 @@ class LandingTable:
                     "cursors": {str(k): v for k, v in (cursors or {}).items()},
                 },
             )
+        self._notify(numbers)
         return numbers
 
+    def notices_dir(self) -> str:
+        return f"{self.path}/notices"
+
+    def _notify(self, numbers: list[int]) -> None:
+        """A visible file announcing published batches, written after their cursor.
+
+        File streams skip names starting with ``_``, so a streaming consumer
+        watches this folder to learn that batches were published; it then
+        reads them through this class.
+        """
+        if numbers:
+            gen = self.generation()
+            self.files.write_json(
+                f"{self.notices_dir()}/{gen}-{max(numbers):0{NUMBER_WIDTH}d}.json",
+                {"generation": gen, "first": int(min(numbers)), "last": int(max(numbers))},
+            )
+
     # reading ---------------------------------------------------------------------
     def read_batch(self, number: int) -> DataFrame:
         path = self.published().get(number)
