@@ -199,3 +199,13 @@ def test_read_batches_merges_schemas_and_falls_back_on_type_drift(spark, scratch
     widened = lt.read_batches(0)
     assert dict(widened.dtypes)["v"] == "bigint"
     assert sorted((r["k"], r["_batch_seq"]) for r in widened.collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_jdbc_source_validates_its_arguments(spark):
+    from tidemark.sources.tables import read_jdbc
+
+    # No database runs in the tests; only the argument checks before any connection are exercised.
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://host/db")
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://host/db", table="t", partition_column="id", lower_bound=1)
