@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from tidemark.operators.changes import replay
 from tidemark.operators.extract import changed_since
 from tidemark.plans import feed, logs, marks, reports
@@ -30,3 +32,23 @@ def test_last_change_per_key_aggregates_before_the_shuffle(spark, data_root):
     p = plan(replay(changes, feed.FEED_KEYS, feed.FEED_PAYLOAD))
     assert p.count("SortAggregate") >= 2 or p.count("HashAggregate") >= 2
     assert "partial_max" in p
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 7, None])
+def test_overtaking_counts_match_all_pairs(spark, block):
+    import datetime as dt
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.audits import overtaking_counts
+
+    rng = random.Random(11 + (block or 0))
+    t0 = dt.datetime(2026, 7, 1)
+    # Made-up arrival times with many ties, so equal first arrivals straddle blocks.
+    rows = [(b, t0 + dt.timedelta(minutes=rng.randrange(12))) for b in range(1, 41)]
+    arrivals = spark.createDataFrame(rows, "batch_seq long, first_arrival timestamp_ntz")
+    every = arrivals.withColumn("_x", F.lit(1))
+    got = {r["batch_seq"]: r["overtaken_by"] for r in overtaking_counts(arrivals, every, block).collect()}
+    want = {b: sum(1 for s, fs in rows if s > b and fs < fb) for b, fb in rows}
+    assert {b: got.get(b, 0) for b in want} == want

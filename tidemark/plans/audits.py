@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..context import new_run_dir
 from ..functions.markers import OP_UPDATE, OP_UPDATE_BEFORE
 from ..operators import cdc
+from ..functions.ordering import with_global_index
 from .common import table
 
 FEED_KEYS = ["zone", "merchant_id"]
@@ -91,29 +92,82 @@ def batch_arrivals(feed: DataFrame) -> DataFrame:
     return feed.groupBy("batch_seq").agg(F.min("arrived_at").alias("first_arrival"))
 
 
-def late_batch_report(spark: SparkSession, root: str) -> DataFrame:
+def overtaking_counts(arrivals: DataFrame, late: DataFrame, block: int | None = None) -> DataFrame:
+    """For each batch of ``late``: how many higher-numbered batches of
+    ``arrivals`` have a strictly earlier first arrival.
+
+    Counting every (late, later) pair is quadratic in the number of batches.
+    Instead batches are ranked by number and by first arrival (ties share a
+    rank) and both ranks are cut into blocks of ``block`` (about N^(2/3)),
+    giving a grid of about N^(2/3) cells. A late batch's count is the sum of
+    (1) whole cells with a higher number block and an earlier arrival block,
+    from per-cell counts; (2) batches in its own number block; and (3) batches
+    in its own arrival block with a higher number block, the last two by
+    equi-joins on the block, each pairing a late batch with at most one block.
+    The three parts are disjoint and together cover exactly the overtaking
+    batches.
+    """
+    n = arrivals.count()
+    k = int(block) if block else max(1, round(n ** (2 / 3)))
+    by_number = with_global_index(arrivals, ["batch_seq"], "_sr")
+    by_arrival = with_global_index(by_number, ["first_arrival", "batch_seq"], "_ar")
+    tie_rank = by_arrival.groupBy("first_arrival").agg(F.min("_ar").alias("_ar0"))
+    points = by_arrival.join(tie_rank, "first_arrival").select(
+        "batch_seq",
+        "first_arrival",
+        F.floor((F.col("_sr") - 1) / F.lit(k)).cast("long").alias("_sb"),
+        F.floor((F.col("_ar0") - 1) / F.lit(k)).cast("long").alias("_ab"),
+    )
+    asked = late.select("batch_seq", "first_arrival").join(points.select("batch_seq", "_sb", "_ab"), "batch_seq")
+    cells = points.groupBy(F.col("_sb").alias("_csb"), F.col("_ab").alias("_cab")).agg(F.count(F.lit(1)).alias("_c"))
+    whole = (
+        asked.join(cells, (F.col("_csb") > F.col("_sb")) & (F.col("_cab") < F.col("_ab")))
+        .groupBy("batch_seq")
+        .agg(F.sum("_c").alias("_n"))
+    )
+    other = points.select(
+        F.col("batch_seq").alias("_s"), F.col("first_arrival").alias("_fa"), F.col("_sb").alias("_osb"), F.col("_ab").alias("_oab")
+    )
+    earlier = F.col("_fa") < F.col("first_arrival")
+    own_number_block = (
+        asked.join(other, (F.col("_osb") == F.col("_sb")) & (F.col("_s") > F.col("batch_seq")) & earlier)
+        .groupBy("batch_seq")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    own_arrival_block = (
+        asked.join(other, (F.col("_oab") == F.col("_ab")) & (F.col("_osb") > F.col("_sb")) & earlier)
+        .groupBy("batch_seq")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return (
+        whole.unionByName(own_number_block)
+        .unionByName(own_arrival_block)
+        .groupBy("batch_seq")
+        .agg(F.sum("_n").cast("long").alias("overtaken_by"))
+    )
+
+
+def late_batch_report(spark: SparkSession, root: str, block: int | None = None) -> DataFrame:
     """Batches that landed after some higher-numbered batch.
 
     Works on the per-batch summary, one row per batch number. A batch is late
     when the smallest first arrival among higher numbers (a suffix minimum)
-    is earlier than its own; only late batches are then matched against the
-    higher-numbered batches that overtook them.
+    is earlier than its own, which also gives its lead; the number of batches
+    that overtook it is counted on a block grid, without pairing it with every
+    higher-numbered batch.
     """
-    arrivals = batch_arrivals(table(spark, root, "merchant_feed"))
+    arrivals = batch_arrivals(table(spark, root, "merchant_feed")).where(
+        F.col("batch_seq").isNotNull() & F.col("first_arrival").isNotNull()
+    )
     later = Window.orderBy("batch_seq").rowsBetween(1, Window.unboundedFollowing)
     flagged = arrivals.withColumn("_later_min", F.min("first_arrival").over(later))
-    late = flagged.where(F.col("_later_min") < F.col("first_arrival")).select("batch_seq", "first_arrival")
-    other = arrivals.select(F.col("batch_seq").alias("_seq"), F.col("first_arrival").alias("_fa"))
-    pairs = late.join(other, (other["_seq"] > late["batch_seq"]) & (other["_fa"] < late["first_arrival"]))
-    return (
-        pairs.groupBy("batch_seq", "first_arrival")
-        .agg(F.count(F.lit(1)).alias("overtaken_by"), F.min("_fa").alias("_earliest"))
-        .select(
-            "batch_seq",
-            "first_arrival",
-            "overtaken_by",
-            F.expr("timestampdiff(SECOND, _earliest, first_arrival)").cast("long").alias("lead_seconds"),
-        )
+    late = flagged.where(F.col("_later_min") < F.col("first_arrival"))
+    counts = overtaking_counts(arrivals, late, block)
+    return late.join(counts, "batch_seq").select(
+        "batch_seq",
+        "first_arrival",
+        "overtaken_by",
+        F.expr("timestampdiff(SECOND, _later_min, first_arrival)").cast("long").alias("lead_seconds"),
     )
 
 
