@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..context import new_run_dir
 from ..functions.markers import OP_UPDATE, OP_UPDATE_BEFORE
 from ..operators import cdc
-from ..functions.ordering import with_global_index
+from ..functions.ordering import with_global_index, with_running_max
 from .common import table
 
 FEED_KEYS = ["zone", "merchant_id"]
@@ -159,15 +159,20 @@ def late_batch_report(spark: SparkSession, root: str, block: int | None = None)
     arrivals = batch_arrivals(table(spark, root, "merchant_feed")).where(
         F.col("batch_seq").isNotNull() & F.col("first_arrival").isNotNull()
     )
-    later = Window.orderBy("batch_seq").rowsBetween(1, Window.unboundedFollowing)
-    flagged = arrivals.withColumn("_later_min", F.min("first_arrival").over(later))
-    late = flagged.where(F.col("_later_min") < F.col("first_arrival"))
+    # The earliest arrival among a batch and all higher numbers, as a running maximum of negated
+    # microseconds in descending number order (computed in bounded blocks of numbers). A batch is
+    # late exactly when that minimum is earlier than its own arrival, and it is then the
+    # earliest overtaking arrival.
+    micros = F.unix_micros(F.col("first_arrival").cast("timestamp"))
+    keyed = arrivals.select("batch_seq", "first_arrival", (-F.col("batch_seq")).alias("_desc"), (-micros).alias("_neg"), micros.alias("_us"))
+    suffix = with_running_max(keyed, "_desc", "_neg", "_least_neg")
+    late = suffix.where(-F.col("_least_neg") < F.col("_us"))
     counts = overtaking_counts(arrivals, late, block)
     return late.join(counts, "batch_seq").select(
         "batch_seq",
         "first_arrival",
         "overtaken_by",
-        F.expr("timestampdiff(SECOND, _later_min, first_arrival)").cast("long").alias("lead_seconds"),
+        F.floor((F.col("_us") + F.col("_least_neg")) / F.lit(1_000_000)).cast("long").alias("lead_seconds"),
     )
 
 
