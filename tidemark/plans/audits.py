@@ -176,12 +176,22 @@ def late_batch_report(spark: SparkSession, root: str, block: int | None = None)
     )
 
 
+def _with_previous(per_batch: DataFrame, cols: list[str]) -> DataFrame:
+    """Each batch row with ``cols`` of the next lower batch number present,
+    as ``_prev_<col>``: rows are numbered by a range-partitioned global index
+    and joined to their predecessor on index - 1, so no window gathers all
+    batches into one task."""
+    indexed = with_global_index(per_batch, ["batch_seq"], "_i")
+    previous = indexed.select((F.col("_i") + 1).alias("_i"), *[F.col(c).alias(f"_prev_{c}") for c in cols])
+    return indexed.join(previous, "_i", "left").drop("_i")
+
+
 def batch_gap_check(spark: SparkSession, root: str) -> DataFrame:
     """Missing batch numbers from 1 to the largest, with the next number present above each."""
     present = table(spark, root, "merchant_feed").where(F.col("batch_seq") >= 1).select("batch_seq").distinct()
-    w = Window.orderBy("batch_seq")
-    gaps = present.select(
-        F.coalesce(F.lag("batch_seq").over(w), F.lit(0)).alias("_prev"), F.col("batch_seq").alias("next_present")
+    paired = _with_previous(present, ["batch_seq"])
+    gaps = paired.select(
+        F.coalesce(F.col("_prev_batch_seq"), F.lit(0)).alias("_prev"), F.col("batch_seq").alias("next_present")
     ).where(F.col("next_present") - F.col("_prev") > 1)
     return gaps.select(
         F.explode(F.sequence(F.col("_prev") + 1, F.col("next_present") - 1)).alias("_missing"), "next_present"
@@ -194,10 +204,10 @@ def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.col("row_marker").isNotNull()).alias("has_marker"),
         F.max(F.col("seq_num").isNotNull()).alias("has_seq_num"),
     )
-    w = Window.orderBy("batch_seq")
-    prev_m, prev_s = F.lag("has_marker").over(w), F.lag("has_seq_num").over(w)
+    paired = _with_previous(per, ["has_marker", "has_seq_num"])
+    prev_m, prev_s = F.col("_prev_has_marker"), F.col("_prev_has_seq_num")
     changed = F.when(prev_m.isNull(), F.lit(False)).otherwise((prev_m != F.col("has_marker")) | (prev_s != F.col("has_seq_num")))
-    return per.select("batch_seq", "has_marker", "has_seq_num", changed.alias("schema_changed"))
+    return paired.select("batch_seq", "has_marker", "has_seq_num", changed.alias("schema_changed"))
 
 
 def validate_change_log(spark: SparkSession, root: str) -> DataFrame:
