@@ -52,3 +52,24 @@ def test_overtaking_counts_match_all_pairs(spark, block):
     got = {r["batch_seq"]: r["overtaken_by"] for r in overtaking_counts(arrivals, every, block).collect()}
     want = {b: sum(1 for s, fs in rows if s > b and fs < fb) for b, fb in rows}
     assert {b: got.get(b, 0) for b in want} == want
+
+
+@pytest.mark.parametrize("width", [1, 3, 1 << 20])
+def test_running_max_and_sum_in_blocks(spark, width):
+    import random
+
+    from tidemark.functions.ordering import with_running_max, with_running_sum
+
+    rng = random.Random(width)
+    keys = sorted(rng.sample(range(-50, 200), 40))
+    rows = [(k, rng.randrange(-9, 10)) for k in keys]
+    df = spark.createDataFrame(rows, "k long, v long")
+    got_max = {r["k"]: r["m"] for r in with_running_max(df, "k", "v", "m", width).collect()}
+    got_sum = {r["k"]: r["s"] for r in with_running_sum(df, "k", "v", "s", width).collect()}
+    run_max, run_sum = {}, {}
+    best, total = None, 0
+    for k, v in rows:
+        best = v if best is None else max(best, v)
+        total += v
+        run_max[k], run_sum[k] = best, total
+    assert got_max == run_max and got_sum == run_sum

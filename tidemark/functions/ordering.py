@@ -99,3 +99,36 @@ def with_running_max(
         .withColumn(name, F.greatest(F.col("_run"), F.col("_before")))
         .drop("_block", "_run", "_before")
     )
+
+
+def with_running_sum(
+    df: DataFrame,
+    order_col: str,
+    value_col: str,
+    name: str,
+    block_width: int = 1 << 20,
+) -> DataFrame:
+    """Add the running sum of ``value_col`` in ascending ``order_col``.
+
+    ``order_col`` must be a unique integer key. As for the running maximum,
+    sums run inside blocks of ``block_width`` consecutive key values, and each
+    block adds the total of all earlier blocks (one row per block).
+    """
+    block = F.floor(F.col(order_col) / F.lit(block_width))
+    blocked = df.withColumn("_block", block)
+    within = blocked.withColumn(
+        "_in_block",
+        F.sum(value_col).over(Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    per_block = blocked.groupBy("_block").agg(F.sum(value_col).alias("_btotal"))
+    prefix = per_block.select(
+        "_block",
+        F.coalesce(
+            F.sum("_btotal").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+    )
+    return (
+        within.join(prefix, "_block")
+        .withColumn(name, F.col("_in_block") + F.col("_before"))
+        .drop("_block", "_in_block", "_before")
+    )
