@@ -183,7 +183,11 @@ def test_batch_set_and_single_files_are_readable_in_order(spark, scratch):
     more = spark.createDataFrame([(4, 9, "x", 0), (5, 9, "y", 1)], "f long, k long, v string, pos long")
     assert lt.publish_files(more, "f", "pos", cursor="c5") == [4, 5]
     feed = lt.read_batches(0)
-    assert sorted({r["_batch_seq"] for r in feed.collect()}) == [1, 2, 3, 4, 5]
+    got = feed.collect()
+    assert sorted({r["_batch_seq"] for r in got}) == [1, 2, 3, 4, 5]
+    # Each row carries the number of the batch it was published in, taken from its file's path.
+    assert all(r["v"].startswith(f"v{r['_batch_seq']}-") for r in got if r["_batch_seq"] <= 3)
+    assert {(r["_batch_seq"], r["v"]) for r in got if r["k"] == 9} == {(4, "x"), (5, "y")}
     assert lt.read_batches(3).where("k = 9").count() == 2 and lt.last_cursor()["cursor"] == "c5"
 
 
