@@ -213,3 +213,21 @@ def test_jdbc_source_validates_its_arguments(spark):
         read_jdbc(spark, "jdbc:none://host/db")
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:none://host/db", table="t", partition_column="id", lower_bound=1)
+
+
+def test_text_batches_in_another_dialect(spark, scratch):
+    from tidemark.sources.delimited import read_delimited_batches
+
+    dialect = Dialect(column_separator=";", null_token="NULL", quote="'")
+    schema = "zone string, `id;no` long, name string, __rowMarker__ int"
+    # Made-up rows; the separator appears inside a value and in a column name.
+    first = spark.createDataFrame([("Z", 1, "a;b", 0), ("Z", 2, None, 0)], schema)
+    second = spark.createDataFrame([("Z", 2, "two", 1)], schema)
+    table_dir = f"{scratch}/semi"
+    write_delimited_batch(first, table_dir, ["zone", "id;no"], dialect)
+    write_delimited_batch(second, table_dir, ["zone", "id;no"], dialect)
+    meta = LandingTable(spark, table_dir).descriptor()
+    assert meta["FileFormatTypeProperties"]["ColumnSeparator"] == ";" and meta["FileFormatTypeProperties"]["NullValue"] == "NULL"
+    feed = read_delimited_batches(spark, table_dir)
+    got = sorted((r["_batch_seq"], r["id;no"], r["name"], r["__rowMarker__"]) for r in feed.collect())
+    assert got == [(1, 1, "a;b", 0), (1, 2, None, 0), (2, 2, "two", 1)]
