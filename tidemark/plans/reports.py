@@ -68,7 +68,7 @@ def spend_by_card_type(spark: SparkSession, root: str) -> DataFrame:
     """Transaction count and amount per card type and network.
 
     Transactions are reduced per card first; the per-card rows are joined to
-    cards, and the result to the fixed-size card type table.
+    cards, and the per-type totals to the card type table.
     """
     per_card = table(spark, root, "card_txn").groupBy("card_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amt")
@@ -81,7 +81,8 @@ def spend_by_card_type(spark: SparkSession, root: str) -> DataFrame:
         F.sum("_amt").cast(MONEY).alias("total_amount"),
         F.count(F.lit(1)).alias("cards"),
     )
-    return per_type.join(F.broadcast(types), "card_type_id", "left").select(
+    # Both sides are one row per card type; Spark's size-checked join choice broadcasts them.
+    return per_type.join(types, "card_type_id", "left").select(
         "card_type_id", "description", "network", "txn_count", "total_amount", "cards"
     )
 
