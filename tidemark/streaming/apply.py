@@ -79,9 +79,10 @@ class OrderedApply:
             incoming = incoming.join(seen, [self.batch, self.pos], "left_anti")
         incoming.write.mode("overwrite").partitionBy(self.batch).parquet(f"{self.received}/epoch={epoch}")
         store = self._store(epoch)
-        mine = store.where(F.col("epoch") == epoch)
-        new_batches = {r[0] for r in mine.select(self.batch).distinct().collect()}
-        # Every batch number received so far, from the store's folder names (one listing call).
+        # Batch numbers with new rows in this epoch, and every batch number received so far,
+        # from the store's folder names (two listing calls, no job).
+        mine = (p.rsplit("=", 1)[1] for p in self.files.glob(f"{self.received}/epoch={epoch}/{self.batch}=*"))
+        new_batches = {int(n) for n in mine if n.isdigit()}
         names = (p.rsplit("=", 1)[1] for p in self.files.glob(f"{self.received}/epoch=*/{self.batch}=*"))
         present = {int(n) for n in names if n.isdigit()}
         last = int(cur.get("last_batch") or 0)
