@@ -39,11 +39,18 @@ class PieceEncoder:
         kept = self.model.normalize(_PROBE) == MARK + _PROBE.replace(" ", MARK)
         self.by_word = kept and MARK in pieces and not any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces)
         self._mark = [self.model.piece_to_id(MARK)]
-        self._table = ChunkTable(self._segment)
+        self.lines = self.by_word and not any("\n" in p for p in pieces)
+        self._table, self._known = ChunkTable(self._segment), {}
 
     def _segment(self, words: list[str]) -> list[list[int]]:
+        """Ids of marked words. A line break is in no piece, so what it parts is looked up by itself."""
+        if len(self._known) > 600_000:
+            self._known.clear()
+        parted = [w.replace("\n", "\0\n").split("\0") if self.lines and "\0" not in w else [w] for w in words]
+        new = list({p for parts in parted for p in parts if p not in self._known})
         # The library puts one marker before what it gets; the empty word is a marker alone.
-        return [ids or self._mark for ids in self.model.encode(words, num_threads=1)]
+        self._known.update(zip(new, (ids or self._mark for ids in self.model.encode(new, num_threads=1)), strict=True))
+        return [sum((self._known[p][1:] for p in parts[1:]), self._known[parts[0]]) for parts in parted]
 
     def _marked_words(self, texts: pa.Array) -> pa.ListArray:
         """Each text's words without their first marker; further markers stay as spaces."""

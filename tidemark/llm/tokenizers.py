@@ -27,11 +27,25 @@ def _table(path: str) -> ChunkTable:
 
     model = Tokenizer.from_file(path)
 
+    known: dict[str, list[int]] = {"": []}
+
+    def parts(word: str) -> tuple[str, str]:
+        """A word and the full stops or commas after it, which the tokenizer always sets apart."""
+        core = word.rstrip(".,")
+        if core.isascii() and core.isalpha():
+            return core.lower(), word[len(core) :]
+        return word, ""
+
     def encode(words: list[str]) -> list[list[int]]:
-        found: list[list[int]] = []
-        for at in range(0, len(words), 20_000):
-            found += [e.ids for e in model.encode_batch_fast(words[at : at + 20_000], add_special_tokens=False)]
-        return found
+        if len(known) > 600_000:
+            known.clear()
+            known[""] = []
+        pairs = [parts(w) for w in words]
+        new = list({p for pair in pairs for p in pair if p not in known})
+        for at in range(0, len(new), 20_000):
+            some = new[at : at + 20_000]
+            known.update(zip(some, (e.ids for e in model.encode_batch_fast(some, add_special_tokens=False)), strict=True))
+        return [known[a] + known[b] for a, b in pairs]
 
     return ChunkTable(encode)
 
@@ -39,8 +53,8 @@ def _table(path: str) -> ChunkTable:
 def tokenize(df: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int) -> DataFrame:
     """Token ids of every whole text: (``id``, ``ids``), ids as little-endian 32-bit integers.
 
-    The tokenizer must drop white space and keep its pieces inside words, so
-    that a text's ids are those of its words. ``end_id`` closes every text; a
+    The tokenizer must drop white space and case, set punctuation apart and keep
+    its pieces inside words, so that a text's ids are those of its words. ``end_id`` closes every text; a
     null text counts as empty and holds that id alone.
     """
 
@@ -48,7 +62,7 @@ def tokenize(df: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id:
         table = _table(tokenizer)
         for batch in batches:
             for part in text_slices(batch):
-                ids, starts = table.encode(pc.split_pattern(part.column(1), " "))
+                ids, starts = table.encode(pc.ascii_split_whitespace(part.column(1)))
                 ids = np.insert(ids, starts[1:], end_id).astype("<u4")
                 starts = (starts + np.arange(len(starts))) * 4
                 packed = pa.Array.from_buffers(
