@@ -7,7 +7,8 @@ is a lookup.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,39 +32,32 @@ def text_slices(batch: pa.RecordBatch, column: int = 1, most_bytes: int = 8 << 2
             yield batch.slice(int(a), int(b - a))
 
 
-class ChunkTable:
-    """Ids of the distinct chunks met so far in a worker; starts anew beyond ``most`` chunks."""
+class Known(dict[str, list[int]]):
+    """Ids by part of a word, kept between the batches of a worker; starts anew beyond ``most`` parts."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = 500_000):
+        super().__init__()
         self._encode, self._most = encode, most
-        self._clear()
 
-    def _clear(self) -> None:
-        self._row: dict[str, int] = {}
-        self._ids = np.empty(0, np.int32)
-        self._start = np.empty(0, np.int64)
-        self._length = np.empty(0, np.int64)
-
-    def _learn(self, chunks: list[str]) -> None:
-        found = self._encode(chunks)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
-        self._row.update(zip(chunks, range(len(self._row), len(self._row) + len(chunks)), strict=True))
-        self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(lengths) - lengths])
-        self._length = np.concatenate([self._length, lengths])
-        self._ids = np.concatenate([self._ids, flat])
-
-    def encode(self, chunks: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the lists of chunks, and where each list's ids start (one entry more than lists)."""
-        coded = chunks.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self._row) + len(distinct) > self._most:
-            self._clear()
-        if new := [c for c in distinct if c not in self._row]:
-            self._learn(new)
-        rows = np.fromiter(map(self._row.__getitem__, distinct), np.int64, len(distinct))
-        at = rows[coded.indices.to_numpy()]
-        lengths = self._length[at]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        offsets = chunks.offsets.to_numpy()
-        return self._ids[ragged_take(self._start[at], lengths)], before[offsets - offsets[0]]
+    def learn(self, parts: Iterable[str]) -> None:
+        """Encode the parts that are not known yet, each once."""
+        if len(self) > self._most:
+            self.clear()
+        new = [p for p in dict.fromkeys(parts) if p not in self]
+        self.update(zip(new, self._encode(new), strict=True))
+
+
+def encode_chunks(chunks: pa.ListArray, encode: Callable[[pa.Array], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the lists of chunks, and where each list's ids start (one entry more than lists).
+
+    ``encode`` gets every distinct chunk once.
+    """
+    coded = chunks.flatten().dictionary_encode()
+    found = encode(coded.dictionary)
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    ids = np.array(list(chain.from_iterable(found)), np.int32)
+    at = coded.indices.to_numpy()
+    taken = lengths[at]
+    before = np.concatenate([[0], np.cumsum(taken)])
+    offsets = chunks.offsets.to_numpy()
+    return ids[ragged_take((np.cumsum(lengths) - lengths)[at], taken)], before[offsets - offsets[0]]

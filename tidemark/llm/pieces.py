@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemark.llm.chunktable import ChunkTable, text_slices
+from tidemark.llm.chunktable import Known, encode_chunks, text_slices
 from tidemark.llm.tokenizers import tokenizer_file
 
 MARK = "▁"
@@ -40,17 +41,19 @@ class PieceEncoder:
         self.by_word = kept and MARK in pieces and not any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces)
         self._mark = [self.model.piece_to_id(MARK)]
         self.lines = self.by_word and not any("\n" in p for p in pieces)
-        self._table, self._known = ChunkTable(self._segment), {}
+        # The library puts one marker before what it gets; the empty word is a marker alone.
+        self._known = Known(lambda parts: (ids or self._mark for ids in self.model.encode(parts, num_threads=1)))
 
-    def _segment(self, words: list[str]) -> list[list[int]]:
+    def _segment(self, words: pa.Array) -> list[list[int]]:
         """Ids of marked words. A line break is in no piece, so what it parts is looked up by itself."""
-        if len(self._known) > 600_000:
-            self._known.clear()
-        parted = [w.replace("\n", "\0\n").split("\0") if self.lines and "\0" not in w else [w] for w in words]
-        new = list({p for parts in parted for p in parts if p not in self._known})
-        # The library puts one marker before what it gets; the empty word is a marker alone.
-        self._known.update(zip(new, (ids or self._mark for ids in self.model.encode(new, num_threads=1)), strict=True))
-        return [sum((self._known[p][1:] for p in parts[1:]), self._known[parts[0]]) for parts in parted]
+        if not self.lines:
+            self._known.learn(words := words.to_pylist())
+            return [self._known[w] for w in words]
+        parted = pc.split_pattern(words, "\n").to_pylist()
+        parted = [[p[0], *("\n" + q for q in p[1:])] if len(p) > 1 else p for p in parted]
+        self._known.learn(chain.from_iterable(parted))
+        known = self._known
+        return [known[p[0]] if len(p) == 1 else sum((known[q][1:] for q in p[1:]), known[p[0]]) for p in parted]
 
     def _marked_words(self, texts: pa.Array) -> pa.ListArray:
         """Each text's words without their first marker; further markers stay as spaces."""
@@ -72,7 +75,7 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids and where each text's ids start."""
         if self.by_word:
-            return self._table.encode(self._marked_words(texts))
+            return encode_chunks(self._marked_words(texts), self._segment)
         found = self.model.encode(texts.to_pylist(), num_threads=1)
         return np.array([i for ids in found for i in ids], np.int32), np.cumsum([0, *map(len, found)])
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.chunktable import ChunkTable, text_slices
+from tidemark.llm.chunktable import Known, encode_chunks, text_slices
 
 
 def tokenizer_file(name: str) -> str:
@@ -21,33 +22,28 @@ def tokenizer_file(name: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def _table(path: str) -> ChunkTable:
+def _encoder(path: str) -> Callable[[pa.Array], list[list[int]]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(path)
 
-    known: dict[str, list[int]] = {"": []}
+    def encode_parts(parts: list[str]) -> Iterator[list[int]]:
+        for at in range(0, len(parts), 20_000):
+            yield from (e.ids for e in model.encode_batch_fast(parts[at : at + 20_000], add_special_tokens=False))
 
-    def parts(word: str) -> tuple[str, str]:
-        """A word and the full stops or commas after it, which the tokenizer always sets apart."""
-        core = word.rstrip(".,")
-        if core.isascii() and core.isalpha():
-            return core.lower(), word[len(core) :]
-        return word, ""
+    known = Known(encode_parts)
 
-    def encode(words: list[str]) -> list[list[int]]:
-        if len(known) > 600_000:
-            known.clear()
-            known[""] = []
-        pairs = [parts(w) for w in words]
-        new = list({p for pair in pairs for p in pair if p not in known})
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
-            known.update(zip(some, (e.ids for e in model.encode_batch_fast(some, add_special_tokens=False)), strict=True))
-        return [known[a] + known[b] for a, b in pairs]
+    def encode(words: pa.Array) -> list[list[int]]:
+        """Ids of words; full stops and commas after letters are looked up apart, as the tokenizer sets them apart."""
+        core = pc.ascii_rtrim(words, characters=".,")
+        plain = pc.match_substring_regex(core, "^[A-Za-z]+$")
+        parts = pc.if_else(plain, pc.ascii_lower(core), words).to_pylist()
+        ends = pc.if_else(plain, pc.replace_substring_regex(words, "^[A-Za-z]+", ""), "").to_pylist()
+        known.learn(chain(parts, ends))
+        return [known[part] + known[end] if end else known[part] for part, end in zip(parts, ends, strict=True)]
 
-    return ChunkTable(encode)
+    return encode
 
 
 def tokenize(df: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int) -> DataFrame:
@@ -59,10 +55,10 @@ def tokenize(df: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(tokenizer)
+        encode = _encoder(tokenizer)
         for batch in batches:
             for part in text_slices(batch):
-                ids, starts = table.encode(pc.ascii_split_whitespace(part.column(1)))
+                ids, starts = encode_chunks(pc.ascii_split_whitespace(part.column(1)), encode)
                 ids = np.insert(ids, starts[1:], end_id).astype("<u4")
                 starts = (starts + np.arange(len(starts))) * 4
                 packed = pa.Array.from_buffers(
