@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,12 +64,12 @@ def anchored(data: np.ndarray, starts: np.ndarray, length: int, anchor: int) ->
     return own[new], first, last - first, part[chosen[new]], around
 
 
-def _rows(groups: np.ndarray, columns: dict[str, np.ndarray], key: str, fields: pa.Schema) -> pa.RecordBatch:
-    """A row for each value of ``groups`` with its entries of ``columns`` as lists; other fields are null."""
+def _rows(groups: np.ndarray, columns: dict[str, np.ndarray], keys: tuple[str, ...], fields: pa.Schema) -> pa.RecordBatch:
+    """A row for each value of ``groups``, set in ``keys``, with its entries of ``columns`` as lists; other fields are null."""
     order = np.argsort(groups, kind="stable")
     values, at = np.unique(groups[order], return_index=True)
     offsets = pa.array(np.append(at, len(order)).astype(np.int32))
-    made = {key: pa.array(values, pa.int32())}
+    made = dict.fromkeys(keys, pa.array(values, pa.int32()))
     for name, column in columns.items():
         made[name] = pa.ListArray.from_arrays(offsets, pa.array(column[order], fields.field(name).type.value_type))
     return pa.RecordBatch.from_arrays([made.get(f.name, pa.nulls(len(values), f.type)) for f in fields], schema=fields)
@@ -92,12 +93,13 @@ def _prime(least: int) -> int:
     return least
 
 
-#: Messages between steps. ``ask`` numbers the group that compares names, ``part`` the group of texts that gets the answer.
+#: Messages between steps. ``ask`` numbers the group that compares names, which hands on rows that have a ``part``:
+#: answers for that group of texts.
 _FIELDS = pa.schema([
     ("ask", pa.int32()), ("part", pa.int32()), ("doc", pa.list_(pa.int64())), ("at", pa.list_(pa.int32())),
-    ("more", pa.list_(pa.int8())), ("open", pa.list_(pa.bool_())), ("name", pa.list_(pa.int64())), ("around", pa.list_(pa.int64())),
+    ("more", pa.list_(pa.int8())), ("open", pa.list_(pa.bool_())), ("name", pa.list_(pa.int64())), ("around", pa.list_(pa.int64())), ("anchor", pa.list_(pa.int32())),
 ])
-_MESSAGE = "ask int, part int, doc array<long>, at array<int>, more array<tinyint>, open array<boolean>, name array<long>, around array<long>"
+_MESSAGE = "ask int, part int, doc array<long>, at array<int>, more array<tinyint>, open array<boolean>, name array<long>, around array<long>, anchor array<int>"
 
 
 def remove_repeats(df: DataFrame, id_col: str, text_col: str, length: int = 50, anchor: int = 20, part_bytes: int = 12 << 20) -> DataFrame:
@@ -116,7 +118,7 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, length: int = 50,
     texts = docs.withColumn("part", F.pmod("id", F.lit(parts)).cast("int"))
 
     def settle(doc: np.ndarray, at: np.ndarray, more: np.ndarray, is_open: np.ndarray) -> pa.RecordBatch:
-        return _rows(doc % parts, {"doc": doc, "at": at, "more": more, "open": is_open}, "part", _FIELDS)
+        return _rows(doc % parts, {"doc": doc, "at": at, "more": more, "open": is_open}, ("ask", "part"), _FIELDS)
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -132,8 +134,10 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, length: int = 50,
             yield settle(doc[known], at[known], more[known], np.zeros(known.sum(), bool))
             doc, at, more, name, around = (x[~known] for x in (doc, at, more, name, around))
             back = np.lexsort((at, doc))  # close ids lie together, which compresses well
-            columns = {"doc": doc, "at": at, "more": more, "name": name.view(np.int64), "around": around.view(np.int64)}
-            yield _rows((name[back] % np.uint64(parts)).astype(np.int64), {k: v[back] for k, v in columns.items()}, "ask", _FIELDS)
+            # Half of a name will do: texts that share it by chance are only looked at more closely.
+            short = (name >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            columns = {"doc": doc, "at": at, "more": more, "anchor": short, "around": around.view(np.int64)}
+            yield _rows((name[back] % np.uint64(parts)).astype(np.int64), {k: v[back] for k, v in columns.items()}, ("ask",), _FIELDS)
 
         for batch in batches:
             for piece in text_slices(batch, most_bytes=SLICE):
@@ -146,8 +150,13 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, length: int = 50,
         if held:
             yield from send()
 
-    def compare_anchors(asked: pa.Table) -> pa.Table:
-        doc, at, more, name, around = (_flat(asked, c) for c in ("doc", "at", "more", "name", "around"))
+    def questions(rows: pa.Table) -> tuple[pa.Table, list[pa.RecordBatch]]:
+        answered = pc.is_valid(rows.column("part"))
+        return rows.filter(pc.invert(answered)), rows.filter(answered).cast(_FIELDS).to_batches()
+
+    def compare_anchors(rows: pa.Table) -> pa.Table:
+        asked, answers = questions(rows)
+        doc, at, more, name, around = (_flat(asked, c) for c in ("doc", "at", "more", "anchor", "around"))
         order = np.lexsort((doc, around, name))
         doc, at, more, name, around = (x[order] for x in (doc, at, more, name, around))
         new_name, new_around = _first_of(name), _first_of(name, around)
@@ -156,7 +165,7 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, length: int = 50,
         kinds = np.bincount(group, new_around)[group] if len(group) else group
         repeated = doc > earliest
         told = repeated | (kinds > 1)
-        return pa.Table.from_batches([settle(doc[told], at[told], more[told], ~repeated[told])])
+        return pa.Table.from_batches([*answers, settle(doc[told], at[told], more[told], ~repeated[told])])
 
     def name_edges(key: tuple, rows: pa.Table, told: pa.Table) -> pa.Table:
         where = _flat(told, "open")
@@ -180,15 +189,16 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, length: int = 50,
         known = doc > doc[new][np.cumsum(new) - 1]
         here = settle(doc[known], at[known], np.zeros(known.sum(), np.int8), np.zeros(known.sum(), bool))
         columns = {"doc": doc[~known], "at": at[~known], "name": name[~known].view(np.int64)}
-        return pa.Table.from_batches([here, _rows((name[~known] % np.uint64(parts)).astype(np.int64), columns, "ask", _FIELDS)])
+        return pa.Table.from_batches([here, _rows((name[~known] % np.uint64(parts)).astype(np.int64), columns, ("ask",), _FIELDS)])
 
-    def compare_edges(asked: pa.Table) -> pa.Table:
+    def compare_edges(rows: pa.Table) -> pa.Table:
+        asked, answers = questions(rows)
         doc, at, name = (_flat(asked, c) for c in ("doc", "at", "name"))
         order = np.lexsort((doc, name))
         doc, at, name = doc[order], at[order], name[order]
         new = _first_of(name)
         later = doc > doc[new][np.cumsum(new) - 1]
-        return pa.Table.from_batches([settle(doc[later], at[later], np.zeros(later.sum(), np.int8), np.zeros(later.sum(), bool))])
+        return pa.Table.from_batches([*answers, settle(doc[later], at[later], np.zeros(later.sum(), np.int8), np.zeros(later.sum(), bool))])
 
     def cut(key: tuple, rows: pa.Table, told: pa.Table) -> pa.Table:
         doc, at, more = (_flat(told, c) for c in ("doc", "at", "more"))
@@ -214,16 +224,15 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, length: int = 50,
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.table({"id": pa.array(ids, pa.int64()), "n_bytes": pa.array(sizes, pa.int64()), "spans": pa.array(spans, kind), "kept": pa.array(kept, pa.binary())})
 
-    anchors = staged(docs.mapInArrow(find_anchors, _MESSAGE), "anchors")
-    asked = anchors.where("ask is not null").groupBy("ask").applyInArrow(compare_anchors, _MESSAGE)
-    answers = staged(asked.unionByName(anchors.where("part is not null")), "anchor-answers")
+    anchors = docs.mapInArrow(find_anchors, _MESSAGE).groupBy("ask").applyInArrow(compare_anchors, _MESSAGE)
+    answers = staged(anchors.drop("name", "around", "anchor"), "answers")
     by_part = texts.groupBy("part")
     some_open = answers.where(F.exists("open", lambda x: x))
-    edges = staged(by_part.cogroup(some_open.groupBy("part")).applyInArrow(name_edges, _MESSAGE), "edges")
-    last = edges.where("ask is not null").groupBy("ask").applyInArrow(compare_edges, _MESSAGE)
+    edges = by_part.cogroup(some_open.groupBy("part")).applyInArrow(name_edges, _MESSAGE)
+    last = edges.groupBy("ask").applyInArrow(compare_edges, _MESSAGE).drop("name", "around", "anchor")
     closed = F.filter(F.arrays_zip("doc", "at", "more", "open"), lambda x: ~x["open"])
     removed = (
-        answers.unionByName(edges.where("part is not null")).unionByName(last).select("part", closed.alias("z"))
+        answers.unionByName(last).select("part", closed.alias("z"))
         .select("part", F.col("z.doc").alias("doc"), F.col("z.at").alias("at"), F.col("z.more").alias("more"))
     )
     result = by_part.cogroup(removed.groupBy("part")).applyInArrow(cut, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
