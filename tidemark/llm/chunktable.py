@@ -22,7 +22,7 @@ def ragged_take(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
-def text_slices(batch: pa.RecordBatch, column: int = 1, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: int = 1, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that a slice holds ``most_bytes`` of text, or a single longer one."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most_bytes
@@ -35,7 +35,7 @@ def text_slices(batch: pa.RecordBatch, column: int = 1, most_bytes: int = 8 << 2
 class Known(dict[str, list[int]]):
     """Ids by part of a word, kept between the batches of a worker; starts anew beyond ``most`` parts."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = 400_000):
         super().__init__()
         self._encode, self._most = encode, most
 
