@@ -1,4 +1,4 @@
-"""Applying change batches: a five-batch scenario, the rules, and properties."""
+"""Applying change batches: the markers over several batches, the rules, and properties."""
 
 import random
 
@@ -11,34 +11,51 @@ from tidemark.operators.align import SchemaDriftError, align_batches
 from tidemark.operators.changes import apply_changes, compact_changes, replay
 from tidemark.operators.diff import diff_snapshots
 
-KEYS = ["zona", "id"]
+KEYS = ["depot", "id"]
 PAYLOAD = ["name", "email"]
-SCHEMA = "zona string, id int, name string, email string, __rowMarker__ int, _batch_seq long, _row_pos long"
+SCHEMA = "depot string, id int, name string, email string, __rowMarker__ int, _batch_seq long, _row_pos long"
 
 
 def batches(spark):
-    # Invented people and addresses in the shape of a five-batch replication example.
-    b1 = [("A1", i, f"n{i}", f"e{i}@x.test", None, 1, i) for i in (1, 2, 3)] + [
-        ("B1", i, f"n{i}", f"e{i}@x.test", None, 1, i) for i in (4, 5)
+    """Made-up parts: each key's name tells what its markers, one per batch, should lead to."""
+    plans = {1: "04", 2: "0-2", 3: "0-24", 4: "-1", 5: "-2", 6: "0-1-"}
+    rows = [
+        ("hall", key, None if m == "2" else f"part {key}", None if m == "2" else f"in batch {b}", int(m), b, key)
+        for key, markers in plans.items()
+        for b, m in enumerate(markers, start=1)
+        if m != "-"
     ]
-    b2 = [("A1", 6, "n6", "e6@x.test", 0, 2, 1), ("B1", 7, "n7", "e7@x.test", 0, 2, 2)]
-    b3 = [("B1", 4, "renamed", "e4@x.test", 1, 3, 1), ("B1", 5, "n5", "new5@x.test", 1, 3, 2)]
-    b4 = [(z, i, None, None, 2, 4, p) for p, (z, i) in enumerate([("A1", 1), ("A1", 2), ("A1", 3), ("A1", 6), ("B1", 7)])]
-    return spark.createDataFrame(b1 + b2 + b3 + b4, SCHEMA)
+    return spark.createDataFrame(rows, SCHEMA)
 
 
 def as_set(df):
     return {tuple(r) for r in df.collect()}
 
 
-def test_five_batch_scenario(spark):
-    feed = batches(spark)
-    after = {n: as_set(replay(feed, KEYS, PAYLOAD, upto=n).select(*KEYS)) for n in range(1, 5)}
-    assert len(after[1]) == 5 and len(after[2]) == 7 and len(after[3]) == 7
-    assert after[4] == {("B1", 4), ("B1", 5)}
-    final = {r["id"]: r for r in replay(feed, KEYS, PAYLOAD).collect()}
-    assert final[4]["name"] == "renamed" and final[5]["email"] == "new5@x.test"
-    assert final[4]["last_batch_seq"] == 3
+def test_each_marker_over_several_batches(spark):
+    expected = {
+        1: {1: 1, 2: 1, 3: 1, 6: 1},
+        2: {1: 2, 2: 1, 3: 1, 4: 2, 6: 1},
+        3: {1: 2, 4: 2, 6: 3},
+        4: {1: 2, 3: 4, 4: 2, 6: 3},
+    }
+    for upto, written in expected.items():
+        rows = replay(batches(spark), KEYS, PAYLOAD, upto=upto).collect()
+        assert {r["id"]: r["last_batch_seq"] for r in rows} == written
+        assert all(r["email"] == f"in batch {r['last_batch_seq']}" for r in rows)
+
+
+def test_without_keys_every_insert_stays(spark):
+    feed = spark.createDataFrame([("a", 1, 1), ("a", 1, 2), ("b", 2, 1)], "v string, _batch_seq long, _row_pos long")
+    feed = feed.withColumn("__rowMarker__", F.lit(None).cast("int"))
+    first = replay(feed, [], ["v"], upto=1)
+    assert sorted(r["v"] for r in first.collect()) == ["a", "a"]
+    assert apply_changes(first, feed.where("_batch_seq = 2"), [], ["v"]).count() == 3
+
+
+def test_payload_of_any_type(spark):
+    feed = spark.sql("select 1 k, map('size', b) m, 0 __rowMarker__, b _batch_seq, 1 _row_pos from values (1), (2) t(b)")
+    assert replay(feed, ["k"], ["m"]).first()["m"] == {"size": 2}
 
 
 def test_rules_update_inserts_delete_unseen_and_reinsert(spark):
@@ -51,7 +68,7 @@ def test_rules_update_inserts_delete_unseen_and_reinsert(spark):
         ("Z", 4, "bad", None, 3, 1, 4),  # undefined marker is never applied
         (None, 5, "nullzone", None, 4, 1, 5),  # NULL key part is a key value of its own
     ]
-    out = {(r["zona"], r["id"]): r for r in replay(spark.createDataFrame(rows, SCHEMA), KEYS, PAYLOAD).collect()}
+    out = {(r["depot"], r["id"]): r for r in replay(spark.createDataFrame(rows, SCHEMA), KEYS, PAYLOAD).collect()}
     assert set(out) == {("Z", 1), ("Z", 3), (None, 5)}
     assert out[("Z", 3)]["name"] == "b" and out[("Z", 3)]["email"] is None
 
@@ -67,10 +84,10 @@ def random_feed(seed, n_batches=6, n_keys=8):
     for b in range(1, n_batches + 1):
         for p in range(rnd.randint(0, 6)):
             k = rnd.randint(1, n_keys)
-            zona = rnd.choice(["A", "a", None])
+            depot = rnd.choice(["A", "a", None])
             m = rnd.choice([None, 0, 1, 2, 4, 3]) if b > 1 else None
             name = None if m == 2 else rnd.choice(["x", "y", None, " x "])
-            out.append((zona, k, name, None, m, b, p))
+            out.append((depot, k, name, None, m, b, p))
     return out
 
 
@@ -123,16 +140,16 @@ def test_applying_a_diff_gives_the_new_snapshot(spark, old_rows, new_rows):
 
 
 def test_align_fills_marker_and_new_columns(spark):
-    a = spark.createDataFrame([("A", 1, "n")], "zona string, id int, name string")
-    b = spark.createDataFrame([("A", 2, "m", 1)], "zona string, id long, name string, __rowMarker__ int")
-    c = spark.createDataFrame([("A", 3, "o", "400")], "zona string, id int, name string, seqNum string")
+    a = spark.createDataFrame([("A", 1, "n")], "depot string, id int, name string")
+    b = spark.createDataFrame([("A", 2, "m", 1)], "depot string, id long, name string, __rowMarker__ int")
+    c = spark.createDataFrame([("A", 3, "o", "400")], "depot string, id int, name string, seqNum string")
     out = {r["id"]: r for r in align_batches([a, b, c]).collect()}
     assert out[1]["__rowMarker__"] == 0 and out[2]["__rowMarker__"] == 1 and out[3]["__rowMarker__"] == 0
     assert out[3]["seqNum"] == "400" and out[1]["seqNum"] is None
     assert align_batches([a, b]).schema["id"].dataType.typeName() == "long"
     with pytest.raises(SchemaDriftError):
         align_batches([a, c], on_new_column="fail")
-    retyped = spark.createDataFrame([("A", "x", "n")], "zona string, id string, name string")
+    retyped = spark.createDataFrame([("A", "x", "n")], "depot string, id string, name string")
     with pytest.raises(SchemaDriftError):
         align_batches([a, retyped])
 
@@ -146,12 +163,12 @@ def test_bucketed_replica_rewrites_only_touched_buckets(spark, scratch):
     rep = Replica(spark, f"{scratch}/rep", KEYS, 16)
     rep.write(replay(first, KEYS, PAYLOAD), 2)
     before = rep.layout(1)["source"]
-    # Batch 3 changes two keys; the rows carry the key as a wider integer than the replica stores.
+    # Batch 3 changes three keys; the rows carry the key as a wider integer than the replica stores.
     later = feed.where(F.col("_batch_seq") == 3).withColumn("id", F.col("id").cast("long"))
     apply_to_replica(rep, later, KEYS, PAYLOAD, 3)
     after = rep.layout(2)["source"]
     changed = [b for b in range(16) if after[b] != before[b]]
-    assert 1 <= len(changed) <= 2 and all(after[b] == 2 for b in changed)
+    assert 1 <= len(changed) <= 3 and all(after[b] == 2 for b in changed)
     assert as_set(rep.read()) == as_set(replay(feed, KEYS, PAYLOAD, upto=3))
     apply_to_replica(rep, feed.where(F.col("_batch_seq") == 4), KEYS, PAYLOAD, 4)
     assert as_set(rep.read()) == as_set(replay(feed, KEYS, PAYLOAD))

@@ -1,69 +1,77 @@
-"""Change-log operators on a small made-up employees log."""
+"""Change-log operators on a made-up stock log, with one item for each case of the net-change rules."""
 
 import datetime as dt
 
-from tidemark.operators import cdc
-
-SCHEMA = (
-    "start_lsn binary, seqval binary, operation int, EmpID int, Name string, Salary int, commit_time timestamp_ntz"
-)
-
+import pytest
 
-def lsn(n):
+from tidemark.operators import cdc
+from tidemark.pipeline.cycles import log_cycle
+
+START = dt.datetime(2026, 3, 1)
+SCHEMA = "start_lsn binary, seqval binary, operation int, site string, item string, qty int, commit_time timestamp_ntz"
+#: Item, its changes in order (i insert, u update, d delete), and the net change of them all.
+CASES = [
+    ("new", "i", "insert"),
+    ("new-and-corrected", "iuu", "insert"),
+    ("came-and-went", "iud", None),
+    ("recounted", "uu", "update"),
+    ("sold-out", "ud", "delete"),
+    ("back-again", "di", "update"),
+    ("back-and-gone", "did", "delete"),
+]
+
+
+def position(n):
     return bytearray(n.to_bytes(10, "big"))
 
 
-def employees(spark, extra=()):
-    t = dt.datetime(2026, 1, 1)
-    rows = [
-        (lsn(1), lsn(1), 2, 1, "Ana", 5000, t),
-        (lsn(2), lsn(2), 2, 2, "Bo", 4800, t + dt.timedelta(hours=1)),
-        (lsn(3), lsn(3), 3, 1, "Ana", 5000, t + dt.timedelta(hours=2)),
-        (lsn(3), lsn(3), 4, 1, "Ana", 6000, t + dt.timedelta(hours=2)),
-        (lsn(4), lsn(4), 3, 1, "Ana", 6000, t + dt.timedelta(hours=3)),
-        (lsn(4), lsn(4), 4, 1, "Ana", 7000, t + dt.timedelta(hours=3)),
-        (lsn(5), lsn(5), 3, 2, "Bo", 4800, t + dt.timedelta(hours=4)),
-        (lsn(5), lsn(5), 4, 2, "Bob", 5800, t + dt.timedelta(hours=4)),
-        (lsn(6), lsn(6), 1, 1, "Ana", 7000, t + dt.timedelta(hours=5)),
-        (lsn(6), lsn(6), 1, 1, "Ana", 7000, t + dt.timedelta(hours=5)),  # a repeated export row
-        *extra,
-    ]
+def stock_log(spark, cases=CASES, site="north"):
+    """Changes of all items by turns; quantity is the position. Updates have both halves, deletes come twice."""
+    rows, at = [], 0
+    for turn in range(3):
+        for item, changes, _ in cases:
+            if turn < len(changes):
+                at += 1
+                ops = {"i": [2], "u": [3, 4], "d": [1, 1]}[changes[turn]]
+                rows += [(position(at), position(at), op, site, item, at, START + dt.timedelta(hours=at)) for op in ops]
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def net(spark, lo, hi):
-    out = cdc.net_changes(employees(spark), ["EmpID"], ["Name", "Salary"], lsn(lo), lsn(hi))
-    return {r["EmpID"]: (r["op"], r["Salary"]) for r in out.collect()}
+def test_net_change_of_each_first_and_last_pair(spark):
+    net = cdc.net_changes(stock_log(spark), ["item"], ["qty"]).collect()
+    assert {r["item"]: r["op"] for r in net} == {item: op for item, _, op in CASES if op}
+    assert all((r["qty"] is None) == (r["op"] == "delete") for r in net)
+
+
+def test_all_changes_drops_repeated_rows(spark):
+    changes = cdc.all_changes(stock_log(spark)).where("op != 'update_before'")
+    assert changes.count() == sum(len(c) for _, c, _ in CASES)
 
 
-def test_all_changes_counts_distinct_rows(spark):
-    assert cdc.all_changes(employees(spark), lsn(1), lsn(6)).where("op != 'update_before'").count() == 6
-    assert cdc.all_changes(employees(spark), lsn(1), lsn(4)).where("op != 'update_before'").count() == 4
+def test_positions_compare_as_unsigned_bytes(spark):
+    high = bytearray(b"\xf0" + b"\x00" * 9)
+    late = spark.createDataFrame([(high, high, 2, "north", "last", 0, START)], SCHEMA)
+    assert cdc.position_bounds(stock_log(spark).unionByName(late)) == (bytes(position(1)), bytes(high))
 
 
-def test_net_changes_by_first_and_last(spark):
-    assert net(spark, 1, 6) == {2: ("insert", 5800)}
-    assert net(spark, 1, 4) == {1: ("insert", 7000), 2: ("insert", 4800)}
-    assert net(spark, 3, 6) == {1: ("delete", None), 2: ("update", 5800)}
+def test_history_and_as_of_agree_at_every_hour(spark):
+    log = stock_log(spark)
+    versions = cdc.history(log, "item", ["qty"]).collect()
+    for hour in (1, 8, 12, 40):
+        at = START + dt.timedelta(hours=hour)
+        known = {r["item"]: r["qty"] for r in cdc.as_of(log, ["item"], ["qty"], at).collect()}
+        open_then = [r for r in versions if r["valid_from"] <= at and (r["valid_to"] is None or r["valid_to"] > at)]
+        assert known == {r["item"]: r["qty"] for r in open_then}
 
 
-def test_unsigned_position_order(spark):
-    high = bytearray(b"\xff" + b"\x00" * 9)
-    extra = [(high, high, 2, 9, "Zed", 1, dt.datetime(2026, 2, 1))]
-    lo, hi = cdc.position_bounds(employees(spark, extra))
-    assert lo == bytes(lsn(1)) and hi == bytes(high)
+def test_log_cycle_publishes_every_part_of_a_composite_key(spark, scratch):
+    both = stock_log(spark).unionByName(stock_log(spark, site="south"))
+    rows, result = log_cycle(spark, both, f"{scratch}/stock", ["site", "item"], ["qty"], None)
+    assert result.rows == 2 * sum(op is not None for *_, op in CASES)
+    assert rows.select("site", "item").distinct().count() == result.rows
 
 
-def test_history_and_as_of_agree(spark):
-    log = employees(spark)
-    hist = cdc.history(log, "EmpID", ["Name", "Salary"]).collect()
-    ana = sorted((r["version"], r["Salary"], r["ended_by"]) for r in hist if r["EmpID"] == 1)
-    assert ana == [(1, 5000, "update"), (2, 6000, "update"), (3, 7000, "delete")]
-    at = dt.datetime(2026, 1, 1, 3, 30)
-    as_of = {r["EmpID"]: r["Salary"] for r in cdc.as_of(log, ["EmpID"], ["Name", "Salary"], at).collect()}
-    current = {
-        r["EmpID"]: r["Salary"]
-        for r in hist
-        if r["valid_from"] <= at and (r["valid_to"] is None or r["valid_to"] > at)
-    }
-    assert as_of == current == {1: 7000, 2: 4800}
+def test_a_position_that_the_log_lost_is_an_error(spark, scratch):
+    later = stock_log(spark).where("qty > 5")
+    with pytest.raises(cdc.LogCoverageError):
+        log_cycle(spark, later, f"{scratch}/stock", ["item"], ["qty"], bytes(position(2)))

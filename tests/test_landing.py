@@ -95,19 +95,19 @@ def test_delimited_round_trip(spark, scratch):
     assert back.schema == df.schema or [f.dataType for f in back.schema] == [f.dataType for f in df.schema]
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     meta = LandingTable(spark, f"{scratch}/t").descriptor()
-    assert meta["KeyColumns"] == ["zone", "id"] and meta["FileFormatTypeProperties"]["NullValue"] == "N/A"
+    assert meta["keyColumns"] == ["zone", "id"] and meta["FileFormatTypeProperties"]["NullValue"] == "N/A"
     assert [c["DataType"] for c in meta["SchemaDefinition"]["Columns"]] == ["String", "Int64", "String", "String"]
 
 
-# A descriptor in the standard landing layout; it declares CRLF rows while the files use LF.
-FIVE_BATCH_DESCRIPTOR = {
-    "KeyColumns": ["zona", "id"],
+# The columns of the merchant feed, in the standard descriptor layout; it declares CRLF rows while the files use LF.
+MERCHANT_DESCRIPTOR = {
+    "keyColumns": ["zone", "merchant_id"],
     "SchemaDefinition": {
         "Columns": [
-            {"Name": "zona", "DataType": "String"},
-            {"Name": "id", "DataType": "Int32"},
-            {"Name": "name", "DataType": "String", "IsNullable": True},
-            {"Name": "email", "DataType": "String", "IsNullable": True},
+            {"Name": "zone", "DataType": "String"},
+            {"Name": "merchant_id", "DataType": "Int64"},
+            {"Name": "merchant_name", "DataType": "String", "IsNullable": True},
+            {"Name": "category_code", "DataType": "Int32", "IsNullable": True},
         ]
     },
     "FileFormat": "DelimitedText",
@@ -123,14 +123,11 @@ FIVE_BATCH_DESCRIPTOR = {
     },
 }
 
-# Made-up people in five text batches: a snapshot without a marker column, inserts, updates,
-# deletes with empty payloads, and a last batch whose extra column sits where the marker was.
-FIVE_BATCHES = [
-    "zona,id,name,email\nA1,1,Ann,ann@x.test\nA1,2,Bo,bo@x.test\nB1,3,Cy,cy@x.test\n",
-    "zona,id,name,email,__rowMarker__\nA1,4,Di,di@x.test,0\nB1,5,Ed,ed@x.test,0\n",
-    "zona,id,name,email,__rowMarker__\nA1,1,Ann,ann@new.test,1\nA1,4,Dee,di@x.test,1\n",
-    "zona,id,name,email,__rowMarker__\nA1,2,,,2\nB1,5,,,2\nA1,4,Dee,\"a,b\",1\n",
-    "zona,id,name,email,seqNum\nC1,6,Flo,flo@x.test,400\nA1,1,Ann,N/A,401\n",
+# Made-up merchants. The marker column comes, moves to the front, and gives way to another column.
+MERCHANT_BATCHES = [
+    "zone,merchant_id,merchant_name,category_code\nnorth,8000000001,Bakery,5462\nsouth,7,Garage,7538\n",
+    "__rowMarker__,zone,merchant_id,merchant_name,category_code\n2,south,7,,\n4,north,12,\"Inn, old\",N/A\n0,south,7,Garage II,7538\n",
+    "zone,merchant_id,merchant_name,category_code,seq_num\nnorth,12,Inn,7011,88\n",
 ]
 
 
@@ -140,30 +137,29 @@ def test_delimited_batches_with_drifting_headers(spark, scratch):
     from tidemark.operators.changes import replay
     from tidemark.sources.delimited import read_delimited_batches
 
-    table_dir = f"{scratch}/people"
-    os.makedirs(table_dir)
-    with open(f"{table_dir}/_metadata.json", "w") as f:
-        json.dump(FIVE_BATCH_DESCRIPTOR, f)
-    for n, text in enumerate(FIVE_BATCHES, start=1):
-        with open(f"{table_dir}/{n:020d}.csv", "w") as f:
+    folder = f"{scratch}/merchants"
+    os.makedirs(folder)
+    with open(f"{folder}/_metadata.json", "w") as f:
+        json.dump(MERCHANT_DESCRIPTOR, f)
+    for n, text in enumerate(MERCHANT_BATCHES, start=1):
+        with open(f"{folder}/{n:020d}.csv", "w") as f:
             f.write(text)
-    feed = read_delimited_batches(spark, table_dir)
-    assert dict(feed.dtypes)["id"] == "int" and dict(feed.dtypes)["seqNum"] == "string"
-    final = {r["id"]: (r["name"], r["email"], r["seqNum"]) for r in replay(feed, ["zona", "id"], ["name", "email", "seqNum"]).collect()}
-    assert final == {
-        1: ("Ann", None, "401"),
-        3: ("Cy", "cy@x.test", None),
-        4: ("Dee", "a,b", None),
-        6: ("Flo", "flo@x.test", "400"),
-    }
-    later = read_delimited_batches(spark, table_dir, after=3)
-    assert sorted(r["_batch_seq"] for r in later.collect()) == [4, 4, 4, 5, 5]
-    positions = [r["_row_pos"] for r in later.where("_batch_seq = 4").orderBy("_row_pos").collect()]
-    assert [r["id"] for r in later.where("_batch_seq = 4").orderBy("_row_pos").collect()] == [2, 5, 4]
-    assert len(set(positions)) == 3
-    os.remove(f"{table_dir}/{3:020d}.csv")
+    feed = read_delimited_batches(spark, folder)
+    kinds = dict(feed.dtypes)
+    assert (kinds["merchant_id"], kinds["category_code"], kinds["seq_num"]) == ("bigint", "int", "string")
+
+    def merchants(upto):
+        state = replay(feed, ["zone", "merchant_id"], ["merchant_name", "category_code"], upto=upto)
+        return {(r["merchant_id"], r["merchant_name"], r["category_code"]) for r in state.collect()}
+
+    rest = {(8000000001, "Bakery", 5462), (7, "Garage II", 7538)}
+    assert merchants(2) == rest | {(12, "Inn, old", None)}
+    assert merchants(3) == rest | {(12, "Inn", 7011)}
+    later = read_delimited_batches(spark, folder, after=1).where("_batch_seq = 2").orderBy("_row_pos").collect()
+    assert [r["__rowMarker__"] for r in later] == [2, 4, 0]
+    os.remove(f"{folder}/{2:020d}.csv")
     with pytest.raises(BatchGapError):
-        read_delimited_batches(spark, table_dir)
+        read_delimited_batches(spark, folder)
 
 
 def test_cursor_taken_from_rows(spark, scratch):

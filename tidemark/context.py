@@ -13,6 +13,7 @@ import json
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -91,10 +92,13 @@ class Files:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if fs.exists(p):
-            fs.delete(p, False)
-        if not fs.rename(tmp, p):
-            raise OSError(f"could not publish {path}")
+        # One call that replaces an older file, so readers never find the path empty on stores that rename atomically.
+        hadoop, gateway = self._jvm.org.apache.hadoop.fs, SparkContext._gateway
+        rename = getattr(hadoop, "Options$Rename")
+        overwrite = gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        where = fs.makeQualified(p)
+        hadoop.FileContext.getFileContext(where.toUri(), self._conf).rename(fs.makeQualified(tmp), where, overwrite)
 
     def size(self, path: str) -> int:
         """Bytes stored under a path (a file or a whole folder), from one summary call."""

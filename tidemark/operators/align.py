@@ -94,7 +94,5 @@ def align_batches(
             else:
                 cols.append(F.lit(None).cast(fields[name]).alias(name))
         aligned = df.select(*cols)
-        if MARKER in present:
-            aligned = aligned.withColumn(MARKER, F.coalesce(F.col(MARKER), F.lit(0)).cast("int"))
         out = aligned if out is None else out.unionByName(aligned)
     return out

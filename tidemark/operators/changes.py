@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import null_safe_on, prefixed
-from ..functions.markers import DELETE, MARKER, is_valid_marker, marker_or_insert
+from ..functions.markers import DELETE, INSERT, MARKER, is_valid_marker, marker_or_insert
 
 BATCH = "_batch_seq"
 POS = "_row_pos"
@@ -44,9 +44,16 @@ def last_change_per_key(
     order: Sequence[str] = (BATCH, POS),
     marker: str = MARKER,
 ) -> DataFrame:
-    """One row per key: the key's last change by ``order``, with its marker and payload."""
+    """One row per key: the key's last change by ``order``, with its marker and payload.
+
+    Payload columns may be of any type, maps too. Without keys a table is
+    append-only: nothing replaces a row, and every insert stays.
+    """
     packed = F.struct(*[F.col(c) for c in order], F.col(marker).alias(marker), *[F.col(c) for c in payload])
-    return changes.groupBy(*keys).agg(F.max(packed).alias("_last")).select(*keys, "_last.*")
+    if not keys:
+        return changes.where(F.col(marker) == INSERT).select(packed.alias("_last")).select("_last.*")
+    last = F.max_by(packed, F.struct(*[F.col(c) for c in order]))
+    return changes.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
 def replay(
@@ -87,8 +94,10 @@ def apply_changes(
     execution turns into a broadcast when the change set is measured small).
     """
     decided = last_change_per_key(valid_changes(changes, marker), keys, payload, (batch, pos), marker)
-    touched = prefixed(decided, keys, "_k_")
-    kept = target.join(touched, null_safe_on(target, touched, keys, ["_k_" + k for k in keys]), "left_anti")
+    kept = target
+    if keys:
+        touched = prefixed(decided, keys, "_k_")
+        kept = target.join(touched, null_safe_on(target, touched, keys, ["_k_" + k for k in keys]), "left_anti")
     written = decided.where(F.col(marker) != DELETE).select(
         *keys, *payload, F.col(batch).cast("long").alias(LAST_BATCH)
     )
@@ -105,9 +114,11 @@ def compact_changes(
 ) -> DataFrame:
     """At most one change per batch and key: the one with the largest position."""
     packed = F.struct(F.col(pos), F.col(marker).alias(marker), *[F.col(c) for c in payload])
+    if not keys:
+        return valid_changes(changes, marker).select(batch, pos, marker, *payload)
     return (
         valid_changes(changes, marker)
         .groupBy(batch, *keys)
-        .agg(F.max(packed).alias("_last"))
+        .agg(F.max_by(packed, F.col(pos)).alias("_last"))
         .select(batch, *keys, "_last.*")
     )

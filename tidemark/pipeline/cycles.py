@@ -9,6 +9,7 @@ counts and file listings reach the driver; rows stay on the executors.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from ..operators.watermark import high_water_value
 from ..sources.landing import LandingTable, Published
 from .specs import TableSpec, validate_spec
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CycleResult:
@@ -129,7 +132,7 @@ def log_cycle(
     spark: SparkSession,
     log: DataFrame,
     table_dir: str,
-    key: str,
+    keys: Sequence[str],
     payload: Sequence[str],
     after: bytes | None,
     net: bool = True,
@@ -150,11 +153,11 @@ def log_cycle(
     if check_coverage and after is not None and after < lo:
         raise cdc.LogCoverageError("the stored position is no longer covered by the log")
     lt = LandingTable(spark, table_dir)
-    lt.ensure_descriptor([key] if net else ["start_lsn", "seqval"])
+    lt.ensure_descriptor(list(keys))
     if net:
-        rows = cdc.net_changes(log, [key], payload, lo=after, hi=hi, lo_exclusive=True)
+        rows = cdc.net_changes(log, keys, payload, lo=after, hi=hi, lo_exclusive=True)
         batch = rows.select(
-            key,
+            *keys,
             *payload,
             F.when(F.col("op") == "insert", 0).when(F.col("op") == "update", 1).otherwise(2).cast("int").alias(MARKER),
         )
@@ -165,13 +168,13 @@ def log_cycle(
             changes.select(
                 cdc.LSN,
                 cdc.SEQ,
-                key,
+                *keys,
                 *[F.when(~is_delete, F.col(c)).alias(c) for c in payload],
                 marker_of_op(cdc.OP).alias(MARKER),
             ),
             [cdc.LSN, cdc.SEQ],
             "change_pos",
-        ).select("change_pos", cdc.LSN, cdc.SEQ, key, *payload, MARKER)
+        ).select("change_pos", cdc.LSN, cdc.SEQ, *keys, *payload, MARKER)
     pub = lt.publish(batch, cursor=lsn_text(hi), number=number, skip_empty=False, extra={"kind": "lsn"})
     return lt.read_batch(pub.number), CycleResult(pub.number, pub.rows, pub.cursor, table_dir)
 
@@ -274,10 +277,15 @@ def spec_log_cycle(spark: SparkSession, spec: TableSpec, table_dir: str, state:
     if stored is None or not nfs or int(nfs) <= 1:
         return full_load(spark, spark.sql(spec.query_full), table_dir, spec.keys, cursor=lsn_text(hi))
     changes = spark.sql(spec.query_incremental, args={"from_lsn": bytearray(stored), "to_lsn": bytearray(hi)})
-    key = spec.keys[0]
-    payload = [c for c in changes.columns if c not in (key, *cdc.ROW_ID, "update_mask", cdc.TIME)]
+    # The incremental query from the very beginning shows how far back the log still reaches.
+    oldest, _ = cdc.position_bounds(
+        spark.sql(spec.query_incremental, args={"from_lsn": bytearray(len(hi)), "to_lsn": bytearray(hi)})
+    )
+    if oldest is not None and stored < oldest:
+        raise cdc.LogCoverageError("the stored position is no longer covered by the log")
+    payload = [c for c in changes.columns if c not in (*spec.keys, *cdc.ROW_ID, "update_mask", cdc.TIME)]
     _, res = log_cycle(
-        spark, changes, table_dir, key, payload, stored, net=net, number=int(nfs), check_coverage=False, newest=bytes(hi)
+        spark, changes, table_dir, spec.keys, payload, stored, net=net, number=int(nfs), check_coverage=False, newest=bytes(hi)
     )
     return CycleResult(res.batch, res.rows, lsn_text(hi), table_dir)
 
@@ -316,7 +324,8 @@ def spec_cycle(spark: SparkSession, spec: TableSpec, landing: str, state: dict |
     else:
         source = spark.sql(spec.base_query)
         mark = high_water_value(source, ts)
-        extract = timestamp_extract(source, ts, cursor, mark, spec.mode, True, spec.condition)
+        # Rows on the cursor are sent again; only keys absorb them.
+        extract = timestamp_extract(source, ts, cursor, mark, spec.mode, bool(spec.keys), spec.condition)
         new_cursor = format_cursor(mark) if mark is not None else cursor
         lt = LandingTable(spark, table_dir)
         lt.ensure_descriptor(spec.keys)
@@ -356,6 +365,7 @@ def run_project(
         try:
             res = spec_cycle(spark, spec, landing, state)
         except Exception:
+            _logger.exception("spec %s (%s) failed", spec.spec_id, spec.query_name)
             return (spec.spec_id, spec.query_name, "failed", None, None, None)
         return (spec.spec_id, spec.query_name, "published", res.batch, res.rows, res.cursor)
 

@@ -92,10 +92,6 @@ def batch_arrivals(feed: DataFrame) -> DataFrame:
     return feed.groupBy("batch_seq").agg(F.min("arrived_at").alias("first_arrival"))
 
 
-# Up to this many batches, overtaking batches are counted by a direct (bounded) pairing.
-DIRECT_OVERTAKING_LIMIT = 4096
-
-
 def overtaking_counts(arrivals: DataFrame, late: DataFrame, block: int | None = None) -> DataFrame:
     """For each batch of ``late``: how many higher-numbered batches of
     ``arrivals`` have a strictly earlier first arrival.
@@ -109,22 +105,10 @@ def overtaking_counts(arrivals: DataFrame, late: DataFrame, block: int | None =
     in its own arrival block with a higher number block, the last two by
     equi-joins on the block, each pairing a late batch with at most one block.
     The three parts are disjoint and together cover exactly the overtaking
-    batches. Without ``block`` and with at most ``DIRECT_OVERTAKING_LIMIT``
-    batches, the pairs are counted directly instead.
+    batches.
     """
     if block is None:
-        n = arrivals.count()
-        if n <= DIRECT_OVERTAKING_LIMIT:
-            # Few batches: pair each late batch with every higher-numbered one directly
-            # (at most that many candidates each), which skips the ranking jobs.
-            other = arrivals.select(F.col("batch_seq").alias("_s"), F.col("first_arrival").alias("_fa"))
-            return (
-                late.select("batch_seq", "first_arrival")
-                .join(other, (F.col("_s") > F.col("batch_seq")) & (F.col("_fa") < F.col("first_arrival")))
-                .groupBy("batch_seq")
-                .agg(F.count(F.lit(1)).cast("long").alias("overtaken_by"))
-            )
-        block = max(1, round(n ** (2 / 3)))
+        block = max(1, round(arrivals.count() ** (2 / 3)))
     k = int(block)
     by_number = with_global_index(arrivals, ["batch_seq"], "_sr")
     by_arrival = with_global_index(by_number, ["first_arrival", "batch_seq"], "_ar")

@@ -131,7 +131,7 @@ def _log_cycle(spark: SparkSession, root: str, net: bool, landing: str | None) -
     log = table(spark, root, "account_cdc")
     stored = cdc.first_position_at_or_after(log, "2026-01-01 00:00:00")
     landing = landing or new_run_dir(spark, "log-cycle")
-    out, _ = log_cycle(spark, log, f"{landing}/card_account", "account_id", ACCOUNT_PAYLOAD, stored, net=net)
+    out, _ = log_cycle(spark, log, f"{landing}/card_account", ["account_id"], ACCOUNT_PAYLOAD, stored, net=net)
     return out
 
 

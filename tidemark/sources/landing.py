@@ -2,7 +2,7 @@
 
 Layout of a table folder::
 
-    <table>/_metadata.json            descriptor: {"KeyColumns": [...]} (+ declared columns and dialect for text)
+    <table>/_metadata.json            descriptor: {"keyColumns": [...]} (+ declared columns and dialect for text)
     <table>/_generation.json          {"generation": "<id>"}: the current load generation
     <table>/<generation>/00000000000000000001.parquet/   part files + _cursor.json
     <table>/<generation>/00000000000000000002.parquet/   ...
@@ -70,7 +70,7 @@ class LandingTable:
     def ensure_descriptor(self, keys: list[str], extra: dict | None = None) -> dict:
         current = self.descriptor()
         if current is None:
-            current = {"KeyColumns": list(keys), **(extra or {})}
+            current = {"keyColumns": list(keys), **(extra or {})}
             self.files.write_json(f"{self.path}/_metadata.json", current)
         return current
 
