@@ -7,7 +7,8 @@ is a lookup.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -32,7 +33,7 @@ def text_slices(batch: pa.RecordBatch, column: int = 1, most_bytes: int = 2 << 2
             yield batch.slice(int(a), int(b - a))
 
 
-class Known(dict[str, list[int]]):
+class Known(dict[str, "array[int]"]):
     """Ids by part of a word, kept between the batches of a worker; starts anew beyond ``most`` parts."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = 400_000):
@@ -44,10 +45,10 @@ class Known(dict[str, list[int]]):
         if len(self) > self._most:
             self.clear()
         new = [p for p in dict.fromkeys(parts) if p not in self]
-        self.update(zip(new, self._encode(new), strict=True))
+        self.update(zip(new, (array("i", ids) for ids in self._encode(new)), strict=True))
 
 
-def encode_chunks(chunks: pa.ListArray, encode: Callable[[pa.Array], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+def encode_chunks(chunks: pa.ListArray, encode: Callable[[pa.Array], list[Sequence[int]]]) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the lists of chunks, and where each list's ids start (one entry more than lists).
 
     ``encode`` gets every distinct chunk once.

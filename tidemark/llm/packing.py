@@ -103,7 +103,7 @@ def pack_documents(
     tokenizer: str,
     end_id: int = 2,
     window: int = 4096,
-    shard_tokens: int = 4_000_000,
+    shard_tokens: int = 2_000_000,
     query_terms: int = 32,
 ) -> DataFrame:
     """Pack every document's tokens into sequences of at most ``window`` tokens.

@@ -10,7 +10,7 @@ position.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -44,7 +44,7 @@ class PieceEncoder:
         # The library puts one marker before what it gets; the empty word is a marker alone.
         self._known = Known(lambda parts: (ids or self._mark for ids in self.model.encode(parts, num_threads=1)))
 
-    def _segment(self, words: pa.Array) -> list[list[int]]:
+    def _segment(self, words: pa.Array) -> list[Sequence[int]]:
         """Ids of marked words. A line break is in no piece, so what it parts is looked up by itself."""
         if not self.lines:
             self._known.learn(words := words.to_pylist())

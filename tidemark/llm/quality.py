@@ -39,22 +39,28 @@ def votes(signals: dict[str, np.ndarray]) -> np.ndarray:
     return sum(f.astype(np.int64) << i for i, f in enumerate(fired))
 
 
-def pattern_posteriors(counts: np.ndarray, steps: int = 200) -> np.ndarray:
+def pattern_posteriors(counts: np.ndarray, steps: int = 200, trust: float = 0.01) -> np.ndarray:
     """Probability of junk for each vote pattern, from how many texts have it.
 
-    Both classes' firing rates are estimated with weak prior counts: a labeller
-    is taken to fire on few clean texts and on about half of the junk. They keep
-    the classes apart, and a corpus without junk is not split in two.
+    Texts are prose or one of several kinds of junk, one kind to start from each
+    labeller, because junk of one kind sets off some labellers and never others.
+    How often each labeller fires on each class is estimated. First guesses
+    count as much as a share ``trust`` of all texts: few votes on prose, and at
+    least two labellers on any junk. So a single odd vote does not make junk,
+    and a corpus without junk is not split in two.
     """
-    fired = (np.arange(len(counts))[:, None] >> np.arange(len(LABELLERS))) & 1
-    junk = fired.mean(axis=1) * 0.8 + 0.1
+    n = len(LABELLERS)
+    fired = (np.arange(len(counts))[:, None] >> np.arange(n)) & 1
+    guess = np.vstack([np.full(n, 0.01), np.where(np.eye(n, dtype=bool), 0.95, 0.4)])
+    share = np.array([0.9, *[0.1 / n] * n])
+    rates, sizes, weight = guess, share, trust * counts.sum() + 1
     for _ in range(steps):
-        on_junk = ((counts * junk) @ fired + 10) / ((counts * junk).sum() + 20)
-        on_clean = ((counts * (1 - junk)) @ fired + 1) / ((counts * (1 - junk)).sum() + 100)
-        prior = ((counts * junk).sum() + 1) / (counts.sum() + 20)
-        like = [np.exp(fired @ np.log(r) + (1 - fired) @ np.log(1 - r)) for r in (on_junk, on_clean)]
-        junk = prior * like[0] / (prior * like[0] + (1 - prior) * like[1])
-    return junk
+        like = sizes * np.exp(fired @ np.log(rates.T) + (1 - fired) @ np.log(1 - rates.T))
+        classes = like / like.sum(axis=1, keepdims=True)
+        held = counts[:, None] * classes
+        rates = (held.T @ fired + weight * guess) / (held.sum(axis=0)[:, None] + weight)
+        sizes = (held.sum(axis=0) + weight * share) / (counts.sum() + weight)
+    return 1 - classes[:, 0]
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

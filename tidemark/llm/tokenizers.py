@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -22,7 +22,7 @@ def tokenizer_file(name: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> Callable[[pa.Array], list[list[int]]]:
+def _encoder(path: str) -> Callable[[pa.Array], list[Sequence[int]]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
@@ -34,7 +34,7 @@ def _encoder(path: str) -> Callable[[pa.Array], list[list[int]]]:
 
     known = Known(encode_parts)
 
-    def encode(words: pa.Array) -> list[list[int]]:
+    def encode(words: pa.Array) -> list[Sequence[int]]:
         """Ids of words; full stops and commas after letters are looked up apart, as the tokenizer sets them apart."""
         core = pc.ascii_rtrim(words, characters=".,")
         plain = pc.match_substring_regex(core, "^[A-Za-z]+$")
