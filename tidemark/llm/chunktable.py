@@ -34,16 +34,16 @@ def text_slices(batch: pa.RecordBatch, column: int = 1, most_bytes: int = 2 << 2
 
 
 class Known(dict[str, "array[int]"]):
-    """Ids by part of a word, kept between the batches of a worker; starts anew beyond ``most`` parts."""
+    """Ids by part of a word, kept between the batches of a worker; the first ``most`` parts stay."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = 600_000):
         super().__init__()
         self._encode, self._most = encode, most
 
     def learn(self, parts: Iterable[str]) -> None:
         """Encode the parts that are not known yet, each once."""
-        if len(self) > self._most:
-            self.clear()
+        while len(self) > self._most:
+            self.popitem()  # the newest; frequent parts came early
         new = [p for p in dict.fromkeys(parts) if p not in self]
         self.update(zip(new, (array("i", ids) for ids in self._encode(new)), strict=True))
 
