@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
-from tidemark.pipeline.cycles import ControlState, run_project, spec_cycle
+from tidemark.context import Files
+from tidemark.pipeline.cycles import full_load, run_project, spec_cycle, spec_dir, spec_progress
 from tidemark.pipeline.specs import TableSpec
 from tidemark.sources.landing import LandingTable
 
@@ -36,13 +39,13 @@ def test_condition_mode_over_three_cycles(spark, scratch):
     rows = [(1, "a2", T0, T0 + dt.timedelta(days=1)), (2, "b", T0, None), (3, "c", T0 + dt.timedelta(days=2), None)]
     spark.createDataFrame(rows, SRC).createOrReplaceTempView("cond_src")
     second = spec_cycle(spark, s, scratch)
-    batch = {r["k"]: r["__rowMarker__"] for r in LandingTable(spark, f"{scratch}/cond").read_batch(2).collect()}
+    batch = {r["k"]: r["__rowMarker__"] for r in LandingTable(spark, f"{scratch}/p/cond").read_batch(2).collect()}
     # Key 2 lies exactly on the inclusive cursor, so it is sent again as an insert.
     assert second.batch == 2 and batch == {1: 1, 2: 0, 3: 0}
     third = spec_cycle(spark, s, scratch)
     # Inclusive cursors send the boundary row again; a keyed replica absorbs it.
     assert third.batch == 3 and third.rows == 1
-    assert ControlState(spark, scratch).get(s) == {"next_file_sequence": 4, "cursor": "2026-01-03T00:00:00.0000000"}
+    assert spec_progress(spark, s, scratch) == {"next_file_sequence": 4, "cursor": "2026-01-03T00:00:00.0000000"}
 
 
 def test_comparation_mode_keeps_its_base(spark, scratch):
@@ -52,11 +55,11 @@ def test_comparation_mode_keeps_its_base(spark, scratch):
     spec_cycle(spark, s, scratch)
     spark.createDataFrame([(1, "a"), (2, "B"), (4, "d")], schema).createOrReplaceTempView("cmp_src")
     spec_cycle(spark, s, scratch)
-    got = {r["k"]: (r["v"], r["__rowMarker__"]) for r in LandingTable(spark, f"{scratch}/cmp").read_batch(2).collect()}
+    got = {r["k"]: (r["v"], r["__rowMarker__"]) for r in LandingTable(spark, f"{scratch}/p/cmp").read_batch(2).collect()}
     assert got == {2: ("B", 1), 3: (None, 2), 4: ("d", 0)}
     spark.createDataFrame([(1, "a"), (4, "d")], schema).createOrReplaceTempView("cmp_src")
     spec_cycle(spark, s, scratch)
-    got = {r["k"]: r["__rowMarker__"] for r in LandingTable(spark, f"{scratch}/cmp").read_batch(3).collect()}
+    got = {r["k"]: r["__rowMarker__"] for r in LandingTable(spark, f"{scratch}/p/cmp").read_batch(3).collect()}
     assert got == {2: 2}
 
 
@@ -91,7 +94,7 @@ def test_cdc_mode_uses_the_spec_queries(spark, scratch):
     ]
     spark.createDataFrame(log, LOG).createOrReplaceTempView("acct_log")
     second = spec_cycle(spark, s, scratch)
-    got = {r["k"]: (r["v"], r["__rowMarker__"]) for r in LandingTable(spark, f"{scratch}/acct").read_batch(2).collect()}
+    got = {r["k"]: (r["v"], r["__rowMarker__"]) for r in LandingTable(spark, f"{scratch}/p/acct").read_batch(2).collect()}
     assert second.batch == 2 and got == {1: ("a2", 1), 2: (None, 2), 3: ("c", 0)}
 
 
@@ -108,3 +111,36 @@ def test_project_round_reports_every_spec(spark, scratch):
     assert out[1]["cursor_text"] == "2026-01-01T00:00:00.0000000"
     assert out[2]["status"] == "skipped_inactive" and out[3]["status"] == "rejected"
     assert out[4]["status"] == "published"
+
+
+def test_a_run_that_stops_before_its_batch_shows_is_repeated_without_loss(spark, scratch, monkeypatch):
+    s = spec(5, "retry", "only_insert")
+    compared = spec(6, "retry_cmp", "comparation", base_query="SELECT k, v FROM retry_src", timestamp_keys_text="[]")
+
+    def source(last):
+        rows = [(k, "a", T0 + dt.timedelta(days=k), None) for k in range(1, last + 1)]
+        spark.createDataFrame(rows, SRC).createOrReplaceTempView("retry_src")
+
+    source(2)
+    spec_cycle(spark, s, scratch)
+    spec_cycle(spark, compared, scratch)
+    for last in (3, 4):
+        source(last)
+        for each in (s, compared):
+            with monkeypatch.context() as stopped:
+                stopped.setattr(Files, "move", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+                with pytest.raises(OSError, match="stopped"):
+                    spec_cycle(spark, each, scratch)
+            source(last + 1)
+            assert spec_cycle(spark, each, scratch).batch == last - 1
+    for each in (s, compared):
+        feed = LandingTable(spark, spec_dir(each, scratch)).read_batches()
+        assert {r["k"] for r in feed.collect()} == {1, 2, 3, 4, 5}
+
+
+def test_a_failed_reload_leaves_the_table_readable(spark, scratch):
+    good = spark.createDataFrame([(1, "a")], "k long, v string")
+    full_load(spark, good, f"{scratch}/t", ["k"])
+    with pytest.raises(Exception, match="broken source"):
+        full_load(spark, good.withColumn("v", F.raise_error(F.lit("broken source"))), f"{scratch}/t", ["k"])
+    assert LandingTable(spark, f"{scratch}/t").read_batches().count() == 1

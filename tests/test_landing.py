@@ -3,13 +3,15 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.pipeline.consumer import sync_replica
 from tidemark.pipeline.cycles import full_load, sync_timestamp
 from tidemark.sources.delimited import Dialect, read_delimited_batch, write_delimited_batch
-from tidemark.sources.landing import BatchGapError, LandingTable, batch_name
+from tidemark.sources.landing import BatchExistsError, BatchGapError, LandingTable, batch_name
 
 SCHEMA = "k long, v string, created_on timestamp_ntz, modified_on timestamp_ntz"
 T0 = dt.datetime(2026, 1, 1)
@@ -49,6 +51,30 @@ def test_unfinished_batch_is_invisible_and_overwritten(spark, scratch):
     assert pub.number == 2 and list(lt.published()) == [1, 2]
 
 
+def test_a_published_number_is_refused(spark, scratch):
+    lt = LandingTable(spark, f"{scratch}/t")
+    lt.publish(source(spark, [(1, "a", T0, None)]), cursor="c1")
+    with pytest.raises(BatchExistsError):
+        lt.publish(source(spark, [(2, "b", T0, None)]), cursor="c2", number=1)
+    assert [r["k"] for r in lt.read_batch(1).collect()] == [1] and lt.last_cursor()["cursor"] == "c1"
+
+
+def test_plain_numbered_files_are_read_and_continued(spark, scratch):
+    for n in (1, 2):
+        table = pa.table({"k": [n, 9], "v": [f"v{n}", f"w{n}"]})
+        os.makedirs(f"{scratch}/t", exist_ok=True)
+        pq.write_table(table, f"{scratch}/t/{batch_name(n)}")
+    lt = LandingTable(spark, f"{scratch}/t")
+    assert list(lt.published()) == [1, 2]
+    pub = lt.publish(spark.createDataFrame([(3, "v3")], "k long, v string"), cursor="c3")
+    assert pub.number == 3 and lt.last_cursor()["cursor"] == "c3"
+    rows = {(r["_batch_seq"], r["k"]) for r in lt.read_batches().collect()}
+    assert rows == {(1, 1), (1, 9), (2, 2), (2, 9), (3, 3)}
+    os.rename(f"{scratch}/t/{batch_name(2)}", f"{scratch}/t/elsewhere")
+    with pytest.raises(BatchGapError):
+        lt.read_batches()
+
+
 def test_empty_batch_skipped(spark, scratch):
     lt = LandingTable(spark, f"{scratch}/t")
     pub = lt.publish(source(spark, []), cursor="c")

@@ -92,13 +92,21 @@ class Files:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        # One call that replaces an older file, so readers never find the path empty on stores that rename atomically.
+        self.move(str(tmp), path)
+
+    def move(self, src: str, dst: str) -> None:
+        """Rename in one call, so readers never find the path empty on stores that rename atomically.
+
+        An older file or an empty folder is replaced; a folder that holds anything is refused.
+        """
+        fs, p = self._fs(dst)
         hadoop, gateway = self._jvm.org.apache.hadoop.fs, SparkContext._gateway
         rename = getattr(hadoop, "Options$Rename")
         overwrite = gateway.new_array(rename, 1)
         overwrite[0] = rename.OVERWRITE
         where = fs.makeQualified(p)
-        hadoop.FileContext.getFileContext(where.toUri(), self._conf).rename(fs.makeQualified(tmp), where, overwrite)
+        context = hadoop.FileContext.getFileContext(where.toUri(), self._conf)
+        context.rename(fs.makeQualified(hadoop.Path(src)), where, overwrite)
 
     def size(self, path: str) -> int:
         """Bytes stored under a path (a file or a whole folder), from one summary call."""

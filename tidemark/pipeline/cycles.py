@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -46,20 +47,21 @@ def full_load(
     keys: Sequence[str],
     ts_cols: Sequence[str] = (),
     cursor: str | None = None,
+    extra: dict | None = None,
 ) -> CycleResult:
     """Publish every source row, unmarked, as batch 1 of a new generation.
 
     The descriptor (key columns) is written if absent, the high-water mark of
-    ``ts_cols`` is taken before the snapshot and stored as its cursor. Any
-    earlier batches of the table become unreadable, so a reload is the same
-    call on a folder that already holds batches.
+    ``ts_cols`` is taken before the snapshot and stored as its cursor, with the
+    entries of ``extra``. Any earlier batches of the table become unreadable
+    once the snapshot is complete, so a reload is the same call on a folder
+    that already holds batches, and a failed one changes nothing.
     """
     lt = LandingTable(spark, table_dir)
     lt.ensure_descriptor(list(keys))
     if cursor is None and ts_cols:
         cursor = format_cursor(high_water_value(source, ts_cols))
-    lt.start_generation()
-    pub = lt.publish(source, cursor=cursor, number=1, skip_empty=False)
+    pub = lt.publish_reload(source, cursor, extra)
     return CycleResult(pub.number, pub.rows, pub.cursor, table_dir)
 
 
@@ -193,24 +195,22 @@ def first_log_cycle(
     return full_load(spark, source, table_dir, keys, cursor=lsn_text(hi))
 
 
-class ControlState:
-    """Per-spec progress (next file number and cursor) kept beside the landing zone."""
+def spec_dir(spec: TableSpec, landing: str) -> str:
+    """The spec's landing folder; two projects may replicate a query of the same name."""
+    return f"{landing.rstrip('/')}/{spec.project}/{spec.query_name}"
 
-    def __init__(self, spark: SparkSession, landing: str):
-        self.files = Files(spark)
-        self.base = f"{landing.rstrip('/')}/_control"
 
-    def get(self, spec: TableSpec) -> dict:
-        stored = self.files.read_json(f"{self.base}/spec-{spec.spec_id}.json")
-        if stored is not None:
-            return stored
-        return {"next_file_sequence": spec.next_file_sequence, "cursor": spec.cursor}
+def spec_progress(spark: SparkSession, spec: TableSpec, landing: str) -> dict:
+    """Next batch number and cursor of a spec.
 
-    def put(self, spec: TableSpec, next_file_sequence: int, cursor: str | None) -> None:
-        self.files.write_json(
-            f"{self.base}/spec-{spec.spec_id}.json",
-            {"next_file_sequence": next_file_sequence, "cursor": cursor},
-        )
+    Both come from its newest published batch, so a run that stopped at any
+    point repeats or resumes without a gap. The control table's own values
+    hold only while nothing is published.
+    """
+    last = LandingTable(spark, spec_dir(spec, landing)).last_cursor()
+    if last is None:
+        return {"next_file_sequence": spec.next_file_sequence, "cursor": spec.cursor}
+    return {"next_file_sequence": int(last["batch"]) + 1, "cursor": last["cursor"]}
 
 
 def snapshot_cycle(
@@ -227,8 +227,8 @@ def snapshot_cycle(
 
     The previous snapshot is ``previous`` or, by default, the base stored by
     the last cycle. Without either, the cycle is a full load. The current
-    snapshot is stored as the base of the next comparison, under the number
-    of the batch it produced.
+    snapshot is read once, into a folder of its own that the batch's cursor
+    names: the batch is computed from it, and the next cycle compares with it.
     """
     from ..operators.diff import diff_snapshots
 
@@ -239,24 +239,14 @@ def snapshot_cycle(
         base = last.get("base")
         if base and files.exists(base):
             previous = spark.read.parquet(base)
+    base_path = f"{table_dir}/_base/{uuid.uuid4().hex}"
+    source.write.parquet(base_path)
+    current = spark.read.schema(source.schema).parquet(base_path)
     if previous is None:
-        res = full_load(spark, source, table_dir, keys, cursor=cursor)
-        batch_no = res.batch
-    else:
-        lt.ensure_descriptor(list(keys))
-        batch = diff_snapshots(previous, source, keys, compare)
-        batch_no = number if number is not None else lt.next_number()
-        res = None
-    base_path = f"{table_dir}/_base/{batch_no}"
-    cols = [*keys, *(compare or [c for c in source.columns if c not in keys])]
-    source.select(*cols).write.mode("overwrite").parquet(base_path)
-    if res is not None:
-        lt.files.write_json(
-            f"{lt.published()[res.batch]}/_cursor.json",
-            {"batch": res.batch, "generation": lt.generation(), "cursor": res.cursor, "rows": res.rows, "base": base_path},
-        )
-        return res
-    pub = lt.publish(batch, cursor=cursor, number=batch_no, skip_empty=False, extra={"base": base_path})
+        return full_load(spark, current, table_dir, keys, cursor=cursor, extra={"base": base_path})
+    lt.ensure_descriptor(list(keys))
+    batch = diff_snapshots(previous, current, keys, compare)
+    pub = lt.publish(batch, cursor=cursor, number=number, skip_empty=False, extra={"base": base_path})
     return CycleResult(pub.number, pub.rows, pub.cursor, table_dir)
 
 
@@ -291,48 +281,43 @@ def spec_log_cycle(spark: SparkSession, spec: TableSpec, table_dir: str, state:
 
 
 def spec_cycle(spark: SparkSession, spec: TableSpec, landing: str, state: dict | None = None) -> CycleResult:
-    """Run one cycle of a spec against its landing folder ``<landing>/<query_name>``.
+    """Run one cycle of a spec against its landing folder ``<landing>/<project>/<query_name>``.
 
     The first cycle (no cursor, or next number 1) is a full load of the base
     query. Later cycles depend on the mode: ``condition`` and ``only_insert``
     filter the base query on its timestamp keys (inclusive) and mark rows;
     ``comparation`` publishes the differences from the stored snapshot; ``cdc``
-    reads the change log. Batches are published even when empty, and the
-    next number and cursor are stored with them.
+    reads the change log. Batches are published even when empty, each with
+    the cursor that the next cycle starts from.
     """
     reason = validate_spec(spark, spec)
     if reason is not None:
         raise ValueError(f"spec {spec.spec_id} cannot run: {reason}")
-    store = ControlState(spark, landing)
-    state = state or store.get(spec)
-    table_dir = f"{landing.rstrip('/')}/{spec.query_name}"
+    state = state or spec_progress(spark, spec, landing)
+    table_dir = spec_dir(spec, landing)
     nfs = state.get("next_file_sequence")
     cursor = state.get("cursor")
     ts = spec.timestamp_keys
     if spec.mode == "cdc":
-        res = spec_log_cycle(spark, spec, table_dir, state)
-    elif spec.mode == "comparation":
+        return spec_log_cycle(spark, spec, table_dir, state)
+    if spec.mode == "comparation":
         first = not nfs or int(nfs) <= 1
         source = spark.sql(spec.base_query)
         mark = format_cursor(high_water_value(source, ts)) if ts else None
         if first:
-            res = snapshot_cycle(spark, source, table_dir, spec.keys, cursor=mark)
-        else:
-            res = snapshot_cycle(spark, source, table_dir, spec.keys, number=int(nfs), cursor=mark or cursor)
-    elif not nfs or int(nfs) <= 1 or parse_cursor(cursor) is None:
-        res = full_load(spark, spark.sql(spec.base_query), table_dir, spec.keys, ts)
-    else:
-        source = spark.sql(spec.base_query)
-        mark = high_water_value(source, ts)
-        # Rows on the cursor are sent again; only keys absorb them.
-        extract = timestamp_extract(source, ts, cursor, mark, spec.mode, bool(spec.keys), spec.condition)
-        new_cursor = format_cursor(mark) if mark is not None else cursor
-        lt = LandingTable(spark, table_dir)
-        lt.ensure_descriptor(spec.keys)
-        pub = lt.publish(extract, cursor=new_cursor, number=int(nfs), skip_empty=False)
-        res = CycleResult(pub.number, pub.rows, new_cursor, table_dir)
-    store.put(spec, (res.batch or 0) + 1, res.cursor)
-    return res
+            return snapshot_cycle(spark, source, table_dir, spec.keys, cursor=mark)
+        return snapshot_cycle(spark, source, table_dir, spec.keys, number=int(nfs), cursor=mark or cursor)
+    if not nfs or int(nfs) <= 1 or parse_cursor(cursor) is None:
+        return full_load(spark, spark.sql(spec.base_query), table_dir, spec.keys, ts)
+    source = spark.sql(spec.base_query)
+    mark = high_water_value(source, ts)
+    # Rows on the cursor are sent again; only keys absorb them.
+    extract = timestamp_extract(source, ts, cursor, mark, spec.mode, bool(spec.keys), spec.condition)
+    new_cursor = format_cursor(mark) if mark is not None else cursor
+    lt = LandingTable(spark, table_dir)
+    lt.ensure_descriptor(spec.keys)
+    pub = lt.publish(extract, cursor=new_cursor, number=int(nfs), skip_empty=False)
+    return CycleResult(pub.number, pub.rows, new_cursor, table_dir)
 
 
 PROJECT_REPORT = (
@@ -354,14 +339,13 @@ def run_project(
     from concurrent.futures import ThreadPoolExecutor
 
     reasons = {s.spec_id: validate_spec(spark, s) for s in specs}
-    store = ControlState(spark, landing)
 
     def run(spec: TableSpec):
         if not spec.active:
             return (spec.spec_id, spec.query_name, "skipped_inactive", None, None, None)
         if reasons[spec.spec_id] is not None:
             return (spec.spec_id, spec.query_name, "rejected", None, None, None)
-        state = {"next_file_sequence": 1, "cursor": None} if first_round else store.get(spec)
+        state = {"next_file_sequence": 1, "cursor": None} if first_round else spec_progress(spark, spec, landing)
         try:
             res = spec_cycle(spark, spec, landing, state)
         except Exception:

@@ -14,12 +14,12 @@ from ..context import new_run_dir
 from ..functions.markers import MARKER
 from ..operators import cdc
 from ..pipeline.cycles import (
-    ControlState,
     full_load,
     log_cycle,
     run_project,
     snapshot_cycle,
     spec_cycle,
+    spec_dir,
     sync_timestamp,
 )
 from ..pipeline.specs import TableSpec, load_specs, validate_spec, validate_specs
@@ -66,9 +66,8 @@ def full_load_join_query(spark: SparkSession, root: str, landing: str | None = N
     if reason is not None:
         raise ValueError(f"spec {spec.spec_id} cannot run: {reason}")
     landing = landing or new_run_dir(spark, "join-query")
-    table_dir = f"{landing}/{spec.query_name}"
+    table_dir = spec_dir(spec, landing)
     res = full_load(spark, spark.sql(spec.base_query), table_dir, spec.keys, spec.timestamp_keys)
-    ControlState(spark, landing).put(spec, 2, res.cursor)
     return _read_batch(spark, table_dir, res.batch)
 
 

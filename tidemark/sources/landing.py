@@ -8,14 +8,19 @@ Layout of a table folder::
     <table>/<generation>/00000000000000000002.parquet/   ...
     <table>/notices/<generation>-<n>.json               written after a publish, for streaming consumers
 
-A batch is published when its ``_cursor.json`` exists; the cursor is written
-after every data file, so a reader never sees part of a batch. Numbers come
-from published batches only, so a crashed attempt is overwritten by the next.
-A reload starts a new generation: the earlier batches stay on disk but are no
-longer readable through this class, and consumers that see the generation
-change rebuild their replica. The one-file-per-number layout is also
-supported: consecutive files ``<n>.parquet`` followed by a sidecar
-``_cursor-<last>.json`` that lists them.
+A batch is written, cursor included, to a folder of its own and then renamed
+to its number, so a reader never sees part of a batch, a crashed attempt leaves
+the number free, and a published number is never written again. Number and
+cursor of the next cycle come from the newest published batch.
+A reload starts a new generation once its batch 1 is complete: the earlier
+batches stay on disk but are no longer readable through this class, and
+consumers that see the generation change rebuild their replica. The
+one-file-per-number layout is also supported: consecutive files ``<n>.parquet``
+followed by a sidecar ``_cursor-<last>.json`` that lists them.
+
+A folder without ``_generation.json`` that holds numbered files was written by
+another tool: every ``<n>.parquet`` directly in it is a published batch, and
+later batches are published beside them.
 """
 
 from __future__ import annotations
@@ -45,6 +50,10 @@ class BatchGapError(RuntimeError):
     """A batch number is missing: nothing past it may be applied."""
 
 
+class BatchExistsError(RuntimeError):
+    """The batch number is published, and consumers may have applied it."""
+
+
 @dataclass(frozen=True)
 class Published:
     number: int | None
@@ -78,16 +87,23 @@ class LandingTable:
         g = self.files.read_json(f"{self.path}/_generation.json")
         return None if g is None else g["generation"]
 
-    def start_generation(self) -> str:
+    def start_generation(self, gen: str | None = None) -> str:
         """Begin a new load generation; batches of earlier ones become unreadable."""
-        gen = uuid.uuid4().hex
+        gen = gen or uuid.uuid4().hex
         self.files.mkdirs(f"{self.path}/{gen}")
         self.files.write_json(f"{self.path}/_generation.json", {"generation": gen})
         return gen
 
+    def _plain_batches(self) -> dict[int, str]:
+        """Numbered files or folders directly in the table folder."""
+        names = (path.rsplit("/", 1)[1] for path in self.files.glob(f"{self.path}/*.parquet"))
+        return {int(m.group(1)): f"{self.path}/{m.group(0)}" for m in map(_BATCH_NAME.match, names) if m}
+
     def _gen_dir(self) -> str:
-        gen = self.generation() or self.start_generation()
-        return f"{self.path}/{gen}"
+        gen = self.generation()
+        if gen is None and self._plain_batches():
+            return self.path
+        return f"{self.path}/{gen or self.start_generation()}"
 
     # listing ---------------------------------------------------------------------
     def published(self) -> dict[int, str]:
@@ -98,7 +114,7 @@ class LandingTable:
         """
         gen = self.generation()
         if gen is None:
-            return {}
+            return dict(sorted(self._plain_batches().items()))
         base = f"{self.path}/{gen}"
         found: dict[int, str] = {}
         for cursor in self.files.glob(f"{base}/*.parquet/_cursor.json"):
@@ -146,32 +162,60 @@ class LandingTable:
         extra: dict | None = None,
         metrics: dict | None = None,
     ) -> Published:
-        """Write ``df`` as the next batch and then its cursor.
+        """Write ``df`` and its cursor, then show both as the next batch.
 
         ``cursor`` is stored as given; with ``cursor_max_of`` the cursor is the
         maximum of that column over the written rows, counted in the same pass
         as the write. With ``skip_empty`` an empty batch is removed again and
-        nothing is published.
+        nothing is published. A ``number`` that is published already is refused.
         """
-        n = number if number is not None else self.next_number()
-        target = f"{self._gen_dir()}/{batch_name(n)}"
+        taken = self.published()
+        n = int(number) if number is not None else max(taken, default=0) + 1
+        if n in taken:
+            raise BatchExistsError(f"batch {n} of {self.path} is already published")
+        got = self._write_batch(df, self._gen_dir(), n, self.generation(), cursor, cursor_max_of, skip_empty, extra, metrics)
+        if got.number is not None:
+            self._notify([n])
+        return got
+
+    def publish_reload(self, df: DataFrame, cursor: str | None = None, extra: dict | None = None) -> Published:
+        """Write ``df`` as batch 1 of a new generation, which replaces the current one when it is complete."""
+        gen = uuid.uuid4().hex
+        got = self._write_batch(df, f"{self.path}/{gen}", 1, gen, cursor, extra=extra)
+        self.start_generation(gen)
+        self._notify([1])
+        return got
+
+    def _write_batch(
+        self,
+        df: DataFrame,
+        folder: str,
+        n: int,
+        generation: str | None,
+        cursor: str | None,
+        cursor_max_of: str | None = None,
+        skip_empty: bool = False,
+        extra: dict | None = None,
+        metrics: dict | None = None,
+    ) -> Published:
+        attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
         obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
         observed = [F.count(F.lit(1)).alias("rows")]
         if cursor_max_of:
             observed.append(F.max(cursor_max_of).alias("mark"))
         for name, expr in (metrics or {}).items():
             observed.append(expr.alias(name))
-        df.observe(obs, *observed).write.mode("overwrite").parquet(target)
+        df.observe(obs, *observed).write.parquet(attempt)
         got = obs.get
         rows = int(got.get("rows", 0))
         if cursor_max_of and got.get("mark") is not None:
             cursor = format_cursor(got["mark"])
         if rows == 0 and skip_empty:
-            self.files.delete_own(target)
+            self.files.delete_own(attempt)
             return Published(None, 0, None, got)
-        body = {"batch": n, "generation": self.generation(), "cursor": cursor, "rows": rows, **(extra or {})}
-        self.files.write_json(f"{target}/_cursor.json", body)
-        self._notify([n])
+        body = {"batch": n, "generation": generation, "cursor": cursor, "rows": rows, **(extra or {})}
+        self.files.write_json(f"{attempt}/_cursor.json", body)
+        self.files.move(attempt, f"{folder}/{batch_name(n)}")
         return Published(n, rows, cursor, got)
 
     def publish_files(
@@ -259,7 +303,7 @@ class LandingTable:
         if numbers:
             gen = self.generation()
             self.files.write_json(
-                f"{self.notices_dir()}/{gen}-{max(numbers):0{NUMBER_WIDTH}d}.json",
+                f"{self.notices_dir()}/{gen or 'plain'}-{max(numbers):0{NUMBER_WIDTH}d}.json",
                 {"generation": gen, "first": int(min(numbers)), "last": int(max(numbers))},
             )
 
