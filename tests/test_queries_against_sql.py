@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tidemark.plans import audits, feed, logs, marks, replication, reports, streams
+from tidemark.plans import audits, feed, logs, marks, references, replication, reports, streams
 
 from .helpers import duck, rows, sql_rows
 
@@ -54,6 +54,8 @@ CASES = [
     (reports.account_payments_monthly, reports.ACCOUNT_PAYMENTS_MONTHLY_SQL),
     (reports.spend_by_card_type, reports.SPEND_BY_CARD_TYPE_SQL),
     (reports.snapshot_change_summary, reports.SNAPSHOT_CHANGE_SUMMARY_SQL),
+    (references.cross_table_integrity, references.CROSS_TABLE_INTEGRITY_SQL),
+    (references.txn_account_state, references.TXN_ACCOUNT_STATE_SQL),
     (streams.stream_apply_replica, feed.REPLAY_FEED_LATEST_SQL),
     (streams.stream_cdc_replica, streams.STREAM_CDC_REPLICA_SQL),
     (streams.stream_change_counts_windowed, logs.CHANGE_VOLUME_BY_HOUR_SQL),
