@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.jaccard import near_duplicates
@@ -38,10 +37,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
 
 
-@F.pandas_udf("string")
-def _as_text(kept: pd.Series) -> pd.Series:
-    """Text of the bytes that are left; a letter that was cut through goes."""
-    return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
+def _as_text(kept: str) -> Column:
+    """Text of the bytes that are left; a letter that was cut through goes, and with it any U+FFFD of that text."""
+    text = F.col(kept).cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

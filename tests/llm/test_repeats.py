@@ -1,5 +1,6 @@
 import random
 
+from corpus_pipeline import cut_repeats
 from tidemark.llm.repeats import remove_repeats
 
 
@@ -40,3 +41,12 @@ def test_equals_looking_up_every_string(spark):
 def test_repeats_inside_one_text_stay_and_an_empty_table(spark):
     check(spark, {5: "0123456789" * 30, 6: "short"})
     assert remove_repeats(spark.createDataFrame([], "key long, body string"), "key", "body").count() == 0
+
+
+def test_the_pipeline_drops_letters_that_a_cut_goes_through(spark):
+    # Made up: "é" and "è" share their first byte, so the repeated bytes end inside a letter.
+    shared = "a passage that both of these texts hold, word for word, up to caf"
+    rows = [(1, shared + "é one"), (2, "Second: " + shared + "è two"), (3, "untouched \ufffd text")]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in cut_repeats(spark, docs, "").collect()}
+    assert got == {1: (rows[0][1], len(rows[0][1])), 2: ("Second:  two", 12), 3: (rows[2][1], len(rows[2][1]))}
