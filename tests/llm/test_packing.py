@@ -3,7 +3,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from tidemark.llm.packing import pack_documents
+from tidemark.llm.packing import Bm25, Bm25Shard, pack_documents
 from tidemark.llm.tokenizers import tokenizer_file
 
 PATH = tokenizer_file("word_bpe_49k.json")
@@ -54,3 +54,28 @@ def test_small_shards_and_empty_table(spark, data_root):
     df = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").selectExpr("doc_id key", "text body")
     packed(df, shard_tokens=20_000)
     assert pack_documents(df.limit(0), "key", "body", PATH).count() == 0
+
+
+def test_similar_documents_meet_from_all_over_the_table(spark):
+    topics = [" ".join(f"{a}{b}" for b in ("river", "stone", "cloud", "horse")) for a in ("red ", "old ", "cold ", "big ")]
+    topics = [f"{t} {w}" for t, w in zip(topics, ["violin piano opera", "engine wheel motor", "doctor nurse clinic", "bread butter cheese"], strict=True)]
+    df = spark.createDataFrame([(i, f"{topics[i % 4]} " * 4) for i in range(400)], "key long, body string").repartition(8)
+    rows = pack_documents(df, "key", "body", PATH, window=256, shard_tokens=2000).collect()
+    sequences = defaultdict(set)
+    for r in rows:
+        sequences[r.sequence_id].add(r.key % 4)
+    assert sum(len(s) == 1 for s in sequences.values()) >= 0.9 * len(sequences)
+
+
+def test_all_terms_and_all_documents_count():
+    rng = np.random.default_rng(5)
+    docs = [np.unique(rng.integers(0, 400, 60)).astype("<u4") for _ in range(300)]
+    frequency = np.bincount(np.concatenate(docs), minlength=400).astype(np.float32)
+    bm25 = Bm25(frequency, len(docs), sum(map(len, docs)))
+    doc, term, weight = bm25.weigh(docs)
+    score = np.bincount(doc, weight * np.isin(term, docs[7]), len(docs))
+    index = Bm25Shard(docs, bm25)
+    index.use(7)
+    ranked = list(index.neighbours(7))
+    assert sorted([*ranked, 7]) == np.flatnonzero(score).tolist()
+    assert np.all(np.diff(score[ranked]) < 1e-4)

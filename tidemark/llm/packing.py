@@ -1,10 +1,12 @@
 """Pack documents into training sequences next to lexically similar ones.
 
-Tokenized documents are dealt to shards of a bounded number of tokens. Each
-shard holds a BM25 inverted index over token ids, weighted by document
-frequencies of the whole corpus. A seed document opens a window; the index
-returns the unused documents most like it, which fill the window. The last one
-is cut where the window ends; its rest opens the next window and is its seed.
+Tokenized documents are put in an order in which those that share their
+weightiest terms follow each other, wherever they were in the corpus, and are
+dealt in that order to shards of a bounded number of tokens. Each shard holds a
+BM25 inverted index over token ids, weighted by document frequencies of the
+whole corpus. A seed document opens a window; the index ranks the unused
+documents by likeness to it, and they fill the window. The last one is cut where
+the window ends; its rest opens the next window and is its seed.
 """
 
 from __future__ import annotations
@@ -36,35 +38,82 @@ def _terms(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys >> 32, keys & 0xFFFFFFFF, counts
 
 
+class Bm25:
+    """Weights of terms in documents, from how often the whole corpus has them."""
+
+    def __init__(self, frequency: np.ndarray, n_docs: int, n_tokens: int):
+        self.frequency, self.n_docs, self.mean_length = frequency, n_docs, n_tokens / max(n_docs, 1)
+        self._idf = np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+
+    def weigh(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document number, term and weight of each distinct term of each document, in that order."""
+        doc, term, count = _terms(docs)
+        share = np.array([len(d) for d in docs])[doc] / self.mean_length
+        weight = self._idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * share))
+        return doc.astype(np.int32), term.astype(np.uint32), weight.astype(np.float32)
+
+
+def places(docs: list[np.ndarray], bm25: Bm25, shard_tokens: int, depth: int = 3) -> np.ndarray:
+    """The ``depth`` terms that a document is ordered by, a row for each document.
+
+    They are its weightiest terms, first of those frequent enough to fill a
+    shard: a rarer one would put a few documents next to unrelated ones.
+    """
+    doc, term, weight = bm25.weigh(docs)
+    frequent = bm25.frequency[term] >= min(shard_tokens / bm25.mean_length, bm25.n_docs / 64)
+    rank = ((weight * 65536).astype(np.int64) + (frequent.astype(np.int64) << 30)) << 32 | term
+    starts = np.searchsorted(doc, np.arange(len(docs)))
+    found = np.empty((len(docs), depth), np.int64)
+    for i in range(depth):
+        found[:, i] = np.maximum.reduceat(rank, starts)
+        rank[rank == found[doc, i]] = 0
+    return found & 0xFFFFFFFF
+
+
 class Bm25Shard:
     """An inverted index over some documents that forgets the used ones."""
 
-    def __init__(self, docs: list[np.ndarray], frequency: np.ndarray, n_docs: int, mean_length: float, query_terms: int):
-        doc, term, count = _terms(docs)
-        lengths = np.array([len(d) for d in docs])
-        idf = np.log1p((n_docs - frequency[term] + 0.5) / (frequency[term] + 0.5))
-        weight = idf * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / mean_length))
-        self._unused, self._query_terms = np.ones(len(docs), bool), query_terms
+    def __init__(self, docs: list[np.ndarray], bm25: Bm25):
+        parts = [(at, *bm25.weigh(docs[at : at + 1000])) for at in range(0, len(docs), 1000)]
+        doc = np.concatenate([d + np.int32(at) for at, d, _, _ in parts])
+        self._term = np.concatenate([t for _, _, t, _ in parts])
+        weight = np.concatenate([w for *_, w in parts])
+        del parts
+        self._unused = np.ones(len(docs), bool)
         self._of_doc = np.searchsorted(doc, np.arange(len(docs) + 1))
-        self._term, self._idf = term, weight
-        order = np.argsort(term.astype(np.uint16) if term.max() < 65536 else term, kind="stable")
+        order = np.argsort(self._term.astype(np.uint16) if self._term.max() < 65536 else self._term, kind="stable")
         self._docs, self._weights = doc[order], weight[order]
-        self._of_term = np.concatenate([[0], np.cumsum(np.bincount(term))])
+        held = np.bincount(self._term)
+        self._of_term = np.concatenate([[0], np.cumsum(held)])
+        # Terms of many documents are rows of a matrix, which takes less time than their lists.
+        common = np.flatnonzero(held > len(docs) / 8)
+        self._row = np.full(len(held), -1, np.int32)
+        self._row[common] = np.arange(len(common))
+        self._common = np.zeros((len(common), len(docs)), np.float32)
+        for row, t in enumerate(common):
+            own = slice(self._of_term[t], self._of_term[t + 1])
+            self._common[row, self._docs[own]] = self._weights[own]
 
     def use(self, doc: int) -> None:
         self._unused[doc] = False
 
-    def neighbours(self, seed: int, most: int = 64) -> np.ndarray:
-        """Unused documents by falling BM25 score for the seed's weightiest terms."""
-        own = slice(self._of_doc[seed], self._of_doc[seed + 1])
-        terms = self._term[own]
-        if len(terms) > self._query_terms:
-            terms = terms[np.argpartition(-self._idf[own], self._query_terms)[: self._query_terms]]
+    def neighbours(self, seed: int, step: int = 64) -> Iterator[int]:
+        """All unused documents that share a term with the seed, by falling BM25 score for all of its terms."""
+        terms = self._term[self._of_doc[seed] : self._of_doc[seed + 1]]
+        rows = self._row[terms]
+        asked = np.zeros(len(self._common), np.float32)
+        asked[rows[rows >= 0]] = 1
+        terms = terms[rows < 0]
         at = ragged_take(self._of_term[terms], self._of_term[terms + 1] - self._of_term[terms])
-        score = np.bincount(self._docs[at], self._weights[at], len(self._unused)) * self._unused
-        best = np.argpartition(-score, most)[:most] if len(score) > most else np.arange(len(score))
-        best = best[np.lexsort((best, -score[best]))]
-        return best[score[best] > 0]
+        score = np.bincount(self._docs[at], self._weights[at], len(self._unused)) + asked @ self._common
+        score *= self._unused
+        while True:
+            best = np.argpartition(-score, step)[:step] if len(score) > step else np.arange(len(score))
+            best = best[score[best] > 0]
+            if not len(best):
+                return
+            yield from best[np.lexsort((best, -score[best]))].tolist()
+            score[best] = 0
 
 
 def fill_windows(lengths: np.ndarray, index: Bm25Shard, window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -88,8 +137,8 @@ def fill_windows(lengths: np.ndarray, index: Bm25Shard, window: int) -> Iterator
         seed: int | None = first
         yield from place(first)
         while seed is not None and used < window:
-            opened, found, seed = number, index.neighbours(seed), None
-            for doc in found.tolist():
+            opened, ranked, seed = number, index.neighbours(seed), None
+            for doc in ranked:
                 yield from place(doc)
                 if number > opened or used == window:
                     seed = doc
@@ -103,8 +152,7 @@ def pack_documents(
     tokenizer: str,
     end_id: int = 2,
     window: int = 4096,
-    shard_tokens: int = 2_000_000,
-    query_terms: int = 32,
+    shard_tokens: int = 4_000_000,
 ) -> DataFrame:
     """Pack every document's tokens into sequences of at most ``window`` tokens.
 
@@ -136,6 +184,18 @@ def pack_documents(
     n_tokens, n_docs = found.pop(-2, 0), found.pop(-1, 0)
     frequency = np.zeros(max(found, default=0) + 1, np.float32)
     frequency[list(found)] = list(found.values())
+    bm25 = Bm25(frequency, n_docs, n_tokens)
+
+    def with_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                terms = places([np.frombuffer(x, "<u4") for x in part.column(1).to_pylist()], bm25, shard_tokens)
+                # The row's number comes last, so that any number of like documents can be cut into ranges.
+                keys = np.column_stack([terms, np.arange(row, row + len(terms))]).astype(">i8")
+                row += len(terms)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([k.tobytes() for k in keys], pa.binary())], ["id", "ids", "place"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, names, docs, held = TaskContext.get().partitionId() << 32, [], [], 0
@@ -143,7 +203,7 @@ def pack_documents(
         def shard() -> Iterator[pa.RecordBatch]:
             nonlocal sequence, names, docs, held
             lengths = np.array([len(d) for d in docs])
-            index = Bm25Shard(docs, frequency, n_docs, n_tokens / n_docs, query_terms)
+            index = Bm25Shard(docs, bm25)
             doc, start, length, number, offset = map(np.array, zip(*fill_windows(lengths, index, window), strict=True))
             for at in range(0, len(doc), 2000):
                 s = slice(at, at + 2000)
@@ -165,7 +225,11 @@ def pack_documents(
             yield from shard()
 
     fields = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    packed = tokens.mapInArrow(pack, f"id {tokens.schema['id'].dataType.simpleString()}, {fields}")
+    kind_of_id = tokens.schema["id"].dataType.simpleString()
+    placed = tokens.mapInArrow(with_place, f"id {kind_of_id}, ids binary, place binary")
+    ranges = max(1, round(n_tokens / (2 * shard_tokens)))
+    ordered = placed.repartitionByRange(ranges, "place").sortWithinPartitions("place").select("id", "ids")
+    packed = ordered.mapInArrow(pack, f"id {kind_of_id}, {fields}")
     return packed.withColumnRenamed("id", id_col)
 
 
