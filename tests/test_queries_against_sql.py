@@ -78,3 +78,10 @@ def test_query_matches_sql_on_odd_rows(spark, data_root, query, sql):
     folder = os.path.join(data_root, "odd")
     df = query(spark, folder)
     assert rows(df) == sql_rows(duck(folder), sql, df.columns)
+
+
+def test_inclusive_cursor_adds_the_rows_at_the_cursor(spark, data_root):
+    found = marks.changed_since(spark, os.path.join(data_root, "sf0.01")).collect()
+    strict = {r.account_id for r in found if r.form == "strict"}
+    inclusive = {r.account_id for r in found if r.form == "inclusive"}
+    assert strict and strict < inclusive

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import cursor_text
+from ..functions.timefmt import cursor_text, ntz
 from ..operators.extract import passes_cursor
 from ..operators.keycheck import check_keys as key_check
 from ..operators.watermark import high_water_audit as audit_mark
@@ -95,23 +95,33 @@ CHECK_KEYS_SQL = " UNION ALL ".join(
 def changed_since(
     spark: SparkSession,
     root: str,
-    cursor: str = "2026-06-01T00:00:00",
-    upto: str = "2026-06-20T00:00:00",
+    cursor_before: str = "2026-01-01T00:00:00",
+    upto_before: str = "2026-04-01T00:00:00",
 ) -> DataFrame:
-    """card_account rows passing the cursor in the strict and the inclusive form, bounded by ``upto``."""
+    """card_account rows passing a cursor in the strict and the inclusive form, bounded by a mark.
+
+    Cursor and mark are the latest values before the two instants, as cycles at those times would have stored them.
+    """
     src = table(spark, root, "card_account").select("account_id", "created_on", "modified_on")
     cols = ["created_on", "modified_on"]
+
+    def latest(before: str) -> Column:
+        return F.greatest(*[F.max(F.when(F.col(c) < ntz(before), F.col(c))) for c in cols])
+
+    cursor, upto = src.agg(latest(cursor_before), latest(upto_before)).first()
+    if upto is None:  # no value lies before the mark's instant, so none can pass
+        src = src.where(F.lit(False))
     strict = src.where(passes_cursor(cols, cursor, False, upto)).select(F.lit("strict").alias("form"), "*")
     inclusive = src.where(passes_cursor(cols, cursor, True, upto)).select(F.lit("inclusive").alias("form"), "*")
     return strict.unionByName(inclusive)
 
 
 CHANGED_SINCE_SQL = """
-SELECT 'strict' AS form, account_id, created_on, modified_on FROM card_account
-WHERE (created_on > TIMESTAMP '2026-06-01 00:00:00' AND created_on <= TIMESTAMP '2026-06-20 00:00:00')
-   OR (modified_on > TIMESTAMP '2026-06-01 00:00:00' AND modified_on <= TIMESTAMP '2026-06-20 00:00:00')
+WITH stamps AS (SELECT created_on AS t FROM card_account UNION ALL SELECT modified_on FROM card_account),
+marks AS (SELECT max(t) FILTER (WHERE t < TIMESTAMP '2026-01-01') AS c, max(t) FILTER (WHERE t < TIMESTAMP '2026-04-01') AS u FROM stamps)
+SELECT 'strict' AS form, account_id, created_on, modified_on FROM card_account, marks
+WHERE ((c IS NULL OR created_on > c) AND created_on <= u) OR ((c IS NULL OR modified_on > c) AND modified_on <= u)
 UNION ALL
-SELECT 'inclusive', account_id, created_on, modified_on FROM card_account
-WHERE (created_on >= TIMESTAMP '2026-06-01 00:00:00' AND created_on <= TIMESTAMP '2026-06-20 00:00:00')
-   OR (modified_on >= TIMESTAMP '2026-06-01 00:00:00' AND modified_on <= TIMESTAMP '2026-06-20 00:00:00')
+SELECT 'inclusive', account_id, created_on, modified_on FROM card_account, marks
+WHERE ((c IS NULL OR created_on >= c) AND created_on <= u) OR ((c IS NULL OR modified_on >= c) AND modified_on <= u)
 """
