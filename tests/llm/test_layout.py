@@ -8,7 +8,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tidemark.context import new_run_dir
-from tidemark.llm.fingerprints import fingerprinted_documents, likeness, sketch, with_anchors, with_next_row
+from tidemark.llm.fingerprints import anchor_hashes, fingerprinted_documents, likeness, with_anchors, with_next_row
 from tidemark.llm.sharding import shard_by_size
 from tidemark.llm.warc import archived_pages, normalise_archives, read_records, split_records, write_archives
 
@@ -35,7 +35,7 @@ def test_anchors_are_runs_with_the_smallest_word_at_an_edge(spark):
 
 def test_fingerprints_of_odd_texts(spark):
     texts = [(1, None), (2, ""), (3, "one"), (4, "one"), (5, "x" * 3000), (6, "a b c d e f g h")]
-    df = with_anchors(spark.createDataFrame(texts, "key long, t string"), "t").withColumn("s", sketch(F.col("anchors")))
+    df = with_anchors(spark.createDataFrame(texts, "key long, t string"), "t").withColumn("s", anchor_hashes(F.col("anchors")))
     near = {r.key: r.n for r in with_next_row(df, "key", ["s"]).select("key", likeness(F.col("s"), F.col("next_s")).alias("n")).collect()}
     assert near[1] == 1.0 and near[2] == 0.0 and near[3] == 1.0 and near[4] == 0.0 and len(near) == 6
 
@@ -50,6 +50,18 @@ def test_edited_documents(spark, data_root):
         assert r.n_chars == len(text) and r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_a_short_passage_in_long_documents_is_found(spark):
+    passage = [f"shared{i}" for i in range(500)]
+    texts = [[f"{d}w{i}" for i in range(50_000)] for d in "abc"]
+    texts[0][1000:1000], texts[1][40_000:40_000] = passage, passage
+    folder = new_run_dir(spark, "passage-test")
+    spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: r for r in fingerprinted_documents(spark, folder).collect()}
+    assert 485 <= found[0].shared_words_next <= 500 and 0.003 < found[0].near_next < 0.007
+    assert found[1].shared_words_next == found[2].shared_words_next == 0 and found[1].near_next == 0
+    assert 24_000 < found[2].shared_words_edited < 26_000
+
+
 def test_archives_round_trip_by_offset(spark):
     # Made-up pages: null, blank lines inside, a record separator as text, and one that spans many blocks.
     pages = [None, b"", b"\r\n\r\nWARC/1.1\r\n\r\n", "é".encode() * 900_000, b"plain"]

@@ -3,8 +3,9 @@
 A run of ``k`` words is an anchor if the smallest of its words' hashes is the
 first or the last one. Whether a run is an anchor depends on its own words
 alone, so an edit elsewhere in the text leaves it in place. A fingerprint keeps
-the smallest anchor hashes; two of them estimate the share of anchors that the
-texts have in common.
+all anchors with their positions. Two of them tell the share of anchors that the
+texts have in common, and how many words lie in passages that both hold: there,
+the same anchors follow each other at the same distances.
 """
 
 from __future__ import annotations
@@ -36,16 +37,35 @@ def with_anchors(df: DataFrame, text_col: str, name: str = "anchors", k: int = 5
     return hashed.withColumn(name, F.when(short, whole).otherwise(found)).drop("_words")
 
 
-def sketch(anchors: Column, size: int = 64) -> Column:
-    """The ``size`` smallest 32-bit hashes among the anchors, in order."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors, lambda a: F.shiftrightunsigned(a["hash"], 32)))), 1, size)
+def anchor_hashes(anchors: Column) -> Column:
+    """The distinct hashes of all anchors."""
+    return F.array_distinct(F.transform(anchors, lambda a: a["hash"]))
 
 
-def likeness(a: Column, b: Column, size: int = 64) -> Column:
-    """Estimated share (0 to 1) of anchors that two sketches' texts have in common; 1 if both are empty."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    common = F.size(F.array_intersect(F.array_intersect(a, b), smallest))
-    return F.when(F.size(smallest) == 0, 1.0).otherwise(common / F.size(smallest))
+def likeness(a: Column, b: Column) -> Column:
+    """Share (0 to 1) of the distinct anchor hashes of two texts that both have; 1 if both are empty."""
+    either = F.size(F.array_union(a, b))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise((F.size(a) + F.size(b)) / either - 1)
+
+
+def anchor_steps(anchors: Column) -> Column:
+    """A number for each anchor and the next one: a hash of both and of their distance, with the distance in the last 8 bits.
+
+    It is the same wherever a passage stands in a text. Anchors of runs of
+    ``k`` words are less than ``k`` words apart.
+    """
+
+    def step(a: Column, i: Column) -> Column:
+        following = F.get(anchors, i + 1)
+        words = following["position"] - a["position"]
+        return F.shiftleft(F.xxhash64(a["hash"], words, following["hash"]), 8).bitwiseOR(words.cast("long"))
+
+    return F.array_distinct(F.array_compact(F.transform(anchors, lambda a, i: F.when(F.get(anchors, i + 1).isNotNull(), step(a, i)))))
+
+
+def shared_words(a: Column, b: Column) -> Column:
+    """Words that two texts' steps have in common; a passage that a text repeats counts once."""
+    return F.aggregate(F.array_intersect(a, b), F.lit(0).cast("long"), lambda n, x: n + x.bitwiseAND(F.lit(255).cast("long")))
 
 
 def with_next_row(df: DataFrame, id_col: str, columns: list[str], range_rows: int = 20_000) -> DataFrame:
@@ -77,18 +97,19 @@ def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     The replacement comes from the start of the next document by id.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = with_anchors(docs, "text").withColumn("own", sketch(F.col("anchors"))).drop("anchors")
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    paired = with_next_row(own, "doc_id", ["text", "own"]).select(
-        "doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "own", "next_own"
-    )
-    both = with_anchors(paired, "edited").withColumn("changed", sketch(F.col("anchors")))
-    return both.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        F.array_join(F.col("own").cast("array<string>"), " ").alias("fingerprint"),
-        F.array_join(F.col("changed").cast("array<string>"), " ").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next_own")).alias("near_next"),
+    found = with_next_row(docs, "doc_id", ["text"]).withColumn("edited", edited)
+    # Anchors take more room than their text, so they are made after rows have moved.
+    for text, name in (("text", "own"), ("edited", "changed"), ("next_text", "following")):
+        found = with_anchors(found, text, name)
+        found = found.withColumns({f"{name}_hashes": anchor_hashes(F.col(name)), f"{name}_steps": anchor_steps(F.col(name))})
+    return found.select(
+        "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        F.col("own").alias("fingerprint"), F.col("changed").alias("edited_fingerprint"),
+        likeness(F.col("own_hashes"), F.col("changed_hashes")).alias("near_edited"),
+        likeness(F.col("own_hashes"), F.col("following_hashes")).alias("near_next"),
+        shared_words(F.col("own_steps"), F.col("changed_steps")).alias("shared_words_edited"),
+        shared_words(F.col("own_steps"), F.col("following_steps")).alias("shared_words_next"),
     )
