@@ -25,6 +25,15 @@ def test_shards_are_near_equal_with_a_hot_text(spark):
     assert shard_by_size(spark.createDataFrame([], "key long, body string"), "key", "body", 8).count() == 0
 
 
+def test_equal_texts_stay_together_beside_a_hot_text(spark):
+    rows = [(i, "hot text" if i % 3 == 0 else f"text {i // 3}") for i in range(9000)]
+    dealt = shard_by_size(spark.createDataFrame(rows, "key long, body string"), "key", "body", 8, whole_group=0.01).collect()
+    shards = {}
+    for r in dealt:
+        shards.setdefault(rows[r.key][1], set()).add(r.shard)
+    assert len(shards.pop("hot text")) > 1 and all(len(s) == 1 for s in shards.values())
+
+
 def test_anchors_are_runs_with_the_smallest_word_at_an_edge(spark):
     words = [f"w{i * 37 % 101}" for i in range(60)]
     row = with_anchors(spark.createDataFrame([(" ".join(words),)], "t string"), "t").first()

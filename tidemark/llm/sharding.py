@@ -17,7 +17,8 @@ def shard_by_size(
     Returns ``id_col``, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``,
     ``shard`` and ``slot`` (the row's place in its shard, from 0). Rows are laid
     out by a hash of the text, cut into ranges at splitters sampled by size, and
-    ranges that hold far more than their share are divided by a hash of the id.
+    ranges that hold far more than their share are divided by text, and by id
+    where one text is too large to stay whole.
     Shard borders follow the exact running size, so shards differ by a text or
     by a group of equal texts that takes at most ``whole_group`` of a shard;
     such groups are not split. A null text has size 1. Ids should be unique;
@@ -38,17 +39,21 @@ def shard_by_size(
     ranged = with_range(rows, "position", sampled_splitters(rows, "position", "size", total, ranges))
     filled = ranged.groupBy("_range").agg(F.count("size").alias("_n"), F.sum("size").alias("_bytes"))
     parts = F.ceil(F.greatest(F.col("_n") * ranges / max(n, 1), F.col("_bytes") * ranges / max(total, 1)) / 2)
-    divided = ranged.join(F.broadcast(filled.select("_range", parts.alias("_parts"))), "_range").withColumn(
-        "_part", F.pmod(F.xxhash64("id"), F.col("_parts"))
+    cut = ranged.join(F.broadcast(filled.select("_range", parts.alias("_parts"))), "_range")
+    most = total / shards * whole_group
+    # At most shards / whole_group texts are that large.
+    large = cut.where("_parts > 1").groupBy("hash").agg(F.sum("size").alias("_bytes")).where(F.col("_bytes") > most)
+    divided = cut.join(F.broadcast(large.select("hash", F.lit(True).alias("_large"))), "hash", "left").withColumn(
+        "_part", F.pmod(F.when(F.col("_large"), F.xxhash64("id")).otherwise(F.xxhash64("hash")), F.col("_parts"))
     )
     order = ["position", "hash", "id"]
     # Written once: both the ranges' totals and the rows' places start from the same division.
     placed = with_running_totals(
-        staged(divided.drop("_parts").withColumn("_one", F.lit(1)), "shard-ranges"),
+        staged(divided.drop("_parts", "_large").withColumn("_one", F.lit(1)), "shard-ranges"),
         ["_range", "_part"], order, {"before": "size", "index": "_one"},
     )
     group = Window.partitionBy("_range", "_part", "hash")
-    whole = F.sum("size").over(group) <= total / shards * whole_group
+    whole = F.sum("size").over(group) <= most
     at = F.when(whole, F.min("before").over(group)).otherwise(F.col("before"))
     dealt = placed.withColumn("shard", F.least(F.floor(at * shards / max(total, 1)), F.lit(shards - 1)).cast("int"))
     # One row per shard.
