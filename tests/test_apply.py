@@ -156,7 +156,7 @@ def test_align_fills_marker_and_new_columns(spark):
 
 def test_bucketed_replica_rewrites_only_touched_buckets(spark, scratch):
     from tidemark.pipeline.consumer import apply_to_replica
-    from tidemark.sources.replica import Replica
+    from tidemark.sources.replica import Replica, bucket_of
 
     feed = batches(spark)
     first = feed.where(F.col("_batch_seq") <= 2)
@@ -168,7 +168,9 @@ def test_bucketed_replica_rewrites_only_touched_buckets(spark, scratch):
     apply_to_replica(rep, later, KEYS, PAYLOAD, 3)
     after = rep.layout(2)["source"]
     changed = [b for b in range(16) if after[b] != before[b]]
-    assert 1 <= len(changed) <= 3 and all(after[b] == 2 for b in changed)
+    held = {r[0] for r in rep.read(2).select(bucket_of(KEYS, 16)).distinct().collect()}
+    # A bucket that the deletes leave empty has no folder.
+    assert 1 <= len(changed) <= 3 and all(after[b] == (2 if b in held else None) for b in changed)
     assert as_set(rep.read()) == as_set(replay(feed, KEYS, PAYLOAD, upto=3))
     apply_to_replica(rep, feed.where(F.col("_batch_seq") == 4), KEYS, PAYLOAD, 4)
     assert as_set(rep.read()) == as_set(replay(feed, KEYS, PAYLOAD))

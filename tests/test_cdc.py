@@ -1,11 +1,13 @@
 """Change-log operators on a made-up stock log, with one item for each case of the net-change rules."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from tidemark.operators import cdc
 from tidemark.pipeline.cycles import log_cycle
+from tidemark.sources.landing import LandingTable
 
 START = dt.datetime(2026, 3, 1)
 SCHEMA = "start_lsn binary, seqval binary, operation int, site string, item string, qty int, commit_time timestamp_ntz"
@@ -75,3 +77,53 @@ def test_a_position_that_the_log_lost_is_an_error(spark, scratch):
     later = stock_log(spark).where("qty > 5")
     with pytest.raises(cdc.LogCoverageError):
         log_cycle(spark, later, f"{scratch}/stock", ["item"], ["qty"], bytes(position(2)))
+
+
+PLACES = "start_lsn binary, seqval binary, operation int, shelf string, item int, qty int, commit_time timestamp_ntz"
+
+
+def moving_items(draw, steps):
+    """A made-up log of items that move between shelves, key (shelf, item), and the list after each position."""
+    where, rows, lists = {}, [], [{}]
+    for at in range(1, steps + 1):
+        item = draw.randrange(6)
+        old, new = where.get(item), (draw.choice([None, "a", "b", None, "c"]), at)
+        took, left = (4, 3) if old and new[0] else (2, 1)
+        if old:
+            rows.append((position(at), position(at), left, old[0], item, old[1], START))
+            del where[item]
+        if new[0]:
+            rows.append((position(at), position(at), took, new[0], item, at, START))
+            where[item] = new
+        lists.append({(shelf, i): qty for i, (shelf, qty) in where.items()})
+    return rows, lists
+
+
+@pytest.mark.parametrize("net", [True, False])
+def test_changed_keys_leave_no_row_behind(spark, scratch, net):
+    draw = random.Random(6)
+    rows, lists = moving_items(draw, 60)
+    draw.shuffle(rows)
+    log = spark.createDataFrame(rows + rows[:9], PLACES)
+    lt = LandingTable(spark, f"{scratch}/t")
+    positions = sorted({int.from_bytes(r[0]) for r in rows})
+    for stored in (positions[0], positions[15], positions[-2]):
+        rows, result = log_cycle(spark, log, lt.path, ["shelf", "item"], ["qty"], bytes(position(stored)), net=net, keys_change=True)
+        held = dict(lists[stored])
+        for r in sorted(rows.collect(), key=lambda r: r["change_pos"] if not net else 0):
+            known = (r.shelf, r.item) in held
+            if net:
+                assert known == (r["__rowMarker__"] != 0)
+            held[r.shelf, r.item] = r.qty
+            if r["__rowMarker__"] == 2:
+                assert r.qty is None
+                del held[r.shelf, r.item]
+        assert held == lists[-1] and result.cursor == bytes(position(positions[-1])).hex().upper()
+    assert lt.key_columns() == ["shelf", "item"]
+
+
+def test_a_position_that_the_log_lost_is_refused_for_composite_keys(spark, scratch):
+    rows, _ = moving_items(random.Random(1), 20)
+    log = spark.createDataFrame([r for r in rows if r[0] > position(5)], PLACES)
+    with pytest.raises(cdc.LogCoverageError):
+        log_cycle(spark, log, f"{scratch}/t", ["shelf", "item"], ["qty"], bytes(position(2)), keys_change=True)

@@ -1,6 +1,7 @@
 """Spec-driven cycles across several rounds, in every mode, on small made-up tables."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,36 @@ def test_comparation_mode_keeps_its_base(spark, scratch):
     assert got == {2: 2}
 
 
+def test_later_rounds_of_a_project(spark, scratch, monkeypatch):
+    specs = [
+        spec(1, "empty", "condition"),
+        spec(2, "undated", "only_insert", unique_keys_text="[]", timestamp_keys_text='["modified_on"]'),
+        spec(3, "compared", "comparation", timestamp_keys_text="[]"),
+    ]
+
+    def sources(empty, others):
+        spark.createDataFrame(empty, SRC).createOrReplaceTempView("empty_src")
+        for name in ("undated_src", "compared_src"):
+            spark.createDataFrame(others, SRC).createOrReplaceTempView(name)
+
+    def round_():
+        return {r.spec_id: (r.status, r.batch_seq, r.inserts, r.updates, r.deletes, r.cursor_text) for r in run_project(spark, specs, scratch).collect()}
+
+    day = [T0 + dt.timedelta(days=k) for k in range(4)]
+    sources([], [(1, "a", T0, None), (2, "b", T0, None)])
+    assert round_() == {1: ("published", 1, 0, 0, 0, None), 2: ("published", 1, 2, 0, 0, None), 3: ("published", 1, 2, 0, 0, None)}
+    sources([(1, "a", None, None), (2, "b", day[1], day[2])], [(1, "A", T0, None), (3, "c", T0, None)])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Files, "create_new", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        assert {x[0] for x in round_().values()} == {"failed"}
+    last = "2026-01-03T00:00:00.0000000"
+    # Rows without a time are sent while no cursor is known; the comparison finds the changed, new and vanished key.
+    assert round_() == {1: ("published", 2, 1, 1, 0, last), 2: ("published", 2, 2, 0, 0, None), 3: ("published", 2, 1, 1, 1, None)}
+    assert round_()[3] == ("published", 3, 0, 0, 0, None)
+    assert LandingTable(spark, spec_dir(specs[0], scratch)).last_cursor()["next_file_sequence"] == 4
+    assert not any("_base" in folder for folder, _, _ in os.walk(scratch))
+
+
 LOG = "start_lsn binary, seqval binary, operation int, k long, v string, commit_time timestamp_ntz"
 
 
@@ -128,7 +159,7 @@ def test_a_run_that_stops_before_its_batch_shows_is_repeated_without_loss(spark,
         source(last)
         for each in (s, compared):
             with monkeypatch.context() as stopped:
-                stopped.setattr(Files, "move", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+                stopped.setattr(Files, "create_new", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
                 with pytest.raises(OSError, match="stopped"):
                     spec_cycle(spark, each, scratch)
             source(last + 1)

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.pipeline.consumer import sync_replica
-from tidemark.pipeline.cycles import full_load, sync_timestamp
+from tidemark.pipeline.cycles import full_load, sync_timestamp, take_over
 from tidemark.sources.delimited import Dialect, read_delimited_batch, write_delimited_batch
+from tidemark.context import Files
+from tidemark.sources.segments import AppendReplica
 from tidemark.sources.landing import BatchExistsError, BatchGapError, LandingTable, batch_name
 
 SCHEMA = "k long, v string, created_on timestamp_ntz, modified_on timestamp_ntz"
@@ -27,7 +29,7 @@ def test_full_load_then_cycles(spark, scratch):
     res = full_load(spark, source(spark, rows), table_dir, ["k"], ["created_on", "modified_on"])
     lt = LandingTable(spark, table_dir)
     assert res.batch == 1 and res.cursor == "2026-01-02T00:00:00.0000000"
-    assert lt.key_columns() == ["k"] and os.path.isdir(f"{table_dir}/{lt.generation()}/{batch_name(1)}")
+    assert lt.key_columns() == ["k"] and list(lt.published()) == [1]
     same = sync_timestamp(spark, source(spark, rows), table_dir, ["k"], ["created_on", "modified_on"])
     assert same.batch is None and same.cursor == res.cursor
     later = rows + [(3, "c", T0 + dt.timedelta(days=2), None)]
@@ -75,6 +77,75 @@ def test_plain_numbered_files_are_read_and_continued(spark, scratch):
         lt.read_batches()
 
 
+def test_publishing_renames_no_folder_and_one_of_two_writers_gets_a_number(spark, scratch, monkeypatch):
+    rename = Files.move
+
+    def copying(self, src, dst):
+        assert not self.is_dir(src), "a store that copies file by file would show part of this folder"
+        rename(self, src, dst)
+
+    monkeypatch.setattr(Files, "move", copying)
+    monkeypatch.setattr(Files, "rename", copying)
+    full_load(spark, source(spark, [(1, "a", T0, None)]), f"{scratch}/t", ["k"], ["created_on"])
+    lt, create = LandingTable(spark, f"{scratch}/t"), Files.create_new
+    # Another writer publishes batch 2 after this one has looked for the next number and written its rows.
+    with monkeypatch.context() as racing:
+        racing.setattr(Files, "create_new", lambda self, path, text: create(self, path, '{"folder": "other"}') and create(self, path, text))
+        with pytest.raises(BatchExistsError):
+            lt.publish(source(spark, [(2, "b", T0, None)]), cursor="mine")
+    assert [n for n in os.listdir(f"{lt.path}/{lt.generation()}") if n.startswith(f"{2:020d}-")] == []
+
+
+def test_taking_over_files_without_a_cursor(spark, scratch):
+    table_dir, days = f"{scratch}/t", [T0 + dt.timedelta(days=k) for k in range(5)]
+    os.makedirs(table_dir)
+    for n in (1, 2):
+        rows = {"k": [n, 10 + n], "v": ["x", "y"], "created_on": [days[0], days[n]], "modified_on": [None, None]}
+        pq.write_table(pa.table(rows).cast(pa.schema({"k": "int64", "v": "string", "created_on": pa.timestamp("us"), "modified_on": pa.timestamp("us")})), f"{table_dir}/{batch_name(n)}")
+    before = {n: os.stat(f"{table_dir}/{batch_name(n)}").st_mtime_ns for n in (1, 2)}
+    now = source(spark, [(1, "x", days[0], None), (12, "y", days[2], None), (13, "z", days[2], None), (14, "z", days[3], days[4])])
+    found = {r.k: r.last_batch_seq for r in take_over(spark, now, table_dir, ["k"], ["created_on", "modified_on"]).collect()}
+    assert found == {1: 1, 2: 2, 11: 1, 12: 3, 13: 3, 14: 3}
+    lt = LandingTable(spark, table_dir)
+    assert lt.last_cursor()["cursor"] == "2026-01-05T00:00:00.0000000" and lt.read_batch(3).count() == 3
+    assert {n: os.stat(f"{table_dir}/{batch_name(n)}").st_mtime_ns for n in (1, 2)} == before
+    # The next cycle starts from the stored cursor again.
+    assert sync_timestamp(spark, now, table_dir, ["k"], ["created_on", "modified_on"]).batch is None
+
+
+def test_taking_over_stops_at_a_missing_file(spark, scratch):
+    os.makedirs(f"{scratch}/t")
+    for n in (1, 3):
+        pq.write_table(pa.table({"k": [n], "created_on": [T0]}), f"{scratch}/t/{batch_name(n)}")
+    with pytest.raises(BatchGapError):
+        take_over(spark, source(spark, [(1, "a", T0, None)]), f"{scratch}/t", ["k"], ["created_on"])
+    assert sorted(n for n in os.listdir(f"{scratch}/t") if n.endswith(".parquet")) == [batch_name(1), batch_name(3)]
+
+
+def test_a_table_without_keys_gets_every_row_once(spark, scratch):
+    table_dir, keyless = f"{scratch}/t", "v string, created_on timestamp_ntz"
+    rows = [("a", T0), ("a", T0)]
+    full_load(spark, spark.createDataFrame(rows, keyless), table_dir, [], ["created_on"])
+    assert sync_replica(spark, table_dir, f"{scratch}/r", [], []).last_batch == 1
+    rep, lt = AppendReplica(spark, f"{scratch}/r"), LandingTable(spark, table_dir)
+    folders = os.listdir(f"{scratch}/r/segments")
+    rows += [("b", T0 + dt.timedelta(days=1))] * 2
+    for _ in range(2):
+        sync_timestamp(spark, spark.createDataFrame(rows, keyless), table_dir, [], ["created_on"], "only_insert", skip_empty=False)
+        assert sync_replica(spark, table_dir, f"{scratch}/r", [], []).action == "applied"
+    assert sorted(tuple(r) for r in rep.read().select("v", "_batch_seq").collect()) == [("a", 1), ("a", 1), ("b", 2), ("b", 2)]
+    assert set(folders) < set(os.listdir(f"{scratch}/r/segments")) and lt.key_columns() == []
+    # Delivered again, alone or with earlier ones, a batch adds nothing.
+    feed = lt.read_batches()
+    assert [rep.append(feed, a, b, lt.generation()) for a, b in ((1, 3), (2, 2), (3, 3))] == [3, 3, 3]
+    assert rep.read().count() == 4
+    with pytest.raises(BatchGapError):
+        rep.append(feed, 5, 5, lt.generation())
+    with pytest.raises(Exception, match="inserts only"):
+        rep.append(feed.withColumns({"__rowMarker__": F.lit(2), "_batch_seq": F.lit(4)}), 4, 4, lt.generation())
+    assert rep.read().count() == 4
+
+
 def test_empty_batch_skipped(spark, scratch):
     lt = LandingTable(spark, f"{scratch}/t")
     pub = lt.publish(source(spark, []), cursor="c")

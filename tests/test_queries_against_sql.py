@@ -17,6 +17,7 @@ CASES = [
     (replication.sync_snapshot_comparison, replication.SYNC_SNAPSHOT_COMPARISON_SQL),
     (replication.sync_cdc_net, replication.SYNC_CDC_NET_SQL),
     (replication.sync_cdc_all, replication.SYNC_CDC_ALL_SQL),
+    (replication.sync_cdc_composite_key, replication.SYNC_CDC_COMPOSITE_KEY_SQL),
     (replication.full_load_join_query, replication.FULL_LOAD_JOIN_QUERY_SQL),
     (replication.sync_cdc_first_cycle, replication.SYNC_CDC_FIRST_CYCLE_SQL),
     (feed.replay_feed_latest, feed.REPLAY_FEED_LATEST_SQL),

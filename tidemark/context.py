@@ -13,6 +13,7 @@ import json
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -94,6 +95,27 @@ class Files:
             out.close()
         self.move(str(tmp), path)
 
+    def create_new(self, path: str, text: str) -> bool:
+        """Write a small file unless there is one already; tells whether it was written.
+
+        Nothing is renamed, so of several writers one gets the name wherever the
+        store decides on new files one by one.
+        """
+        fs, p = self._fs(path)
+        if fs.exists(p):
+            return False
+        try:
+            out = fs.create(p, False)
+        except Py4JJavaError as err:
+            if "AlreadyExists" in err.java_exception.getClass().getName() or fs.exists(p):
+                return False
+            raise
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        return True
+
     def move(self, src: str, dst: str) -> None:
         """Rename in one call, so readers never find the path empty on stores that rename atomically.
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.markers import CHANGE_OPS, OP_DELETE, OP_INSERT, OP_UPDATE, op_name
+from ..functions.markers import CHANGE_OPS, OP_DELETE, OP_INSERT, OP_UPDATE, OP_UPDATE_BEFORE, op_name
 from ..functions.ordering import with_global_index
 from ..functions.timefmt import ntz
 
@@ -145,6 +145,40 @@ def net_changes(
     )
 
 
+def net_key_changes(
+    log: DataFrame,
+    keys: Sequence[str],
+    payload: Sequence[str],
+    lo: bytes | None = None,
+    hi: bytes | None = None,
+    lo_exclusive: bool = False,
+) -> DataFrame:
+    """At most one change per key for a range in which updates may change the key.
+
+    Both halves of an update count: the row before it leaves its key, the row
+    after it takes its own, which may be another one. A key was there before
+    the range if its first row in it leaves, and is there afterwards if its
+    last row takes. Both gives ``update``, only afterwards ``insert``, only
+    before ``delete`` with a NULL payload, neither no row. Columns are those of
+    ``net_changes``. The log must hold both halves of every update. First and
+    last row are partial aggregates, so neither hot keys nor repeated log rows
+    are shuffled one by one.
+    """
+    rows = in_range(log, lo, hi, lo_exclusive).where(F.col(OP).isin(*CHANGE_OPS, OP_UPDATE_BEFORE))
+    order = F.struct(LSN, SEQ, OP)
+    last = F.struct(LSN, OP, *payload)
+    takes = [OP_INSERT, OP_UPDATE]
+    ends = rows.groupBy(*keys).agg(F.min_by(OP, order).alias("_first_op"), F.max_by(last, order).alias("_last"))
+    before, after = ~F.col("_first_op").isin(takes), F.col("_last")[OP].isin(takes)
+    op = F.when(before & after, "update").when(after, "insert").when(before, "delete")
+    return ends.withColumn("op", op).where(F.col("op").isNotNull()).select(
+        *keys,
+        "op",
+        *[F.when(F.col("op") != "delete", F.col("_last")[c]).alias(c) for c in payload],
+        F.col("_last")[LSN].alias("last_lsn"),
+    )
+
+
 def as_of(log: DataFrame, keys: Sequence[str], payload: Sequence[str], instant: str | dt.datetime | None = None) -> DataFrame:
     """Each key's row image as of an instant: its last change at or before it, unless a delete."""
     changes = changes_only(log, distinct=False)

@@ -47,11 +47,14 @@ def last_change_per_key(
     """One row per key: the key's last change by ``order``, with its marker and payload.
 
     Payload columns may be of any type, maps too. Without keys a table is
-    append-only: nothing replaces a row, and every insert stays.
+    append-only: nothing replaces a row, every insert stays, and any other
+    change fails, since nothing tells which row it means.
     """
     packed = F.struct(*[F.col(c) for c in order], F.col(marker).alias(marker), *[F.col(c) for c in payload])
     if not keys:
-        return changes.where(F.col(marker) == INSERT).select(packed.alias("_last")).select("_last.*")
+        refused = F.raise_error(F.lit("a table without a key takes inserts only")).cast("boolean")
+        inserts = changes.where(F.when(F.col(marker) == INSERT, True).otherwise(refused))
+        return inserts.select(packed.alias("_last")).select("_last.*")
     last = F.max_by(packed, F.struct(*[F.col(c) for c in order]))
     return changes.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 

@@ -10,20 +10,21 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..context import Files
 from ..functions.lsn import lsn_bytes, lsn_text
-from ..functions.markers import MARKER, marker_of_op
+from ..functions.markers import DELETE, INSERT, MARKER, UPDATE, OP_DELETE, OP_UPDATE_BEFORE, marker_of_op
 from ..functions.ordering import with_global_index
 from ..functions.timefmt import format_cursor, parse_cursor
 from ..operators import cdc
-from ..operators.extract import changed_since, mark_by_condition, mark_by_modified, mark_inserts
+from ..operators.changes import replay
+from ..operators.extract import changed_since, mark_by_condition, mark_by_modified, mark_inserts, passes_cursor
 from ..operators.watermark import high_water_value
 from ..sources.landing import LandingTable, Published
 from .specs import TableSpec, validate_spec
@@ -79,10 +80,16 @@ def timestamp_extract(
 
     ``mode`` is ``audit`` (insert when never modified, else update),
     ``condition`` (update where the predicate holds) or ``only_insert``.
+    Without a cursor all rows up to the mark are taken, undated ones too.
     """
-    extract = changed_since(source, ts_cols, parse_cursor(cursor), inclusive, upto)
-    if upto is None and parse_cursor(cursor) is not None:
-        extract = extract.where(F.lit(False))
+    since = parse_cursor(cursor)
+    if since is not None:
+        extract = source.where(F.lit(False)) if upto is None else changed_since(source, ts_cols, since, inclusive, upto)
+    elif upto is None:
+        extract = source
+    else:
+        undated = reduce(and_, [F.col(c).isNull() for c in ts_cols])
+        extract = source.where(undated | passes_cursor(ts_cols, upto=upto))
     if mode == "audit":
         if modified_col in source.columns:
             return mark_by_modified(extract, modified_col)
@@ -94,6 +101,25 @@ def timestamp_extract(
     raise ValueError(f"unknown timestamp mode {mode!r}")
 
 
+def landed_cursor(lt: LandingTable, ts_cols: Sequence[str]) -> tuple[str | None, bool]:
+    """The cursor that the next cycle starts from, and whether the newest batch stores it.
+
+    If another tool wrote the newest batch, the latest timestamp in all batches
+    is used; only the timestamp columns are read. A missing batch number raises.
+    """
+    last = lt.last_cursor()
+    if last is not None:
+        return last.get("cursor"), True
+    feed = lt.read_batches() if ts_cols else None
+    present = [c for c in ts_cols if feed is not None and c in feed.columns]
+    return (format_cursor(high_water_value(feed, present)) if present else None), False
+
+
+def _kinds() -> dict[str, Column]:
+    """Changes by kind, counted while a batch is written."""
+    return {name: F.count_if(F.col(MARKER) == m) for name, m in (("inserts", INSERT), ("updates", UPDATE), ("deletes", DELETE))}
+
+
 def sync_timestamp(
     spark: SparkSession,
     source: DataFrame,
@@ -110,26 +136,37 @@ def sync_timestamp(
     """One incremental cycle; the cursor defaults to the last published batch's.
 
     Strict ``>`` suits audit columns; inclusive ``>=`` re-sends rows on the
-    cursor, which keyed replicas absorb. Keyless tables must use strict.
+    cursor, which keyed replicas absorb. Keyless tables must use strict. If
+    the batches were written by a tool that stores no cursor, it is found in
+    their rows, and rows with that very time are sent again if there are keys:
+    some may have been written after the batch.
     """
     lt = LandingTable(spark, table_dir)
     lt.ensure_descriptor(list(keys))
     if cursor is None:
-        last = lt.last_cursor() or {}
-        cursor = last.get("cursor")
+        cursor, stored = landed_cursor(lt, ts_cols)
+        inclusive = inclusive or (not stored and bool(keys))
     if not keys and inclusive:
         raise ValueError("a table without keys is append-only and needs a strict cursor")
     mark = high_water_value(source, ts_cols)
     extract = timestamp_extract(source, ts_cols, cursor, mark, mode, inclusive, condition)
     new_cursor = format_cursor(mark) if mark is not None else cursor
-    kinds = {
-        "inserts": F.count_if(F.col(MARKER) == 0),
-        "updates": F.count_if(F.col(MARKER) == 1),
-    }
-    pub: Published = lt.publish(extract, cursor=new_cursor, number=number, skip_empty=skip_empty, metrics=kinds)
+    pub: Published = lt.publish(extract, cursor=new_cursor, number=number, skip_empty=skip_empty, metrics=_kinds())
     return CycleResult(pub.number, pub.rows, new_cursor if pub.number is not None else cursor, table_dir, pub.metrics)
 
 
+def take_over(
+    spark: SparkSession, source: DataFrame, table_dir: str, keys: Sequence[str], ts_cols: Sequence[str], mode: str = "audit"
+) -> DataFrame:
+    """Go on with a landing zone that another tool filled: publish the next batch and return the replica of all batches.
+
+    The tool's numbered files need no cursor and stay as they are; a missing number raises.
+    """
+    sync_timestamp(spark, source, table_dir, keys, ts_cols, mode, skip_empty=False)
+    payload = [c for c in source.columns if c not in keys]
+    return replay(LandingTable(spark, table_dir).read_batches(), keys, payload)
+
+
 def log_cycle(
     spark: SparkSession,
     log: DataFrame,
@@ -141,11 +178,14 @@ def log_cycle(
     number: int | None = None,
     check_coverage: bool = True,
     newest: bytes | None = None,
+    keys_change: bool = False,
 ) -> tuple[DataFrame, CycleResult]:
     """One log-based cycle: changes after the stored position up to the newest.
 
     Fails when the stored position is older than the log's oldest, since
-    changes in between are lost. Returns the published rows and the result.
+    changes in between are lost. With ``keys_change``, an update that gives a
+    row another key becomes a delete and an insert; the log must then hold the
+    row before each update. Returns the published rows and the result.
     """
     lo, hi = cdc.position_bounds(log)
     if newest is not None:
@@ -157,24 +197,28 @@ def log_cycle(
     lt = LandingTable(spark, table_dir)
     lt.ensure_descriptor(list(keys))
     if net:
-        rows = cdc.net_changes(log, keys, payload, lo=after, hi=hi, lo_exclusive=True)
+        netted = cdc.net_key_changes if keys_change else cdc.net_changes
+        rows = netted(log, keys, payload, lo=after, hi=hi, lo_exclusive=True)
         batch = rows.select(
             *keys,
             *payload,
             F.when(F.col("op") == "insert", 0).when(F.col("op") == "update", 1).otherwise(2).cast("int").alias(MARKER),
         )
     else:
-        changes = cdc.changes_only(cdc.in_range(log, after, hi, lo_exclusive=True))
-        is_delete = F.col(cdc.OP) == 1
+        ranged = cdc.in_range(log, after, hi, lo_exclusive=True)
+        # With changing keys, every update first removes the row from its old key.
+        changes = cdc.distinct_log(ranged) if keys_change else cdc.changes_only(ranged)
+        is_delete = F.col(cdc.OP).isin(OP_DELETE, OP_UPDATE_BEFORE)
         batch = with_global_index(
             changes.select(
                 cdc.LSN,
                 cdc.SEQ,
                 *keys,
                 *[F.when(~is_delete, F.col(c)).alias(c) for c in payload],
-                marker_of_op(cdc.OP).alias(MARKER),
-            ),
-            [cdc.LSN, cdc.SEQ],
+                F.when(is_delete, F.lit(DELETE)).otherwise(marker_of_op(cdc.OP)).cast("int").alias(MARKER),
+                cdc.OP,
+            ).where(F.col(MARKER).isNotNull()),
+            [cdc.LSN, cdc.SEQ, cdc.OP],
             "change_pos",
         ).select("change_pos", cdc.LSN, cdc.SEQ, *keys, *payload, MARKER)
     pub = lt.publish(batch, cursor=lsn_text(hi), number=number, skip_empty=False, extra={"kind": "lsn"})
@@ -207,10 +251,21 @@ def spec_progress(spark: SparkSession, spec: TableSpec, landing: str) -> dict:
     point repeats or resumes without a gap. The control table's own values
     hold only while nothing is published.
     """
-    last = LandingTable(spark, spec_dir(spec, landing)).last_cursor()
-    if last is None:
+    lt = LandingTable(spark, spec_dir(spec, landing))
+    number = lt.next_number()
+    if number == 1:
         return {"next_file_sequence": spec.next_file_sequence, "cursor": spec.cursor}
-    return {"next_file_sequence": int(last["batch"]) + 1, "cursor": last["cursor"]}
+    return {"next_file_sequence": number, "cursor": landed_cursor(lt, spec.timestamp_keys)[0]}
+
+
+def landed_rows(lt: LandingTable, keys: Sequence[str], like: DataFrame) -> DataFrame | None:
+    """What a replica of the landed batches holds, with the columns of ``like``; None if nothing landed."""
+    feed = lt.read_batches()
+    if feed is None:
+        return None
+    payload = [f for f in like.schema.fields if f.name not in keys]
+    lacking = {f.name: F.lit(None).cast(f.dataType) for f in payload if f.name not in feed.columns}
+    return replay(feed.withColumns(lacking), keys, [f.name for f in payload]).select(like.columns)
 
 
 def snapshot_cycle(
@@ -225,29 +280,22 @@ def snapshot_cycle(
 ) -> CycleResult:
     """Mode comparation: publish the changes from the previous snapshot to ``source``.
 
-    The previous snapshot is ``previous`` or, by default, the base stored by
-    the last cycle. Without either, the cycle is a full load. The current
-    snapshot is read once, into a folder of its own that the batch's cursor
-    names: the batch is computed from it, and the next cycle compares with it.
+    The previous snapshot is ``previous`` or, by default, what the landed
+    batches add up to, so that no copy of the source is kept. Without either,
+    the cycle is a full load. The source is read once: whatever it holds
+    then is what the batches add up to afterwards.
     """
     from ..operators.diff import diff_snapshots
 
     lt = LandingTable(spark, table_dir)
-    files = Files(spark)
     if previous is None:
-        last = lt.last_cursor() or {}
-        base = last.get("base")
-        if base and files.exists(base):
-            previous = spark.read.parquet(base)
-    base_path = f"{table_dir}/_base/{uuid.uuid4().hex}"
-    source.write.parquet(base_path)
-    current = spark.read.schema(source.schema).parquet(base_path)
+        previous = landed_rows(lt, keys, source)
     if previous is None:
-        return full_load(spark, current, table_dir, keys, cursor=cursor, extra={"base": base_path})
+        return full_load(spark, source, table_dir, keys, cursor=cursor)
     lt.ensure_descriptor(list(keys))
-    batch = diff_snapshots(previous, current, keys, compare)
-    pub = lt.publish(batch, cursor=cursor, number=number, skip_empty=False, extra={"base": base_path})
-    return CycleResult(pub.number, pub.rows, pub.cursor, table_dir)
+    batch = diff_snapshots(previous, source, keys, compare)
+    pub = lt.publish(batch, cursor=cursor, number=number, skip_empty=False, metrics=_kinds())
+    return CycleResult(pub.number, pub.rows, pub.cursor, table_dir, pub.metrics)
 
 
 def spec_log_cycle(spark: SparkSession, spec: TableSpec, table_dir: str, state: dict, net: bool = True) -> CycleResult:
@@ -275,7 +323,8 @@ def spec_log_cycle(spark: SparkSession, spec: TableSpec, table_dir: str, state:
         raise cdc.LogCoverageError("the stored position is no longer covered by the log")
     payload = [c for c in changes.columns if c not in (*spec.keys, *cdc.ROW_ID, "update_mask", cdc.TIME)]
     _, res = log_cycle(
-        spark, changes, table_dir, spec.keys, payload, stored, net=net, number=int(nfs), check_coverage=False, newest=bytes(hi)
+        spark, changes, table_dir, spec.keys, payload, stored, net=net, number=int(nfs), check_coverage=False, newest=bytes(hi),
+        keys_change=not changes.where(F.col(cdc.OP) == OP_UPDATE_BEFORE).isEmpty(),
     )
     return CycleResult(res.batch, res.rows, lsn_text(hi), table_dir)
 
@@ -283,10 +332,11 @@ def spec_log_cycle(spark: SparkSession, spec: TableSpec, table_dir: str, state:
 def spec_cycle(spark: SparkSession, spec: TableSpec, landing: str, state: dict | None = None) -> CycleResult:
     """Run one cycle of a spec against its landing folder ``<landing>/<project>/<query_name>``.
 
-    The first cycle (no cursor, or next number 1) is a full load of the base
-    query. Later cycles depend on the mode: ``condition`` and ``only_insert``
-    filter the base query on its timestamp keys (inclusive) and mark rows;
-    ``comparation`` publishes the differences from the stored snapshot; ``cdc``
+    The first cycle (next number 1, or nothing landed and no cursor) is a full
+    load of the base query. Later cycles depend on the mode: ``condition`` and
+    ``only_insert`` filter the base query on its timestamp keys (inclusive) and
+    mark rows, all of them while no row had a timestamp;
+    ``comparation`` publishes the differences from what has landed; ``cdc``
     reads the change log. Batches are published even when empty, each with
     the cursor that the next cycle starts from.
     """
@@ -307,21 +357,22 @@ def spec_cycle(spark: SparkSession, spec: TableSpec, landing: str, state: dict |
         if first:
             return snapshot_cycle(spark, source, table_dir, spec.keys, cursor=mark)
         return snapshot_cycle(spark, source, table_dir, spec.keys, number=int(nfs), cursor=mark or cursor)
-    if not nfs or int(nfs) <= 1 or parse_cursor(cursor) is None:
+    lt = LandingTable(spark, table_dir)
+    if not nfs or int(nfs) <= 1 or (parse_cursor(cursor) is None and not lt.published()):
         return full_load(spark, spark.sql(spec.base_query), table_dir, spec.keys, ts)
     source = spark.sql(spec.base_query)
     mark = high_water_value(source, ts)
     # Rows on the cursor are sent again; only keys absorb them.
     extract = timestamp_extract(source, ts, cursor, mark, spec.mode, bool(spec.keys), spec.condition)
     new_cursor = format_cursor(mark) if mark is not None else cursor
-    lt = LandingTable(spark, table_dir)
     lt.ensure_descriptor(spec.keys)
-    pub = lt.publish(extract, cursor=new_cursor, number=int(nfs), skip_empty=False)
-    return CycleResult(pub.number, pub.rows, new_cursor, table_dir)
+    pub = lt.publish(extract, cursor=new_cursor, number=int(nfs), skip_empty=False, metrics=_kinds())
+    return CycleResult(pub.number, pub.rows, new_cursor, table_dir, pub.metrics)
 
 
 PROJECT_REPORT = (
-    "spec_id int, query_name string, status string, batch_seq bigint, row_count bigint, cursor_text string"
+    "spec_id int, query_name string, status string, batch_seq bigint, row_count bigint, "
+    "inserts bigint, updates bigint, deletes bigint, cursor_text string"
 )
 
 
@@ -335,23 +386,29 @@ def run_project(
     """One replication round for every spec: validate all first, then run each
     valid active spec in its own mode as a concurrent Spark job. A failing spec
     is reported and does not stop the others. ``first_round`` treats every
-    spec as a full load, as when the landing zone is empty."""
+    spec as a full load, as when the landing zone is empty; later rounds go on
+    from each spec's newest batch. The report has one row per spec, with its
+    batch's changes by kind."""
     from concurrent.futures import ThreadPoolExecutor
 
     reasons = {s.spec_id: validate_spec(spark, s) for s in specs}
 
     def run(spec: TableSpec):
+        nothing = (None,) * 6
         if not spec.active:
-            return (spec.spec_id, spec.query_name, "skipped_inactive", None, None, None)
+            return (spec.spec_id, spec.query_name, "skipped_inactive", *nothing)
         if reasons[spec.spec_id] is not None:
-            return (spec.spec_id, spec.query_name, "rejected", None, None, None)
-        state = {"next_file_sequence": 1, "cursor": None} if first_round else spec_progress(spark, spec, landing)
+            return (spec.spec_id, spec.query_name, "rejected", *nothing)
         try:
+            state = {"next_file_sequence": 1, "cursor": None} if first_round else spec_progress(spark, spec, landing)
             res = spec_cycle(spark, spec, landing, state)
         except Exception:
             _logger.exception("spec %s (%s) failed", spec.spec_id, spec.query_name)
-            return (spec.spec_id, spec.query_name, "failed", None, None, None)
-        return (spec.spec_id, spec.query_name, "published", res.batch, res.rows, res.cursor)
+            return (spec.spec_id, spec.query_name, "failed", *nothing)
+        # An unmarked batch holds inserts only.
+        kinds = res.metrics or {"inserts": res.rows}
+        counts = [int(kinds.get(k, 0)) for k in ("inserts", "updates", "deletes")]
+        return (spec.spec_id, spec.query_name, "published", res.batch, res.rows, *counts, res.cursor)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         rows = list(pool.map(run, specs))

@@ -144,6 +144,16 @@ def sync_cdc_all(spark: SparkSession, root: str, landing: str | None = None) ->
     return _log_cycle(spark, root, False, landing)
 
 
+def sync_cdc_composite_key(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
+    """Log-based cycle for a list of accounts by status: an account that changes its status leaves one key and takes another."""
+    log = table(spark, root, "account_cdc")
+    stored = cdc.first_position_at_or_after(log, "2026-01-01 00:00:00")
+    landing = landing or new_run_dir(spark, "composite-key")
+    keys, payload = ["status", "account_id"], ["cardholder_id", "credit_limit", "balance"]
+    out, _ = log_cycle(spark, log, f"{landing}/account_by_status", keys, payload, stored, keys_change=True)
+    return out
+
+
 def validate_sync_specs(spark: SparkSession, root: str) -> DataFrame:
     """Whether each control-table spec can run, with the first reason it cannot."""
     with_source_views(spark, root)
@@ -155,7 +165,8 @@ def sync_project(spark: SparkSession, root: str, project: str = "cards", landing
     with_source_views(spark, root)
     specs = load_specs(table(spark, root, "sync_control"), project)
     landing = landing or new_run_dir(spark, f"project-{project}")
-    return run_project(spark, specs, landing, first_round=True)
+    report = run_project(spark, specs, landing, first_round=True)
+    return report.select("spec_id", "query_name", "status", "batch_seq", "row_count", "cursor_text")
 
 
 TXN_PAYLOAD = (
@@ -244,3 +255,16 @@ SELECT row_number() OVER (ORDER BY start_lsn, seqval) AS change_pos, start_lsn,
        CAST(CASE operation WHEN 2 THEN 0 WHEN 4 THEN 1 ELSE 2 END AS INTEGER) AS __rowMarker__
 FROM (SELECT DISTINCT * FROM account_cdc) WHERE operation IN (1, 2, 4) AND start_lsn > {_STORED}
 """
+
+SYNC_CDC_COMPOSITE_KEY_SQL = f"""
+WITH r AS (SELECT *, first_value(operation) OVER k AS first_op,
+                  row_number() OVER (PARTITION BY status, account_id ORDER BY start_lsn DESC, seqval DESC, operation DESC) AS back
+           FROM (SELECT DISTINCT * FROM account_cdc) WHERE operation IN (1, 2, 3, 4) AND start_lsn > {_STORED}
+           WINDOW k AS (PARTITION BY status, account_id ORDER BY start_lsn, seqval, operation))
+SELECT status, account_id,
+       CASE WHEN operation IN (2, 4) THEN cardholder_id END AS cardholder_id,
+       CASE WHEN operation IN (2, 4) THEN credit_limit END AS credit_limit,
+       CASE WHEN operation IN (2, 4) THEN balance END AS balance,
+       CAST(CASE WHEN operation IN (1, 3) THEN 2 WHEN first_op IN (1, 3) THEN 1 ELSE 0 END AS INTEGER) AS __rowMarker__
+FROM r WHERE back = 1 AND (first_op IN (1, 3) OR operation IN (2, 4))
+"""

@@ -4,27 +4,31 @@ Layout of a table folder::
 
     <table>/_metadata.json            descriptor: {"keyColumns": [...]} (+ declared columns and dialect for text)
     <table>/_generation.json          {"generation": "<id>"}: the current load generation
-    <table>/<generation>/00000000000000000001.parquet/   part files + _cursor.json
-    <table>/<generation>/00000000000000000002.parquet/   ...
+    <table>/<generation>/00000000000000000001-<attempt>.parquet/   part files + _cursor.json
+    <table>/<generation>/00000000000000000001.json                 commit record: names the folder
     <table>/notices/<generation>-<n>.json               written after a publish, for streaming consumers
 
-A batch is written, cursor included, to a folder of its own and then renamed
-to its number, so a reader never sees part of a batch, a crashed attempt leaves
-the number free, and a published number is never written again. Number and
-cursor of the next cycle come from the newest published batch.
+A batch is written, cursor included, to a folder of its own. Creating the
+commit record, which only works if there is none for the number, publishes it.
+No folder is renamed, so on every store a reader sees all of a batch or
+nothing, a crashed attempt leaves the number free, and of two writers one gets it.
+Number and cursor of the next cycle come from the newest published batch.
 A reload starts a new generation once its batch 1 is complete: the earlier
 batches stay on disk but are no longer readable through this class, and
-consumers that see the generation change rebuild their replica. The
-one-file-per-number layout is also supported: consecutive files ``<n>.parquet``
-followed by a sidecar ``_cursor-<last>.json`` that lists them.
+consumers that see the generation change rebuild their replica. Two other
+layouts are read as well: folders ``<n>.parquet`` that hold their ``_cursor.json``, and
+one file per number, consecutive files ``<n>.parquet`` followed by a sidecar
+``_cursor-<last>.json`` that lists them.
 
 A folder without ``_generation.json`` that holds numbered files was written by
 another tool: every ``<n>.parquet`` directly in it is a published batch, and
-later batches are published beside them.
+later batches are published beside them under such names, by one rename each, so
+that the tool's own readers find them.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from dataclasses import dataclass
@@ -38,6 +42,8 @@ from ..functions.timefmt import format_cursor
 
 NUMBER_WIDTH = 20
 _BATCH_NAME = re.compile(r"^(\d{20})\.parquet$")
+_ATTEMPT_NAME = re.compile(r"^(\d{20})-[0-9a-f]+\.parquet$")
+_RECORD_NAME = re.compile(r"^(\d{20})\.json$")
 BATCH_SEQ = "_batch_seq"
 ROW_POS = "_row_pos"
 
@@ -109,48 +115,62 @@ class LandingTable:
     def published(self) -> dict[int, str]:
         """Published batch numbers of the current generation and their paths.
 
-        Two glob listings: batch folders that hold their ``_cursor.json``, and
-        sidecars of the one-file layout with the numbers they cover.
+        The folder of a commit record is the only one of its number, or the one
+        that the record names. Records are listed first: their folders are there by then.
         """
         gen = self.generation()
         if gen is None:
             return dict(sorted(self._plain_batches().items()))
         base = f"{self.path}/{gen}"
         found: dict[int, str] = {}
-        for cursor in self.files.glob(f"{base}/*.parquet/_cursor.json"):
-            folder = cursor.rsplit("/", 1)[0]
-            m = _BATCH_NAME.match(folder.rsplit("/", 1)[1])
-            if m:
-                found[int(m.group(1))] = f"{base}/{folder.rsplit('/', 1)[1]}"
-        for sidecar in self.files.glob(f"{base}/_cursor-*.json"):
-            meta = self.files.read_json(sidecar)
+        for folder in (c.rsplit("/", 2)[1] for c in self.files.glob(f"{base}/*.parquet/_cursor.json")):
+            if m := _BATCH_NAME.match(folder):
+                found[int(m.group(1))] = f"{base}/{folder}"
+        for meta in self._sidecars(base):
             for n in meta["files"]:
                 if meta.get("set"):
                     found[int(n)] = f"{base}/{meta['set']}/{meta['column']}={int(n)}"
                 else:
                     found[int(n)] = f"{base}/{batch_name(int(n))}"
+        records = [int(m.group(1)) for m in map(_RECORD_NAME.match, self._names(f"{base}/*.json")) if m]
+        attempts: dict[int, list[str]] = {}
+        for m in filter(None, map(_ATTEMPT_NAME.match, self._names(f"{base}/*-*.parquet"))):
+            attempts.setdefault(int(m.group(1)), []).append(m.group(0))
+        for n in records:
+            own = attempts[n] if len(attempts[n]) == 1 else [self.files.read_json(self._record(base, n))["folder"]]
+            found[n] = f"{base}/{own[0]}"
         return dict(sorted(found.items()))
 
+    def _names(self, pattern: str) -> list[str]:
+        return [path.rsplit("/", 1)[1] for path in self.files.glob(pattern)]
+
+    def _record(self, folder: str, number: int) -> str:
+        return f"{folder}/{number:0{NUMBER_WIDTH}d}.json"
+
+    def _sidecars(self, base: str) -> list[dict]:
+        return [self.files.read_json(path) for path in self.files.glob(f"{base}/_cursor-*.json")]
+
     def next_number(self) -> int:
         pub = self.published()
         return (max(pub) + 1) if pub else 1
 
-    def last_cursor(self) -> dict | None:
-        """The cursor stored with the newest published batch."""
-        pub = self.published()
-        if not pub:
+    def stored_cursor(self, number: int) -> dict | None:
+        """What was stored with a published batch; None for a batch that another tool wrote."""
+        path = self.published().get(number)
+        if path is None:
             return None
-        n = max(pub)
-        p = pub[n]
-        if self.files.exists(f"{p}/_cursor.json"):
-            return self.files.read_json(f"{p}/_cursor.json")
-        for sidecar in self.files.glob(f"{self.path}/{self.generation()}/_cursor-*.json"):
-            meta = self.files.read_json(sidecar)
-            if n in meta["files"]:
-                per = (meta.get("cursors") or {}).get(str(n))
-                return {**meta, "batch": n, "cursor": per if per is not None else meta.get("cursor")}
+        if self.files.is_dir(path) and self.files.exists(f"{path}/_cursor.json"):
+            return self.files.read_json(f"{path}/_cursor.json")
+        for meta in self._sidecars(f"{self.path}/{self.generation()}"):
+            if number in meta["files"]:
+                per = (meta.get("cursors") or {}).get(str(number))
+                return {**meta, "batch": number, "cursor": per if per is not None else meta.get("cursor")}
         return None
 
+    def last_cursor(self) -> dict | None:
+        """The cursor stored with the newest published batch."""
+        return self.stored_cursor(max(self.published(), default=0))
+
     # publishing ------------------------------------------------------------------
     def publish(
         self,
@@ -173,7 +193,8 @@ class LandingTable:
         n = int(number) if number is not None else max(taken, default=0) + 1
         if n in taken:
             raise BatchExistsError(f"batch {n} of {self.path} is already published")
-        got = self._write_batch(df, self._gen_dir(), n, self.generation(), cursor, cursor_max_of, skip_empty, extra, metrics)
+        folder = self._gen_dir()
+        got = self._write_batch(df, folder, n, self.generation(), cursor, cursor_max_of, skip_empty, extra, metrics)
         if got.number is not None:
             self._notify([n])
         return got
@@ -198,7 +219,9 @@ class LandingTable:
         extra: dict | None = None,
         metrics: dict | None = None,
     ) -> Published:
-        attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
+        data = f"{n:0{NUMBER_WIDTH}d}-{uuid.uuid4().hex}.parquet"
+        # Readers of a plain folder take every visible name in it for a batch.
+        attempt = f"{folder}/{data}" if generation else f"{folder}/_{data}"
         obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
         observed = [F.count(F.lit(1)).alias("rows")]
         if cursor_max_of:
@@ -213,9 +236,14 @@ class LandingTable:
         if rows == 0 and skip_empty:
             self.files.delete_own(attempt)
             return Published(None, 0, None, got)
-        body = {"batch": n, "generation": generation, "cursor": cursor, "rows": rows, **(extra or {})}
+        body = {"batch": n, "next_file_sequence": n + 1, "generation": generation, "cursor": cursor, "rows": rows}
+        body |= extra or {}
         self.files.write_json(f"{attempt}/_cursor.json", body)
-        self.files.move(attempt, f"{folder}/{batch_name(n)}")
+        if generation is None:
+            self.files.move(attempt, f"{folder}/{batch_name(n)}")
+        elif not self.files.create_new(self._record(folder, n), json.dumps({"folder": data})):
+            self.files.delete_own(attempt)
+            raise BatchExistsError(f"batch {n} of {self.path} is already published")
         return Published(n, rows, cursor, got)
 
     def publish_files(
@@ -354,10 +382,10 @@ class LandingTable:
 
 
 def batch_number_of_file():
-    """The batch number of the file a row was read from: ``<n>.parquet`` (a
-    batch folder or a single file) or ``<column>=<n>/`` (a published set)."""
+    """The batch number of the file a row was read from: ``<n>[-<attempt>].parquet``
+    (a batch folder or a single file) or ``<column>=<n>/`` (a published set)."""
     path = F.col("_metadata.file_path")
-    own = F.regexp_extract(path, r"/(\d{20})\.parquet(/[^/]*)?$", 1)
+    own = F.regexp_extract(path, r"/(\d{20})(-[0-9a-f]+)?\.parquet(/[^/]*)?$", 1)
     in_set = F.regexp_extract(path, r"=(\d+)/[^/]*$", 1)
     return F.when(F.length(own) > 0, own).otherwise(in_set).cast("long")
 
