@@ -196,6 +196,42 @@ def test_delimited_round_trip(spark, scratch):
     assert [c["DataType"] for c in meta["SchemaDefinition"]["Columns"]] == ["String", "Int64", "String", "String"]
 
 
+def test_text_that_reads_back_differently_and_published_numbers_are_refused(spark, scratch):
+    # Made-up rows: one holds the NULL token itself.
+    df = spark.createDataFrame([(1, "fine"), (2, "N/A")], "id long, name string")
+    with pytest.raises(Exception, match="equals the NULL token"):
+        write_delimited_batch(df, f"{scratch}/t", ["id"], Dialect())
+    # The failed attempt leaves the number free.
+    path = write_delimited_batch(df, f"{scratch}/t", ["id"], Dialect(null_token="<none>"), number=1)
+    with pytest.raises(BatchExistsError):
+        write_delimited_batch(df.limit(1), f"{scratch}/t", ["id"], Dialect(null_token="<none>"), number=1)
+    assert len(open(next(f"{path}/{n}" for n in os.listdir(path) if n.endswith(".csv"))).readlines()) > 1
+
+
+INFERRED = [
+    ([(1, 5, "a", None)], "k long, n long, v string, at int"),
+    ([(2, None, "b", None), (3, 7.0, "c", None)], "k long, n double, v string, at int"),
+    ([(4, 1, None, T0)], "k int, n int, v int, at timestamp_ntz"),
+]
+
+
+def test_types_inferred_per_batch_come_back_as_declared(spark, scratch):
+    lt = LandingTable(spark, f"{scratch}/t")
+    for rows, schema in INFERRED * 4:
+        lt.publish(spark.createDataFrame(rows, schema))
+    declared = spark.createDataFrame([], "k long, n int, v string, at timestamp_ntz").schema
+    feed = lt.read_batches(schema=declared)
+    assert feed.schema.fields[:4] == declared.fields and len(feed.inputFiles()) >= 12
+    assert feed._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 3  # one scan per schema
+    got = sorted((r["_batch_seq"], r.k, r.n, r.v, r["at"]) for r in feed.where("_batch_seq <= 3").collect())
+    assert got == [(1, 1, 5, "a", None), (2, 2, None, "b", None), (2, 3, 7, "c", None), (3, 4, 1, None, T0)]
+    for k, (value, kind) in enumerate([(2.5, "double"), (1 << 40, "long"), ("6", "string")]):
+        other = LandingTable(spark, f"{scratch}/bad{k}")
+        other.publish(spark.createDataFrame([(1, value)], f"k long, n {kind}"))
+        with pytest.raises(Exception, match="cannot hold"):
+            other.read_batches(schema=declared).collect()
+
+
 # The columns of the merchant feed, in the standard descriptor layout; it declares CRLF rows while the files use LF.
 MERCHANT_DESCRIPTOR = {
     "keyColumns": ["zone", "merchant_id"],

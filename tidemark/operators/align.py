@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +46,45 @@ def _unify(a: T.DataType, b: T.DataType, column: str) -> T.DataType:
     raise SchemaDriftError(f"column {column!r} changes type from {_name(a)} to {_name(b)}")
 
 
+def exactly(column: str, found: T.DataType, declared: T.DataType) -> Column:
+    """A column in its declared type; a value that the type cannot hold exactly fails the job.
+
+    Numbers may change to other kinds of numbers. A column of any other type that
+    differs from the declared one may hold NULLs only, as where a tool had no value to
+    infer a type from.
+    """
+    value = F.col(column)
+    if found == declared:
+        return value
+    message = F.concat(F.lit(f"column {column} is {_name(declared)}, which cannot hold "), value.cast("string"))
+    refused = F.raise_error(message).cast(declared)
+    if isinstance(found, T.NumericType) and isinstance(declared, T.NumericType):
+        cast = value.try_cast(declared)
+        # Two numbers of different kinds may compare equal after rounding, so the way back is compared.
+        same = cast.isNotNull() & cast.try_cast(found).eqNullSafe(value)
+        return F.when(value.isNull() | same, cast).otherwise(refused)
+    return F.when(value.isNull(), F.lit(None).cast(declared)).otherwise(refused)
+
+
+def align_to(frames: Sequence[DataFrame], schema: T.StructType) -> DataFrame:
+    """Union batches whose types were each inferred from the batch's own values, in the table's declared types.
+
+    Columns match by name. One that a batch lacks is NULL there, one that is not declared is left out,
+    and a missing marker means insert.
+    """
+    fields = [f for f in schema.fields if f.name != MARKER]
+    aligned = []
+    for df in frames:
+        found = {f.name: f.dataType for f in df.schema.fields}
+        columns = [
+            (exactly(f.name, found[f.name], f.dataType) if f.name in found else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in fields
+        ]
+        marker = F.coalesce(F.col(MARKER).cast("int"), F.lit(0)) if MARKER in found else F.lit(0)
+        aligned.append(df.select(*columns, marker.alias(MARKER)))
+    return reduce(DataFrame.unionByName, aligned)
+
+
 def align_batches(
     frames: Sequence[DataFrame],
     schema: T.StructType | None = None,

@@ -155,6 +155,39 @@ def sync_timestamp(
     return CycleResult(pub.number, pub.rows, new_cursor if pub.number is not None else cursor, table_dir, pub.metrics)
 
 
+def sync_late_commits(
+    spark: SparkSession,
+    source: DataFrame,
+    table_dir: str,
+    keys: Sequence[str],
+    ts_cols: Sequence[str],
+    overlap: dt.timedelta,
+) -> CycleResult:
+    """One incremental cycle that also finds rows which committed behind the cursor.
+
+    A row may become visible after others with later timestamps. The cycle
+    therefore looks at all rows from ``overlap`` before the cursor on, and at undated
+    ones, and leaves out those that a landed batch holds with the same
+    timestamps. The batches themselves are what is compared with, so a cycle that is
+    repeated after a stop sends nothing twice. The same filter on both sides
+    reaches the Parquet scans. The batch is published even when empty.
+    """
+    lt = LandingTable(spark, table_dir)
+    last = lt.last_cursor()
+    if last is None:
+        return full_load(spark, source, table_dir, keys, ts_cols)
+    mark = high_water_value(source, ts_cols)
+    since = parse_cursor(last["cursor"])
+    window = reduce(and_, [F.col(c).isNull() for c in ts_cols])
+    window = window | (passes_cursor(ts_cols, since - overlap, True) if since is not None else F.lit(True))
+    sent = lt.read_batches().where(window).select(*[F.col(c).alias(f"_sent_{c}") for c in (*keys, *ts_cols)])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_sent_{c}")) for c in (*keys, *ts_cols)])
+    fresh = source.where(window).join(sent, same, "left_anti")
+    cursor = format_cursor(mark) if mark is not None else last["cursor"]
+    pub = lt.publish(mark_by_modified(fresh, ts_cols[-1]), cursor=cursor, skip_empty=False, metrics=_kinds())
+    return CycleResult(pub.number, pub.rows, cursor, table_dir, pub.metrics)
+
+
 def take_over(
     spark: SparkSession, source: DataFrame, table_dir: str, keys: Sequence[str], ts_cols: Sequence[str], mode: str = "audit"
 ) -> DataFrame:

@@ -31,10 +31,12 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..context import Files
 from ..functions.markers import MARKER
@@ -352,34 +354,51 @@ class LandingTable:
             raise BatchGapError(f"missing batch numbers {missing[:10]} in {self.path}")
         return wanted
 
-    def read_batches(self, after: int = 0, upto: int | None = None) -> DataFrame | None:
+    def read_batches(self, after: int = 0, upto: int | None = None, schema: StructType | None = None) -> DataFrame | None:
         """A range of batches as one change feed with ``_batch_seq`` and ``_row_pos``.
 
         All batches are read in one scan whose schema merges theirs by column
         name (footers are merged by a distributed job), with the batch number
         taken from each file's path; a column a batch lacks is NULL, and a
         missing marker reads as insert. If the batch schemas cannot merge (a
-        type changed), batches are read one by one and aligned, which widens
-        losslessly or raises.
+        type changed), batches of one schema are read in one scan each and
+        aligned, which widens losslessly or raises. With ``schema``, the table's
+        declared columns, types may differ in any way as long as every value
+        fits its declared type exactly; one that does not fails the job.
         """
-        from ..operators.align import align_batches
+        from ..operators.align import align_batches, align_to
 
         paths = self.numbers_between(after, upto)
         if not paths:
             return None
+        if schema is not None:
+            own = [StructField(BATCH_SEQ, LongType()), StructField(ROW_POS, LongType())]
+            return align_to(self._scans(list(paths.values())), StructType([*schema.fields, *own]))
         try:
             merged = self.spark.read.option("mergeSchema", "true").parquet(*paths.values())
         except Exception as err:
             if "CANNOT_MERGE_SCHEMAS" not in str(err):
                 raise
-            frames = [with_positions(self.spark.read.parquet(p), n) for n, p in paths.items()]
-            return align_batches(frames)
+            return align_batches(self._scans(list(paths.values())))
         if MARKER in merged.columns:
             merged = merged.withColumn(MARKER, F.coalesce(F.col(MARKER).cast("int"), F.lit(0)))
         else:
             merged = merged.withColumn(MARKER, F.lit(0).cast("int"))
         return with_positions(merged, batch_number_of_file())
 
+    def _scans(self, paths: list[str], parallelism: int = 16) -> list[DataFrame]:
+        """One scan for each distinct schema of the batches, in order of first appearance.
+
+        All files of a batch come from one write, so one footer per batch is looked at.
+        """
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            schemas = list(pool.map(lambda path: self.spark.read.parquet(path).schema, paths))
+        groups: dict[str, tuple[StructType, list[str]]] = {}
+        for path, found in zip(paths, schemas, strict=True):
+            groups.setdefault(found.json(), (found, []))[1].append(path)
+        scans = [self.spark.read.schema(found).parquet(*same) for found, same in groups.values()]
+        return [with_positions(scan, batch_number_of_file()) for scan in scans]
+
 
 def batch_number_of_file():
     """The batch number of the file a row was read from: ``<n>[-<attempt>].parquet``
