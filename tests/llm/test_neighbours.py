@@ -38,3 +38,15 @@ def test_few_and_no_vectors(spark):
     got = nearest_neighbours(df, "key", "vec", F.col("key") == 0).orderBy("rank").collect()
     assert [(r.rank, r.vec_id) for r in got] == [(1, 2), (2, 1)]
     assert nearest_neighbours(df.where("key < 0"), "key", "vec", F.lit(True)).count() == 0
+
+
+def test_equal_distances_rank_by_id(spark):
+    # Corners of a cube around the middle: many vectors are equally far from each query.
+    rng = np.random.default_rng(3)
+    rows = rng.permutation([[a, b, c, d] for a in range(5) for b in range(5) for c in range(5) for d in range(1, 7)]).astype(float)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id long, v array<double>")
+    got = nearest_neighbours(df, "id", "v", F.col("id") < 8, k=5, recall=1.0, most_lists=1).collect()
+    for q in range(8):
+        far = np.sqrt(((rows - rows[q]) ** 2).sum(1))
+        far[q] = np.inf
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == np.lexsort((np.arange(len(rows)), far))[:5].tolist()

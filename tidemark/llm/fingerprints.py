@@ -42,6 +42,11 @@ def anchor_hashes(anchors: Column) -> Column:
     return F.array_distinct(F.transform(anchors, lambda a: a["hash"]))
 
 
+def anchor_text(anchors: Column) -> Column:
+    """All anchors as text: ``position:hash``, the hash in hexadecimal, parted by spaces."""
+    return F.array_join(F.transform(anchors, lambda a: F.concat_ws(":", a["position"], F.hex(a["hash"]))), " ")
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share (0 to 1) of the distinct anchor hashes of two texts that both have; 1 if both are empty."""
     either = F.size(F.array_union(a, b))
@@ -107,7 +112,7 @@ def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         found = found.withColumns({f"{name}_hashes": anchor_hashes(F.col(name)), f"{name}_steps": anchor_steps(F.col(name))})
     return found.select(
         "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        F.col("own").alias("fingerprint"), F.col("changed").alias("edited_fingerprint"),
+        anchor_text(F.col("own")).alias("fingerprint"), anchor_text(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own_hashes"), F.col("changed_hashes")).alias("near_edited"),
         likeness(F.col("own_hashes"), F.col("following_hashes")).alias("near_next"),
         shared_words(F.col("own_steps"), F.col("changed_steps")).alias("shared_words_edited"),

@@ -170,6 +170,7 @@ def nearest_neighbours(
         )
 
     def scan(stored: pa.Table, asking: pa.Table) -> pa.Table:
+        stored = stored.sort_by("rep")  # places are then in order of id, which decides between equal distances
         names, originals = stored.column("rep").to_numpy(), _matrix(stored.column("v"))
         turned = originals @ index.rotation
         blocks = [np.ascontiguousarray(turned[:, i : i + DIMENSIONS]) for i in range(0, turned.shape[1], DIMENSIONS)]
