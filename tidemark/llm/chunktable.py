@@ -7,6 +7,7 @@ is a lookup.
 
 from __future__ import annotations
 
+import ctypes
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
@@ -15,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_LIBC = ctypes.CDLL(None)
+
 
 def ragged_take(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of the runs ``[start, start + length)``, one run after the other."""
@@ -23,14 +26,29 @@ def ragged_take(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers live on between tasks. What they keep for later is missing for
+    the executor's other tasks.
+    """
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: int = 1, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that a slice holds ``most_bytes`` of text, or a single longer one."""
+    """Cut a batch so that a slice holds ``most_bytes`` of text, or a single longer one.
+
+    Memory that work on the slices has freed is given back at the end.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most_bytes
     cuts = np.flatnonzero(np.diff(part)) + 1
     for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
         if b > a:
             yield batch.slice(int(a), int(b - a))
+    give_back_memory()
 
 
 class Known(dict[str, "array[int]"]):

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.chunktable import ragged_take
+from tidemark.llm.chunktable import give_back_memory, ragged_take
 from tidemark.llm.staging import staged
 from tidemark.llm.tokenizers import tokenize, tokenizer_file
 
@@ -212,6 +212,8 @@ def pack_documents(
                 arrays = [pa.array(x, f.type) for x, f in zip(columns, _PIECES, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array([names[d] for d in doc[s]], kind), *arrays], ["id", *_PIECES.names])
             sequence, names, docs, held = sequence + int(number[-1]) + 1, [], [], 0
+            del index
+            give_back_memory()
 
         for batch in batches:
             kind = batch.schema.types[0]
