@@ -205,7 +205,7 @@ def test_text_that_reads_back_differently_and_published_numbers_are_refused(spar
     path = write_delimited_batch(df, f"{scratch}/t", ["id"], Dialect(null_token="<none>"), number=1)
     with pytest.raises(BatchExistsError):
         write_delimited_batch(df.limit(1), f"{scratch}/t", ["id"], Dialect(null_token="<none>"), number=1)
-    assert len(open(next(f"{path}/{n}" for n in os.listdir(path) if n.endswith(".csv"))).readlines()) > 1
+    assert read_delimited_batch(spark, path).count() == 2
 
 
 INFERRED = [
