@@ -19,6 +19,8 @@ CASES = [
     (replication.sync_cdc_all, replication.SYNC_CDC_ALL_SQL),
     (replication.sync_cdc_composite_key, replication.SYNC_CDC_COMPOSITE_KEY_SQL),
     (replication.full_load_join_query, replication.FULL_LOAD_JOIN_QUERY_SQL),
+    (replication.sync_join_query, replication.SYNC_JOIN_QUERY_SQL),
+    (logs.account_exposure_daily, logs.ACCOUNT_EXPOSURE_DAILY_SQL),
     (replication.sync_cdc_first_cycle, replication.SYNC_CDC_FIRST_CYCLE_SQL),
     (feed.replay_feed_latest, feed.REPLAY_FEED_LATEST_SQL),
     (feed.replay_feed_as_of, feed.REPLAY_FEED_AS_OF_SQL),

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.markers import CHANGE_OPS, OP_DELETE, OP_INSERT, OP_UPDATE, OP_UPDATE_BEFORE, op_name
@@ -228,3 +228,42 @@ def history(log: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
         ended.isNull().alias("is_current"),
     )
 
+
+
+def daily_totals(log: DataFrame, keys: Sequence[str], group: str, sums: Sequence[str]) -> DataFrame:
+    """Keys alive at the end of every day, counted by ``group``, with the totals of ``sums``.
+
+    Returns ``day``, ``group``, ``n`` and the sums, for each day of the log and each value
+    that some key has then. A key whose first row is a delete or the image before an update was there
+    from the start. The log is reduced to a row per key and changed day first; such a row takes
+    the key out of its old total and adds it to the new one, and running sums
+    over the days give the totals. No step holds more than one row per day for any key or group.
+    """
+    images = log.where(F.col(OP).isin(OP_UPDATE_BEFORE, *CHANGE_OPS)).withColumn("day", F.to_date(TIME))
+    first, last = images.agg(F.min("day"), F.max("day")).first()
+    values = F.struct(F.col(group).alias("group"), *[F.col(c) for c in sums])
+    row = F.struct(F.col(LSN), F.col(SEQ), F.col(OP).alias("op"), values.alias("v"))
+    per_day = images.groupBy(*keys, "day").agg(F.min(row).alias("start"), F.max(F.when(F.col(OP) != OP_UPDATE_BEFORE, row)).alias("end"))
+    days = Window.partitionBy(*keys).orderBy("day")
+    known = per_day.select(
+        *keys, "day", F.row_number().over(days).alias("nth"), F.max("end").over(days).alias("end"),
+        F.min("start").over(Window.partitionBy(*keys)).alias("start"),
+    )
+    original = F.when(F.col("start.op").isin(OP_DELETE, OP_UPDATE_BEFORE), F.col("start.v"))
+    after = F.when(F.col("end").isNull(), original).when(F.col("end.op") != OP_DELETE, F.col("end.v"))
+    states = known.select(*keys, "day", "nth", original.alias("original"), after.alias("after"))
+    before = F.when(F.col("nth") == 1, F.col("original")).otherwise(F.lag("after").over(days))
+    begins = F.when(F.col("nth") == 1, F.col("original"))
+    moves = states.select("day", "after", before.alias("before"), begins.alias("begins")).select(
+        F.explode(F.array(
+            F.struct("day", F.lit(1).alias("sign"), F.col("after").alias("v")),
+            F.struct("day", F.lit(-1).alias("sign"), F.col("before").alias("v")),
+            F.struct(F.lit(first).cast("date").alias("day"), F.lit(1).alias("sign"), F.col("begins").alias("v")),
+        )).alias("m")
+    ).where("m.v IS NOT NULL")
+    signed = [F.sum(F.when(F.col("m.sign") > 0, F.col(f"m.v.{c}")).otherwise(-F.col(f"m.v.{c}"))).alias(c) for c in sums]
+    changes = moves.groupBy(F.col("m.day").alias("day"), F.col("m.v.group").alias("group")).agg(F.sum("m.sign").alias("n"), *signed)
+    by_group = Window.partitionBy("group").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_group), 1), F.lit(last).cast("date"))
+    totals = changes.select("group", *[F.sum(c).over(by_group).alias(c) for c in ("n", *sums)], F.sequence("day", until).alias("days"))
+    return totals.where("n > 0").select(F.explode("days").alias("day"), F.col("group").alias(group), "n", *sums)

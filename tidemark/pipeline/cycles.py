@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lsn import lsn_bytes, lsn_text
-from ..functions.markers import DELETE, INSERT, MARKER, UPDATE, OP_DELETE, OP_UPDATE_BEFORE, marker_of_op
+from ..functions.keys import null_safe_on, prefixed
+from ..functions.markers import DELETE, INSERT, MARKER, UPDATE, UPSERT, OP_DELETE, OP_UPDATE_BEFORE, marker_of_op
 from ..functions.ordering import with_global_index
 from ..functions.timefmt import format_cursor, parse_cursor
 from ..operators import cdc
@@ -188,6 +189,79 @@ def sync_late_commits(
     return CycleResult(pub.number, pub.rows, cursor, table_dir, pub.metrics)
 
 
+def sync_with_deletes(
+    spark: SparkSession, source: DataFrame, table_dir: str, keys: Sequence[str], ts_cols: Sequence[str], replica: DataFrame | None
+) -> CycleResult:
+    """One incremental cycle that also delivers deletes, which no timestamp tells.
+
+    ``replica`` holds what all earlier batches add up to, None before the first.
+    A key that it holds and the source no longer shows was deleted; only the key
+    columns of both sides are read for that. Changed rows are marked update if the
+    replica holds their key, else insert. The source is read twice, so it should be
+    a snapshot. The batch is published even when empty.
+    """
+    lt = LandingTable(spark, table_dir)
+    last = lt.last_cursor()
+    if last is None or replica is None:
+        return full_load(spark, source, table_dir, keys, ts_cols)
+    seen, mark = parse_cursor(last["cursor"]), high_water_value(source, ts_cols)
+    changed = source if seen is None else source.where(passes_cursor(ts_cols, seen))
+    theirs = ["_held_" + k for k in keys]
+    held = prefixed(replica, keys, "_held_").withColumn("_held", F.lit(True))
+    marked = changed.join(held, null_safe_on(changed, held, keys, theirs), "left").select(
+        *source.columns, F.when(F.col("_held"), UPDATE).otherwise(INSERT).cast("int").alias(MARKER)
+    )
+    shown = source.select(*keys)
+    gone = held.join(shown, null_safe_on(shown, held, keys, theirs), "left_anti")
+    deletes = gone.select(*[F.col(t).alias(k) for k, t in zip(keys, theirs, strict=True)], F.lit(DELETE).cast("int").alias(MARKER))
+    cursor = format_cursor(max(t for t in (seen, mark) if t is not None)) if seen or mark else None
+    batch = marked.unionByName(deletes, allowMissingColumns=True)
+    pub = lt.publish(batch, cursor=cursor, skip_empty=False, metrics=_kinds())
+    return CycleResult(pub.number, pub.rows, cursor, table_dir, pub.metrics)
+
+
+def changed_through(spark: SparkSession, query: str, name: str, ts_cols: Sequence[str], since: dt.datetime) -> DataFrame:
+    """The rows of ``query`` that come from rows of table ``name`` changed at or after ``since``.
+
+    The query runs unchanged, on a table expression of that name which holds the changed rows only.
+    """
+    later = " OR ".join(f"`{c}` >= TIMESTAMP_NTZ '{since.isoformat(sep=' ')}'" for c in ts_cols)
+    return spark.sql(f"WITH `{name}` AS (SELECT * FROM `{name}` WHERE {later}) SELECT * FROM ({query})")
+
+
+def join_cycle(
+    spark: SparkSession, spec: TableSpec, landing: str, joined: dict[str, Sequence[str]], state: dict | None = None
+) -> CycleResult:
+    """One cycle of a spec whose base query joins tables: it sends each row that changed through any of them.
+
+    The spec's timestamp keys tell when the main table's row changed; ``joined``
+    names the other tables with their timestamp columns. Rows that only changed
+    through those are marked insert-or-update, as nothing tells whether
+    they were joined before. The joins must be inner ones, and rows that leave the
+    result are not found. The new cursor is taken before the rows, and rows on a cursor are sent again.
+    """
+    reason = validate_spec(spark, spec)
+    if reason is not None:
+        raise ValueError(f"spec {spec.spec_id} cannot run: {reason}")
+    state, table_dir, stamps = state or spec_progress(spark, spec, landing), spec_dir(spec, landing), spec.timestamp_keys
+    source, since = spark.sql(spec.base_query), parse_cursor(state["cursor"])
+    marks = [high_water_value(source, stamps), *[high_water_value(spark.table(t), cols) for t, cols in joined.items()]]
+    cursor = format_cursor(max((m for m in marks if m is not None), default=since))
+    if since is None:
+        return full_load(spark, source, table_dir, spec.keys, cursor=cursor)
+    own = passes_cursor(stamps, since, inclusive=True)
+    batch = timestamp_extract(source.where(own), stamps, None, None, spec.mode, condition=spec.condition)
+    others = [changed_through(spark, spec.base_query, name, cols, since).where(~own) for name, cols in joined.items()]
+    if others:
+        through = reduce(DataFrame.unionByName, others)
+        through = through.dropDuplicates(spec.keys) if len(others) > 1 else through
+        batch = batch.unionByName(through.withColumn(MARKER, F.lit(UPSERT).cast("int")))
+    lt = LandingTable(spark, table_dir)
+    lt.ensure_descriptor(spec.keys)
+    pub = lt.publish(batch, cursor=cursor, number=int(state["next_file_sequence"]), skip_empty=False, metrics=_kinds())
+    return CycleResult(pub.number, pub.rows, cursor, table_dir, pub.metrics)
+
+
 def take_over(
     spark: SparkSession, source: DataFrame, table_dir: str, keys: Sequence[str], ts_cols: Sequence[str], mode: str = "audit"
 ) -> DataFrame:

@@ -170,6 +170,15 @@ def daily_cdc_cycles(spark: SparkSession, root: str, landing: str | None = None)
     )
 
 
+def account_exposure_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts, credit limits and balances per status at the end of every day."""
+    totals = cdc.daily_totals(table(spark, root, "account_cdc"), ["account_id"], "status", ["credit_limit", "balance"])
+    return totals.select(
+        "day", "status", F.col("n").alias("accounts"),
+        F.col("credit_limit").cast("decimal(28,2)").alias("total_credit_limit"), F.col("balance").cast("decimal(28,2)").alias("total_balance"),
+    )
+
+
 # Reference SQL for the log jobs.
 _DISTINCT_LOG = "(SELECT DISTINCT * FROM account_cdc)"
 _JANUARY_RANGE = """(SELECT min(start_lsn) FROM account_cdc WHERE commit_time >= TIMESTAMP '2026-01-01')
@@ -275,3 +284,18 @@ SELECT r.d AS cycle_day, row_number() OVER (ORDER BY r.d) AS batch_seq, r.to_lsn
        (SELECT count(*) FROM n WHERE n.d = r.d AND op = 'delete') AS deletes
 FROM rng r WHERE EXISTS (SELECT 1 FROM c WHERE c.d = r.d)
 """
+
+ACCOUNT_EXPOSURE_DAILY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM account_cdc WHERE operation BETWEEN 1 AND 4),
+days AS (SELECT CAST(unnest(range(min(commit_time)::DATE::TIMESTAMP, max(commit_time)::DATE + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM c),
+v AS (SELECT *, row_number() OVER w AS n FROM c WINDOW w AS (PARTITION BY account_id ORDER BY start_lsn, seqval, operation)),
+-- The state before the first row counts as a version that ends there.
+s AS (SELECT account_id, ''::BLOB AS start_lsn, ''::BLOB AS seqval, TIMESTAMP '1970-01-01' AS commit_time, 2 AS operation, status, credit_limit, balance
+      FROM v WHERE n = 1 AND operation IN (1, 3)
+      UNION ALL SELECT account_id, start_lsn, seqval, commit_time, operation, status, credit_limit, balance FROM c WHERE operation <> 3),
+e AS (SELECT day, account_id, arg_max(struct_pack(operation, status, credit_limit, balance), (start_lsn, seqval)) AS x
+      FROM days JOIN s ON s.commit_time < day + INTERVAL 1 DAY GROUP BY ALL)
+SELECT day, x.status AS status, count(*) AS accounts, CAST(sum(x.credit_limit) AS DECIMAL(28,2)) AS total_credit_limit,
+       CAST(sum(x.balance) AS DECIMAL(28,2)) AS total_balance
+FROM e WHERE x.operation <> 1 GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from ..functions.markers import MARKER
 from ..operators import cdc
 from ..pipeline.cycles import (
     full_load,
+    join_cycle,
     log_cycle,
     run_project,
     snapshot_cycle,
@@ -71,6 +72,13 @@ def full_load_join_query(spark: SparkSession, root: str, landing: str | None = N
     return _read_batch(spark, table_dir, res.batch)
 
 
+def sync_join_query(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
+    """Next cycle of that join, cursor 2026-04-01, batch 2: rows that changed through the transaction or its merchant."""
+    state = {"next_file_sequence": 2, "cursor": "2026-04-01T00:00:00.0000000"}
+    res = join_cycle(spark, _spec(spark, root, 8), landing or new_run_dir(spark, "join-cycle"), {"merchant": AUDIT}, state)
+    return _read_batch(spark, res.table_dir, res.batch)
+
+
 def sync_cdc_first_cycle(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
     """First cycle of the log-based spec: its newest-position query, then its full query as batch 1."""
     spec = _spec(spark, root, 15)
@@ -268,3 +276,13 @@ SELECT status, account_id,
        CAST(CASE WHEN operation IN (1, 3) THEN 2 WHEN first_op IN (1, 3) THEN 1 ELSE 0 END AS INTEGER) AS __rowMarker__
 FROM r WHERE back = 1 AND (first_op IN (1, 3) OR operation IN (2, 4))
 """
+
+SYNC_JOIN_QUERY_SQL = """
+WITH j AS (SELECT t.txn_id, t.amount, t.currency_code, t.created_on, t.modified_on, m.merchant_name, m.category_code,
+                  coalesce(t.created_on >= TIMESTAMP '2026-04-01', false) OR coalesce(t.modified_on >= TIMESTAMP '2026-04-01', false) AS own,
+                  coalesce(m.created_on >= TIMESTAMP '2026-04-01', false) OR coalesce(m.modified_on >= TIMESTAMP '2026-04-01', false) AS other
+           FROM card_txn t JOIN merchant m ON t.merchant_id = m.merchant_id)
+SELECT txn_id, amount, currency_code, created_on, modified_on, merchant_name, category_code,
+       CAST(CASE WHEN NOT own THEN 4 WHEN modified_on IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS __rowMarker__
+FROM j WHERE own OR other
+"""

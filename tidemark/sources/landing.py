@@ -6,6 +6,7 @@ Layout of a table folder::
     <table>/_generation.json          {"generation": "<id>"}: the current load generation
     <table>/<generation>/00000000000000000001-<attempt>.parquet/   part files + _cursor.json
     <table>/<generation>/00000000000000000001.json                 commit record: names the folder
+    <table>/<generation>/folded-00000000000000000030.json          fold record: names the snapshot of batches 1 to 30
     <table>/notices/<generation>-<n>.json               written after a publish, for streaming consumers
 
 A batch is written, cursor included, to a folder of its own. Creating the
@@ -13,6 +14,7 @@ commit record, which only works if there is none for the number, publishes it.
 No folder is renamed, so on every store a reader sees all of a batch or
 nothing, a crashed attempt leaves the number free, and of two writers one gets it.
 Number and cursor of the next cycle come from the newest published batch.
+A fold record puts a snapshot in the place of all batches up to its number, at once for every reader.
 A reload starts a new generation once its batch 1 is complete: the earlier
 batches stay on disk but are no longer readable through this class, and
 consumers that see the generation change rebuild their replica. Two other
@@ -46,6 +48,7 @@ NUMBER_WIDTH = 20
 _BATCH_NAME = re.compile(r"^(\d{20})\.parquet$")
 _ATTEMPT_NAME = re.compile(r"^(\d{20})-[0-9a-f]+\.parquet$")
 _RECORD_NAME = re.compile(r"^(\d{20})\.json$")
+_FOLD_NAME = re.compile(r"^folded-(\d{20})\.json$")
 BATCH_SEQ = "_batch_seq"
 ROW_POS = "_row_pos"
 
@@ -58,6 +61,10 @@ class BatchGapError(RuntimeError):
     """A batch number is missing: nothing past it may be applied."""
 
 
+class BatchFoldedError(BatchGapError):
+    """Batches after the given one were folded into a snapshot: start again from that."""
+
+
 class BatchExistsError(RuntimeError):
     """The batch number is published, and consumers may have applied it."""
 
@@ -75,6 +82,7 @@ class LandingTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.files = Files(spark)
+        self._written: set[str] = set()
 
     # descriptor and generation -------------------------------------------------
     def descriptor(self) -> dict | None:
@@ -134,15 +142,31 @@ class LandingTable:
                     found[int(n)] = f"{base}/{meta['set']}/{meta['column']}={int(n)}"
                 else:
                     found[int(n)] = f"{base}/{batch_name(int(n))}"
-        records = [int(m.group(1)) for m in map(_RECORD_NAME.match, self._names(f"{base}/*.json")) if m]
+        names = self._names(f"{base}/*.json")
+        records = [int(m.group(1)) for m in map(_RECORD_NAME.match, names) if m]
+        folded = self._last_fold(names)
         attempts: dict[int, list[str]] = {}
         for m in filter(None, map(_ATTEMPT_NAME.match, self._names(f"{base}/*-*.parquet"))):
             attempts.setdefault(int(m.group(1)), []).append(m.group(0))
         for n in records:
             own = attempts[n] if len(attempts[n]) == 1 else [self.files.read_json(self._record(base, n))["folder"]]
             found[n] = f"{base}/{own[0]}"
+        if folded:
+            snapshot = self.files.read_json(self._fold_record(base, folded))["folder"]
+            found = {n: path for n, path in found.items() if n > folded} | {folded: f"{base}/{snapshot}"}
         return dict(sorted(found.items()))
 
+    def _last_fold(self, names: list[str]) -> int:
+        return max((int(m.group(1)) for m in map(_FOLD_NAME.match, names) if m), default=0)
+
+    def _fold_record(self, folder: str, number: int) -> str:
+        return f"{folder}/folded-{number:0{NUMBER_WIDTH}d}.json"
+
+    def folded(self) -> int:
+        """The number up to which batches were folded into a snapshot; 0 if none were."""
+        gen = self.generation()
+        return 0 if gen is None else self._last_fold(self._names(f"{self.path}/{gen}/folded-*.json"))
+
     def _names(self, pattern: str) -> list[str]:
         return [path.rsplit("/", 1)[1] for path in self.files.glob(pattern)]
 
@@ -193,7 +217,7 @@ class LandingTable:
         """
         taken = self.published()
         n = int(number) if number is not None else max(taken, default=0) + 1
-        if n in taken:
+        if n in taken or (number is not None and n <= self.folded()):
             raise BatchExistsError(f"batch {n} of {self.path} is already published")
         folder = self._gen_dir()
         got = self._write_batch(df, folder, n, self.generation(), cursor, cursor_max_of, skip_empty, extra, metrics)
@@ -209,6 +233,52 @@ class LandingTable:
         self._notify([1])
         return got
 
+    def publish_fold(self, snapshot: DataFrame, number: int, quarantine: DataFrame) -> None:
+        """Put ``snapshot`` in the place of all batches up to ``number``, with the cursor of that batch.
+
+        ``quarantine`` holds their rows that were never applied; it is kept
+        beside the snapshot. Readers see the old batches until the fold record is
+        there, and the snapshot from then on. The old batches stay on disk for
+        readers that have begun; see ``remove_folded``.
+        """
+        gen = self.generation()
+        if gen is None:
+            raise ValueError(f"{self.path} holds another tool's files, which are left as they are")
+        base, attempt = f"{self.path}/{gen}", uuid.uuid4().hex
+        data, aside = f"{number:0{NUMBER_WIDTH}d}-{attempt}.parquet", f"_quarantine-{attempt}"
+        cursor = self.stored_cursor(number) or {}
+        quarantine.write.parquet(f"{base}/{aside}")
+        snapshot.write.parquet(f"{base}/{data}")
+        kept = {k: cursor[k] for k in ("cursor", "kind") if k in cursor}
+        body = {"batch": number, "next_file_sequence": number + 1, "generation": gen, "folded": True, **kept}
+        self.files.write_json(f"{base}/{data}/_cursor.json", body)
+        record = json.dumps({"folder": data, "quarantine": aside})
+        if not self.files.create_new(self._fold_record(base, number), record):
+            self.files.delete_own(f"{base}/{data}")
+            self.files.delete_own(f"{base}/{aside}")
+
+    def quarantined(self) -> DataFrame | None:
+        """Rows of folded batches that were never applied; None if nothing was folded."""
+        base = f"{self.path}/{self.generation()}"
+        records = [self.files.read_json(path) for path in self.files.glob(f"{base}/folded-*.json")]
+        paths = [f"{base}/{r['quarantine']}" for r in records]
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths) if paths else None
+
+    def remove_folded(self) -> list[str]:
+        """Delete folded batches that this object wrote, once nobody reads them; returns the folders that others wrote."""
+        base, shown = f"{self.path}/{self.generation()}", set(self.published().values())
+        old = []
+        for path in self.files.glob(f"{base}/*.parquet") + self.files.glob(f"{base}/_set-*/*=*"):
+            number = _batch_in_path(path)
+            mine = f"{base}/{path.rsplit(f'/{self.generation()}/', 1)[1]}"
+            if number is None or number > self.folded() or mine in shown:
+                continue
+            if mine in self._written:
+                self.files.delete_own(mine)
+            else:
+                old.append(mine)
+        return old
+
     def _write_batch(
         self,
         df: DataFrame,
@@ -224,6 +294,7 @@ class LandingTable:
         data = f"{n:0{NUMBER_WIDTH}d}-{uuid.uuid4().hex}.parquet"
         # Readers of a plain folder take every visible name in it for a batch.
         attempt = f"{folder}/{data}" if generation else f"{folder}/_{data}"
+        self._written.add(attempt)
         obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
         observed = [F.count(F.lit(1)).alias("rows")]
         if cursor_max_of:
@@ -292,20 +363,30 @@ class LandingTable:
         self._notify(numbers)
         return numbers
 
-    def publish_set(self, df: DataFrame, batch_col: str, cursors: dict[int, str] | None = None) -> list[int]:
+    def publish_set(
+        self, df: DataFrame, batch_col: str, cursors: dict[int, str] | None = None, order_col: str | None = None
+    ) -> list[int]:
         """Publish many consecutive batches in one write, partitioned by ``batch_col``.
 
         No file is renamed (renames are copies on object stores): the batches
         stay in the partition folders of one set, and a sidecar written last
         lists their numbers and cursors. Range partitioning on the batch
-        number keeps each batch in few files.
+        number keeps each batch in few files; with ``order_col`` rows are also
+        in its order, and a large batch is spread over several tasks. A number
+        that has a cursor but no rows becomes an empty batch.
         """
         base = self._gen_dir()
         name = f"_set-{uuid.uuid4().hex[:12]}"
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        df.repartitionByRange(n, batch_col).write.partitionBy(batch_col).parquet(f"{base}/{name}")
+        order = [batch_col, *([order_col] if order_col else [])]
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).write.partitionBy(batch_col).parquet(f"{base}/{name}")
         prefix = f"{batch_col}="
         numbers = sorted(int(x[len(prefix):]) for x in self.files.list_names(f"{base}/{name}") if x.startswith(prefix))
+        for empty in sorted(set(cursors or {}) - set(numbers)):
+            df.drop(batch_col).limit(0).write.parquet(f"{base}/{name}/{prefix}{empty}")
+            numbers.append(empty)
+        numbers.sort()
+        self._written.update(f"{base}/{name}/{prefix}{k}" for k in numbers)
         if numbers:
             self.files.write_json(
                 f"{base}/_cursor-{numbers[-1]:0{NUMBER_WIDTH}d}.json",
@@ -345,8 +426,15 @@ class LandingTable:
         return self.spark.read.parquet(path)
 
     def numbers_between(self, after: int = 0, upto: int | None = None) -> dict[int, str]:
-        """Published batches after ``after`` up to ``upto``; fails on a gap."""
-        pub = self.published()
+        """Published batches after ``after`` up to ``upto``; fails on a gap.
+
+        From the start (0) that is the snapshot of folded batches, if any, and what
+        follows. Batches after a folded one are no longer there one by one.
+        """
+        folded, pub = self.folded(), self.published()
+        if folded and (0 < after < folded or (upto is not None and upto < folded)):
+            raise BatchFoldedError(f"batches up to {folded} of {self.path} are folded into a snapshot")
+        after = max(after, folded - 1) if folded else after
         wanted = {n: p for n, p in pub.items() if n > after and (upto is None or n <= upto)}
         last = upto if upto is not None else (max(wanted) if wanted else after)
         missing = [n for n in range(after + 1, last + 1) if n not in wanted]
@@ -400,6 +488,12 @@ class LandingTable:
         return [with_positions(scan, batch_number_of_file()) for scan in scans]
 
 
+def _batch_in_path(path: str) -> int | None:
+    """The batch number of a batch folder."""
+    found = re.search(r"/(\d{20})(-[0-9a-f]+)?\.parquet$|=(\d+)$", path)
+    return int(found.group(1) or found.group(3)) if found else None
+
+
 def batch_number_of_file():
     """The batch number of the file a row was read from: ``<n>[-<attempt>].parquet``
     (a batch folder or a single file) or ``<column>=<n>/`` (a published set)."""
