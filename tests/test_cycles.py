@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.context import Files
-from tidemark.pipeline.cycles import full_load, run_project, spec_cycle, spec_dir, spec_progress, sync_late_commits
+from tidemark.functions.timefmt import parse_cursor
+from tidemark.pipeline.consumer import sync_replica
+from tidemark.pipeline.cycles import full_load, join_cycle, run_project, spec_cycle, spec_dir, spec_progress
+from tidemark.pipeline.cycles import sync_late_commits, sync_with_deletes
 from tidemark.pipeline.specs import TableSpec
 from tidemark.sources.landing import LandingTable
+from tidemark.sources.replica import Replica
 
 T0 = dt.datetime(2026, 1, 1)
 SRC = "k long, v string, created_on timestamp_ntz, modified_on timestamp_ntz"
@@ -198,3 +202,42 @@ def test_a_failed_reload_leaves_the_table_readable(spark, scratch):
     with pytest.raises(Exception, match="broken source"):
         full_load(spark, good.withColumn("v", F.raise_error(F.lit("broken source"))), f"{scratch}/t", ["k"])
     assert LandingTable(spark, f"{scratch}/t").read_batches().count() == 1
+
+
+def test_timestamp_cycles_with_deletes_follow_the_source(spark, scratch):
+    day = dt.timedelta(days=1)
+    polls = [
+        [],
+        [(1, "a", T0), (2, "b", T0), (None, "n", T0)],
+        [(1, "a", T0), (2, "b2", T0 + day)],
+        [],
+        [(2, "back", T0 + 2 * day)],
+    ]
+    replica = Replica(spark, f"{scratch}/replica")
+    for n, shown in enumerate(polls, start=1):
+        source = spark.createDataFrame(shown, "k long, v string, changed_on timestamp_ntz")
+        res = sync_with_deletes(spark, source, f"{scratch}/t", ["k"], ["changed_on"], replica.read() if n > 1 else None)
+        sync_replica(spark, f"{scratch}/t", replica.path, ["k"], ["v", "changed_on"])
+        assert res.batch == n
+        got = replica.read().select("k", "v", "changed_on").collect()
+        assert sorted(map(tuple, got), key=str) == sorted(shown, key=str)
+    marks = [{r["k"]: r["__rowMarker__"] for r in LandingTable(spark, f"{scratch}/t").read_batch(n).collect()} for n in (2, 3, 4, 5)]
+    assert marks == [{1: 0, 2: 0, None: 0}, {2: 1, None: 2}, {1: 2, 2: 2}, {2: 0}]
+
+
+def test_join_cycle_finds_changes_on_both_sides(spark, scratch):
+    """A replica of the joined rows from before the cursor, with the batch applied, equals the join of today."""
+    since, side = T0 + dt.timedelta(days=5), "s long, name string, created_on timestamp_ntz, modified_on timestamp_ntz"
+    late = since + dt.timedelta(days=1)
+    main = [(k, s, T0, None) for k, s in ((1, 1), (2, 2), (3, 3), (4, None))] + [(5, 1, since, None), (6, 2, T0, late), (7, 3, None, None)]
+    names = [(1, "one", T0, None), (2, "two", T0, late), (3, "three", late, None)]
+    spark.createDataFrame(main, "k long, s long, created_on timestamp_ntz, modified_on timestamp_ntz").createOrReplaceTempView("join_main")
+    spark.createDataFrame(names, side).createOrReplaceTempView("join_side")
+    query = "SELECT m.k, m.created_on, m.modified_on, x.name FROM join_main m JOIN join_side x ON m.s = x.s"
+    s = spec(7, "joined", "condition", base_query=query)
+    res = join_cycle(spark, s, scratch, {"join_side": ["created_on", "modified_on"]}, {"next_file_sequence": 2, "cursor": since.isoformat()})
+    batch = LandingTable(spark, res.table_dir).read_batch(2).collect()
+    assert sorted((r["k"], r["name"], r["__rowMarker__"]) for r in batch) == [
+        (2, "two", 4), (3, "three", 4), (5, "one", 0), (6, "two", 1), (7, "three", 4),
+    ]
+    assert parse_cursor(res.cursor) == late
