@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.changes import replay
-from tidemark.pipeline.consumer import fold_batches, sync_replica
+from tidemark.operators.changes import replay, row_versions, version_at
+from tidemark.pipeline.consumer import fold_batches, replica_as_of, sync_replica
 from tidemark.sources.landing import BatchExistsError, BatchFoldedError, LandingTable
 from tidemark.sources.replica import Replica
 
@@ -82,7 +82,7 @@ def test_only_own_folded_folders_are_removed(spark, scratch):
     assert later.remove_folded() == [old[1], old[2]]
     assert lt.files.exists(old[1]) and len(lt.files.glob(f"{scratch}/*/*.parquet")) == 3
     assert lt.remove_folded() == [] and not lt.files.exists(old[1])
-    assert lt.read_batches().count() == 3
+    assert held(lt.read_batches()) == [(1, "again"), (2, "b3"), (3, "c"), (None, "n")]
 
 
 def test_sets_keep_order_and_empty_batches(spark, scratch):
@@ -92,3 +92,22 @@ def test_sets_keep_order_and_empty_batches(spark, scratch):
     feed = lt.read_batches()
     assert [r["pos"] for r in feed.orderBy("_batch_seq", "_row_pos").collect()] == list(range(2000))
     assert list(lt.published()) == [1, 2] and lt.read_batch(2).count() == 0
+
+
+def test_replica_after_any_batch(spark, scratch):
+    """From a kept version and the batches since, from the batches alone, and from the versions of single rows."""
+    lt = landed(spark, f"{scratch}/t", BATCHES[:2])
+    rep = f"{scratch}/replica"
+    sync_replica(spark, lt.path, rep, ["k"], ["v"], buckets=4)
+    for batch in BATCHES[2:]:
+        lt.publish(spark.createDataFrame(batch, BATCH).coalesce(1))
+    sync_replica(spark, lt.path, rep, ["k"], ["v"])
+    feed = lt.read_batches()
+    versions = row_versions(feed, ["k"], ["v"])
+    assert [Replica(spark, rep).version_at(n, lt.generation()) for n in (1, 2, 3, 4)] == [None, (1, 2), (1, 2), (2, 4)]
+    for n in range(1, 5):
+        expected = held(replay(feed, ["k"], ["v"], upto=n))
+        assert held(replica_as_of(spark, lt.path, rep, ["k"], ["v"], n)) == expected
+        assert held(version_at(versions, n)) == expected
+    files = replica_as_of(spark, lt.path, rep, ["k"], ["v"], 3).inputFiles()
+    assert not any(f"/{n:020d}-" in f for f in files for n in (1, 2, 4)) and any(f"/{3:020d}-" in f for f in files)

@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidemark.context import Files
 from tidemark.operators.changes import replay
+from tidemark.sources.replica import Replica
 from tidemark.streaming.apply import stream_apply
 from tidemark.streaming.feed import stream_dedupe, stream_extract
 from tidemark.streaming.logs import stream_hourly_counts, stream_log_replica
@@ -63,6 +65,24 @@ def test_ordered_apply_out_of_order_repeats_and_restart(spark, scratch):
     assert as_set(final, COLS) == as_set(expected_replica(spark, rows), COLS)
 
 
+def test_received_rows_are_kept_only_while_batches_wait(spark, scratch):
+    """Twelve micro-batches, one number missing until the end: only what lies above the gap stays on disk."""
+    def change(b, k, m=0):
+        return (b, b, "Z", k, f"m{b}", None, None, None, m, T0)
+
+    src, state, keys = f"{scratch}/src", f"{scratch}/state", ["zone", "merchant_id"]
+    first = [change(1, 1), change(2, 2), change(3, 1, 2), change(2, 2), change(1, 1), change(4, 3), change(5, 4), change(3, 1, 2), change(7, 2), change(8, 5)]
+    land(spark, src, [[r] for r in first])
+    rows = stream_apply(spark, src, state, keys, ["merchant_name"], max_files_per_trigger=1).collect()
+    assert {(r["merchant_id"], r["merchant_name"]) for r in rows} == {(2, "m2"), (3, "m4"), (4, "m5")}
+    files = Files(spark)
+    assert [p.rsplit("=", 1)[1] for p in files.glob(f"{state}/received/*/*=*")] == ["7", "8"]
+    land(spark, src, [[change(6, 1)], [change(2, 6)]])
+    rows = stream_apply(spark, src, state, keys, ["merchant_name"], max_files_per_trigger=1).collect()
+    assert {(r["merchant_id"], r["merchant_name"]) for r in rows} == {(1, "m6"), (2, "m7"), (3, "m4"), (4, "m5"), (5, "m8"), (6, "m2")}
+    assert Replica(spark, f"{state}/replica").current()["waiting"] == {}
+
+
 def test_dedupe_across_restarts(spark, scratch):
     rows = feed_rows()
     src, out = f"{scratch}/src", f"{scratch}/out"

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import null_safe_on, prefixed
@@ -81,6 +81,27 @@ def replay(
     )
 
 
+def row_versions(changes: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """Every state of every key over a feed, with the batches between which it holds.
+
+    A row holds from ``first_batch`` until before ``end_batch`` (NULL: still);
+    ``deleted`` tells whether a delete ended it. ``version_at`` reads the table after
+    any batch from this, and a key takes one row per batch that writes it.
+    """
+    last = compact_changes(changes, keys, payload)
+    following = Window.partitionBy(*keys).orderBy(BATCH)
+    return last.select(
+        *keys, *payload, F.col(MARKER), F.col(BATCH).alias("first_batch"), F.lead(BATCH).over(following).alias("end_batch"),
+        F.coalesce(F.lead(MARKER).over(following) == DELETE, F.lit(False)).alias("deleted"),
+    ).where(F.col(MARKER) != DELETE).drop(MARKER)
+
+
+def version_at(versions: DataFrame, batch: int) -> DataFrame:
+    """The table as it stood after ``batch``, from its ``row_versions``."""
+    held = versions.where((F.col("first_batch") <= batch) & (F.col("end_batch").isNull() | (F.col("end_batch") > batch)))
+    return held.withColumnRenamed("first_batch", LAST_BATCH).drop("end_batch", "deleted")
+
+
 def apply_changes(
     target: DataFrame,
     changes: DataFrame,

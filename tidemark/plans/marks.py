@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..context import new_run_dir
 from ..functions.timefmt import cursor_text, ntz
+from ..operators import keycheck
 from ..operators.extract import passes_cursor
 from ..operators.keycheck import check_keys as key_check
 from ..operators.watermark import high_water_audit as audit_mark
 from ..operators.watermark import high_water as multi_mark
-from .common import table
+from .common import SOURCE_TABLES, table
 
 AUDIT_TABLES = ("card_txn", "card", "card_account", "card_payment", "merchant", "card_type")
 
@@ -92,6 +96,19 @@ CHECK_KEYS_SQL = " UNION ALL ".join(
 )
 
 
+def discover_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every smallest column set that could be the replication key of a source table; NULL where there is none."""
+    run = new_run_dir(spark, "keys")
+
+    def search(name: str) -> list[tuple[str, str | None, int]]:
+        keys = keycheck.discover_keys(table(spark, root, name), f"{run}/{name}")
+        return [(name, ",".join(k), len(k)) for k in keys] or [(name, None, 0)]
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        found = [row for rows in pool.map(search, SOURCE_TABLES) for row in rows]
+    return spark.createDataFrame(found, "table_name string, key_columns string, column_count int")
+
+
 def changed_since(
     spark: SparkSession,
     root: str,

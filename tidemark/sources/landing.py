@@ -148,7 +148,7 @@ class LandingTable:
         attempts: dict[int, list[str]] = {}
         for m in filter(None, map(_ATTEMPT_NAME.match, self._names(f"{base}/*-*.parquet"))):
             attempts.setdefault(int(m.group(1)), []).append(m.group(0))
-        for n in records:
+        for n in (n for n in records if n > folded):
             own = attempts[n] if len(attempts[n]) == 1 else [self.files.read_json(self._record(base, n))["folder"]]
             found[n] = f"{base}/{own[0]}"
         if folded:

@@ -1,23 +1,24 @@
 """Keep a replica current from landed change rows read as a stream.
 
 Batches must be applied in number order, but they may land out of order,
-twice, or split across micro-batches. Each micro-batch therefore:
-
-1. keeps only rows not received before (anti join on the row identity against
-   the received-rows store, which is partitioned by batch number);
-2. appends them to the store under the micro-batch's epoch, so a retried
-   epoch overwrites its own rows instead of adding them again;
-3. finds ``k``, the highest batch number up to which every batch is present;
-4. recomputes only the keys changed in batches ``b_min..k``, where ``b_min``
-   is the lowest batch touched by new rows (or the first newly complete
-   batch): a change there is later than anything before ``b_min``, so the
-   last change in that range decides each such key;
-5. writes the next replica version and moves the pointer, which records
-   ``k`` and the epoch. The replica is stored by key bucket, so only buckets
-   holding a recomputed key are read and rewritten.
-
+twice, or split across micro-batches. The replica therefore keeps, for every
+key it has ever seen, the batch and position of the change that decided it,
+deletes included. A change counts only if it comes after that one, so rows may
+arrive again or late without any record of what was received before.
+
+Each micro-batch
+
+1. writes its rows to a folder of its own, by batch number, and takes the
+   numbers from the folder names;
+2. finds ``k``, the highest batch number up to which every batch is present;
+3. merges the rows of batches up to ``k`` into the replica, whose pointer
+   records ``k``, the epoch, and in which epochs rows of batches above the gap wait.
+
+The replica is stored by key bucket, so only buckets holding a changed key are
+read and rewritten. What waits is as large as the open batches, however long the stream
+has run: folders without waiting rows are removed by the run that wrote them.
 Replaying an epoch that the pointer already records does nothing, so the
-sink is idempotent across restarts; batches above a gap wait in the store.
+sink is idempotent across restarts.
 """
 
 from __future__ import annotations
@@ -28,12 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..context import Files
-from ..functions.keys import null_safe_on, prefixed
 from ..functions.markers import DELETE, MARKER
-from ..operators.changes import invalid_changes, last_change_per_key, valid_changes
+from ..operators.changes import LAST_BATCH, invalid_changes, last_change_per_key, valid_changes
 from ..sources.replica import Replica, bucket_count
 from .common import file_stream, run_available
 
+LAST_POS = "_last_pos"
+
 
 class OrderedApply:
     def __init__(
@@ -54,66 +56,61 @@ class OrderedApply:
         self.replica = Replica(spark, f"{self.state}/replica", self.keys, buckets)
         self.received = f"{self.state}/received"
         self.files = Files(spark)
+        self._written: set[int] = set()
+
+    def _receive(self, df: DataFrame, epoch: int) -> set[int]:
+        """Write a micro-batch's rows by batch number; returns the numbers."""
+        folder = f"{self.received}/epoch={epoch}"
+        rows = df.select(self.batch, self.pos, *self.keys, *self.payload, self.marker)
+        rows.write.mode("overwrite").partitionBy(self.batch).parquet(folder)
+        self._written.add(epoch)
+        names = (name.rsplit("=", 1)[1] for name in self.files.list_names(folder) if "=" in name)
+        return {int(n) for n in names if n.isdigit()}
+
+    def _rows(self, places: list[tuple[int, int]]) -> DataFrame:
+        """Received rows by (epoch, batch number), with the replica's own columns for their order."""
+        paths = [f"{self.received}/epoch={e}/{self.batch}={b}" for e, b in places]
+        rows = self.spark.read.option("basePath", self.received).parquet(*paths)
+        return rows.select(
+            *self.keys, *self.payload, F.col(self.batch).cast("long").alias(LAST_BATCH),
+            F.col(self.pos).cast("long").alias(LAST_POS), F.col(self.marker).cast("int").alias(MARKER),
+        )
 
-    def _store(self, upto_epoch: int) -> DataFrame | None:
-        if not self.files.exists(self.received):
-            return None
-        return (
-            self.spark.read.option("basePath", self.received)
-            .parquet(self.received)
-            .where(F.col("epoch") <= upto_epoch)
+    def _decide(self, changes: DataFrame) -> DataFrame:
+        return last_change_per_key(changes, self.keys, self.payload, (LAST_BATCH, LAST_POS)).select(
+            *self.keys, *self.payload, LAST_BATCH, LAST_POS, MARKER
         )
 
     def __call__(self, df: DataFrame, epoch: int) -> None:
         cur = self.replica.current() or {"version": 0, "last_batch": 0, "epoch": -1}
         if cur.get("epoch", -1) >= epoch:
             return
-        cols = [self.batch, self.pos, *self.keys, *self.payload, self.marker]
-        incoming = df.select(*cols).dropDuplicates([self.batch, self.pos])
-        # Batch numbers of this epoch (one value per batch, a bounded list): the received store
-        # is pruned to those batch partitions before the anti join.
-        arriving = sorted(r[0] for r in incoming.select(self.batch).distinct().collect())
-        prior = self._store(epoch - 1)
-        if prior is not None and arriving:
-            seen = prior.where(F.col(self.batch).isin(arriving)).select(self.batch, self.pos)
-            incoming = incoming.join(seen, [self.batch, self.pos], "left_anti")
-        incoming.write.mode("overwrite").partitionBy(self.batch).parquet(f"{self.received}/epoch={epoch}")
-        store = self._store(epoch)
-        # Batch numbers with new rows in this epoch, and every batch number received so far,
-        # from the store's folder names (two listing calls, no job).
-        mine = (p.rsplit("=", 1)[1] for p in self.files.glob(f"{self.received}/epoch={epoch}/{self.batch}=*"))
-        new_batches = {int(n) for n in mine if n.isdigit()}
-        names = (p.rsplit("=", 1)[1] for p in self.files.glob(f"{self.received}/epoch=*/{self.batch}=*"))
-        present = {int(n) for n in names if n.isdigit()}
+        waiting = {int(b): list(epochs) for b, epochs in cur.get("waiting", {}).items()}
+        for b in self._receive(df, epoch):
+            waiting.setdefault(b, []).append(epoch)
         last = int(cur.get("last_batch") or 0)
-        k = last
-        while k + 1 in present:
-            k += 1
-        touched = [b for b in new_batches if b <= k]
-        if k > last:
-            touched.append(last + 1)
-        if not touched:
-            self.replica.point(cur["version"], last, epoch=epoch)
-            return
-        b_min = min(touched)
-        window = store.where((F.col(self.batch) >= b_min) & (F.col(self.batch) <= k)).withColumnRenamed(
-            self.marker, MARKER
-        )
-        invalid_changes(window).write.mode("overwrite").parquet(f"{self.state}/quarantine/epoch={epoch}")
-        decided = last_change_per_key(valid_changes(window), self.keys, self.payload, (self.batch, self.pos))
-        written = decided.where(F.col(MARKER) != DELETE).select(
-            *self.keys, *self.payload, F.col(self.batch).cast("long").alias("last_batch_seq")
-        )
-        if not cur["version"]:
-            self.replica.write(written, k, epoch=epoch)
-            return
-
-        def rebuild(old: DataFrame) -> DataFrame:
-            gone = prefixed(decided, self.keys, "_k_")
-            kept = old.join(gone, null_safe_on(old, gone, self.keys, ["_k_" + c for c in self.keys]), "left_anti")
-            return kept.unionByName(written)
-
-        self.replica.update(window.select(*self.keys), rebuild, k, epoch=epoch)
+        while last + 1 in waiting:
+            last += 1
+        due = [(e, b) for b, epochs in waiting.items() if b <= last for e in epochs]
+        waiting = {b: epochs for b, epochs in waiting.items() if b > last}
+        progress = {"epoch": epoch, "waiting": waiting}
+        if not due:
+            self.replica.point(cur["version"], last, **progress)
+        else:
+            rows = self._rows(due)
+            invalid_changes(rows).write.mode("overwrite").parquet(f"{self.state}/quarantine/epoch={epoch}")
+            changes = valid_changes(rows)
+            if cur["version"]:
+                self.replica.update(changes.select(*self.keys), lambda old: self._decide(old.unionByName(changes)), last, **progress)
+            else:
+                self.replica.write(self._decide(changes), last, **progress)
+        for done in self._written - {e for epochs in waiting.values() for e in epochs}:
+            self.files.delete_own(f"{self.received}/epoch={done}")
+            self._written.discard(done)
+
+    def read(self) -> DataFrame:
+        """The replica's rows: keys, payload and ``last_batch_seq``."""
+        return self.replica.read().where(F.col(MARKER) != DELETE).select(*self.keys, *self.payload, LAST_BATCH)
 
 
 def stream_apply(
@@ -138,4 +135,4 @@ def stream_apply(
         return spark.createDataFrame([], empty).select(
             *keys, *payload, F.lit(None).cast("long").alias("last_batch_seq")
         )
-    return sink.replica.read()
+    return sink.read()
