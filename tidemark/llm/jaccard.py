@@ -1,8 +1,8 @@
-"""Near-duplicate texts: Jaccard similarity of word n-grams by a MinHash LSH forest.
+"""Near-duplicate texts: Jaccard similarity of word n-grams by MinHash bands.
 
-Every text has a signature per tree; texts whose signatures share a prefix meet
-in that tree. Prefixes start at full depth and are shortened until a pair at
-the threshold meets in some tree with the wanted recall. Groups of texts that
+Every text has a short signature per band; texts with an equal one meet in that
+band. All signatures have the same length: the longest with which a pair at the
+threshold meets in some band with the wanted recall. Groups of texts that
 met are then compared exactly, as products of 0/1 matrices, and only counts and
 group labels leave a task.
 """
