@@ -204,3 +204,15 @@ def test_bucketed_replica_with_null_keys_matches_replay(spark, scratch):
     for b in range(2, 6):
         apply_to_replica(rep, feed.where(F.col("_batch_seq") == b), KEYS, PAYLOAD, b)
         assert as_set(rep.read()) == as_set(replay(feed, KEYS, PAYLOAD, upto=b))
+
+
+def test_changes_without_an_order_are_refused(spark):
+    """Copies of a change are one change; two different ones in the same place fail, unless a later one decides."""
+    schema = "_batch_seq long, _row_pos long, id long, v string, __rowMarker__ int"
+    copies = [(1, 1, 1, "a", 0), (1, 1, 1, "a", 0)]
+    clash = [*copies, (1, 1, 1, "b", 0)]
+    assert replay(spark.createDataFrame(copies, schema), ["id"], ["v"]).count() == 1
+    with pytest.raises(Exception, match="two different changes"):
+        replay(spark.createDataFrame(clash, schema), ["id"], ["v"]).collect()
+    later = replay(spark.createDataFrame([*clash, (1, 2, 1, "c", 1)], schema), ["id"], ["v"]).collect()
+    assert [r["v"] for r in later] == ["c"]

@@ -46,7 +46,9 @@ def last_change_per_key(
 ) -> DataFrame:
     """One row per key: the key's last change by ``order``, with its marker and payload.
 
-    Payload columns may be of any type, maps too. Without keys a table is
+    Payload columns may be of any type, maps too. Copies of a change count once, but two
+    different changes in the same place have no order, and the job fails if they would
+    decide a key (maps are not compared). Without keys a table is
     append-only: nothing replaces a row, every insert stays, and any other
     change fails, since nothing tells which row it means.
     """
@@ -55,8 +57,17 @@ def last_change_per_key(
         refused = F.raise_error(F.lit("a table without a key takes inserts only")).cast("boolean")
         inserts = changes.where(F.when(F.col(marker) == INSERT, True).otherwise(refused))
         return inserts.select(packed.alias("_last")).select("_last.*")
-    last = F.max_by(packed, F.struct(*[F.col(c) for c in order]))
-    return changes.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
+    place = [F.col(c) for c in order]
+    types = dict(changes.dtypes)
+    content = F.xxhash64(marker, *[c for c in payload if "map<" not in types[c] and "variant" not in types[c]])
+    decided = changes.groupBy(*keys).agg(
+        F.max_by(packed, F.struct(*place)).alias("_last"),
+        F.max(F.struct(*place, content.alias("_is"))).alias("_high"),
+        F.max(F.struct(*place, F.bitwise_not(content).alias("_not"))).alias("_low"),
+    )
+    unordered = F.raise_error(F.lit(f"two different changes to one key share the same {' and '.join(order)}"))
+    only = F.when(F.col("_high._is") == F.bitwise_not(F.col("_low._not")), F.col("_last")).otherwise(unordered)
+    return decided.select(*keys, only.alias("_last")).select(*keys, "_last.*")
 
 
 def replay(

@@ -45,10 +45,15 @@ def full_load_table(spark: SparkSession, root: str, landing: str | None = None)
 
 
 def reload_table(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
-    """Restart card_account from scratch: a new generation whose batch 1 is a full snapshot."""
+    """Restart card_account from scratch: a new generation whose batch 1 is a full snapshot.
+
+    A folder that holds nothing yet is loaded first, so that there are batches and a cursor to discard.
+    """
     landing = landing or new_run_dir(spark, "reload")
-    table_dir = f"{landing}/card_account"
-    res = full_load(spark, table(spark, root, "card_account"), table_dir, ["account_id"], AUDIT)
+    table_dir, accounts = f"{landing}/card_account", table(spark, root, "card_account")
+    if not LandingTable(spark, table_dir).published():
+        full_load(spark, accounts, table_dir, ["account_id"], AUDIT)
+    res = full_load(spark, accounts, table_dir, ["account_id"], AUDIT)
     return _read_batch(spark, table_dir, res.batch)
 
 
