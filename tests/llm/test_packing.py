@@ -1,10 +1,11 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tidemark.llm.packing import Bm25, Bm25Shard, pack_documents
-from tidemark.llm.tokenizers import tokenizer_file
+from tidemark.llm.tokenizers import KnownParts, tokenizer_file
 
 PATH = tokenizer_file("word_bpe_49k.json")
 
@@ -79,3 +80,17 @@ def test_all_terms_and_all_documents_count():
     ranked = list(index.neighbours(7))
     assert sorted([*ranked, 7]) == np.flatnonzero(score).tolist()
     assert np.all(np.diff(score[ranked]) < 1e-4)
+
+
+def test_parts_of_words_are_encoded_once_and_looked_up_together():
+    asked = []
+
+    def encode(parts):
+        asked.extend(parts)
+        return [[ord(c) for c in p] for p in parts]
+
+    known = KnownParts(encode, most=3)
+    for words in (["ab", "", "c", "ab"], ["c", "dé", "ab", "", "f"], [], ["f", "ab"]):
+        ids, starts, lengths = known.ids(pa.array(words, pa.string()))
+        assert [ids[s : s + n].tolist() for s, n in zip(starts, lengths, strict=True)] == [[ord(c) for c in w] for w in words]
+    assert asked == ["ab", "", "c", "dé", "f", "f"]  # those beyond the first three are forgotten

@@ -75,7 +75,11 @@ def encode_chunks(chunks: pa.ListArray, encode: Callable[[pa.Array], list[Sequen
     found = encode(coded.dictionary)
     lengths = np.fromiter(map(len, found), np.int64, len(found))
     ids = np.array(list(chain.from_iterable(found)), np.int32)
-    at = coded.indices.to_numpy()
+    return spread_ids(chunks, coded.indices.to_numpy(), ids, lengths)
+
+
+def spread_ids(chunks: pa.ListArray, at: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``encode_chunks``, from each chunk's number ``at`` among the distinct ones and the ids of those, end to end."""
     taken = lengths[at]
     before = np.concatenate([[0], np.cumsum(taken)])
     offsets = chunks.offsets.to_numpy()

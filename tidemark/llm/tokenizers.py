@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.chunktable import Known, encode_chunks, text_slices
+from tidemark.llm.chunktable import ragged_take, spread_ids, text_slices
 
 
 def tokenizer_file(name: str) -> str:
@@ -21,8 +21,34 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class KnownParts:
+    """Ids of parts of words, kept between the batches of a worker; the first ``most`` parts stay.
+
+    Parts are looked up as whole arrays, since a text in which most words are
+    rare would otherwise cost a step of Python for each of them.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = 400_000):
+        self._encode, self._most = encode, most
+        self._parts, self._ids, self._starts = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def ids(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all known parts end to end, and where those of each of ``parts`` start and how many they are."""
+        kept = min(len(self._parts), self._most)
+        # Known parts are distinct and come first, so they keep their numbers and new ones follow.
+        coded = pa.concat_arrays([self._parts[:kept], parts]).dictionary_encode()
+        new = list(self._encode(coded.dictionary[kept:].to_pylist()))
+        lengths = np.fromiter(map(len, new), np.int64, len(new))
+        end = self._starts[kept]
+        self._parts = coded.dictionary
+        self._ids = np.concatenate([self._ids[:end], np.fromiter(chain.from_iterable(new), np.int32, int(lengths.sum()))])
+        self._starts = np.concatenate([self._starts[: kept + 1], end + np.cumsum(lengths)])
+        at = coded.indices.to_numpy()[kept:]
+        return self._ids, self._starts[at], self._starts[at + 1] - self._starts[at]
+
+
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> Callable[[pa.Array], list[Sequence[int]]]:
+def _encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
@@ -32,16 +58,18 @@ def _encoder(path: str) -> Callable[[pa.Array], list[Sequence[int]]]:
         for at in range(0, len(parts), 20_000):
             yield from (e.ids for e in model.encode_batch_fast(parts[at : at + 20_000], add_special_tokens=False))
 
-    known = Known(encode_parts)
+    known = KnownParts(encode_parts)
 
-    def encode(words: pa.Array) -> list[Sequence[int]]:
-        """Ids of words; full stops and commas after letters are looked up apart, as the tokenizer sets them apart."""
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words end to end and how many each has; full stops and commas after letters are looked up apart, as the tokenizer sets them apart."""
         core = pc.ascii_rtrim(words, characters=".,")
         plain = pc.match_substring_regex(core, "^[A-Za-z]+$")
-        parts = pc.if_else(plain, pc.ascii_lower(core), words).to_pylist()
-        ends = pc.if_else(plain, pc.replace_substring_regex(words, "^[A-Za-z]+", ""), "").to_pylist()
-        known.learn(chain(parts, ends))
-        return [known[part] + known[end] if end else known[part] for part, end in zip(parts, ends, strict=True)]
+        parts = pc.if_else(plain, pc.ascii_lower(core), words)
+        ends = pc.if_else(plain, pc.replace_substring_regex(words, "^[A-Za-z]+", ""), "")
+        ids, starts, lengths = known.ids(pa.concat_arrays([parts, ends]))
+        # A word's part and its end follow each other.
+        starts, lengths = starts.reshape(2, -1).T.ravel(), lengths.reshape(2, -1).T.ravel()
+        return ids[ragged_take(starts, lengths)], lengths.reshape(-1, 2).sum(axis=1)
 
     return encode
 
@@ -57,8 +85,10 @@ def tokenize(df: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer)
         for batch in batches:
-            for part in text_slices(batch):
-                ids, starts = encode_chunks(pc.ascii_split_whitespace(part.column(1)), encode)
+            for part in text_slices(batch, most_bytes=8 << 20):
+                words = pc.ascii_split_whitespace(part.column(1))
+                coded = words.flatten().dictionary_encode()
+                ids, starts = spread_ids(words, coded.indices.to_numpy(), *encode(coded.dictionary))
                 ids = np.insert(ids, starts[1:], end_id).astype("<u4")
                 starts = (starts + np.arange(len(starts))) * 4
                 packed = pa.Array.from_buffers(
