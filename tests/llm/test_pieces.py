@@ -1,9 +1,11 @@
+import gc
 import hashlib
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from tidemark.llm.pieces import decode_pieces, document_pieces, encode_pieces
+from tidemark.llm.pieces import PieceEncoder, decode_pieces, document_pieces, encode_pieces
 from tidemark.llm.tokenizers import tokenizer_file
 
 MODEL = tokenizer_file("piece_bpe_32k.model")
@@ -45,3 +47,14 @@ def test_documents_against_the_library(spark, data_root, library):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
+def test_known_words_leave_no_objects_behind(library):
+    encoder = PieceEncoder(MODEL)
+    texts = [" ".join(f"w{i}\nx{i}" for i in range(at, at + 500)) for at in range(0, 5000, 500)]
+    gc.collect()
+    before = len(gc.get_objects())
+    ids, starts = encoder.encode(pa.array(texts))
+    gc.collect()
+    assert len(gc.get_objects()) - before < 1000  # each would slow every later text down
+    assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == library.encode(texts)

@@ -8,9 +8,7 @@ is a lookup.
 from __future__ import annotations
 
 import ctypes
-from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,35 +49,11 @@ def text_slices(batch: pa.RecordBatch, column: int = 1, most_bytes: int = 2 << 2
     give_back_memory()
 
 
-class Known(dict[str, "array[int]"]):
-    """Ids by part of a word, kept between the batches of a worker; the first ``most`` parts stay."""
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = 600_000):
-        super().__init__()
-        self._encode, self._most = encode, most
-
-    def learn(self, parts: Iterable[str]) -> None:
-        """Encode the parts that are not known yet, each once."""
-        while len(self) > self._most:
-            self.popitem()  # the newest; frequent parts came early
-        new = [p for p in dict.fromkeys(parts) if p not in self]
-        self.update(zip(new, (array("i", ids) for ids in self._encode(new)), strict=True))
-
-
-def encode_chunks(chunks: pa.ListArray, encode: Callable[[pa.Array], list[Sequence[int]]]) -> tuple[np.ndarray, np.ndarray]:
+def spread_ids(chunks: pa.ListArray, at: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the lists of chunks, and where each list's ids start (one entry more than lists).
 
-    ``encode`` gets every distinct chunk once.
+    ``at`` is each chunk's number among the distinct ones, whose ``ids`` lie end to end, ``lengths`` of each.
     """
-    coded = chunks.flatten().dictionary_encode()
-    found = encode(coded.dictionary)
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    ids = np.array(list(chain.from_iterable(found)), np.int32)
-    return spread_ids(chunks, coded.indices.to_numpy(), ids, lengths)
-
-
-def spread_ids(chunks: pa.ListArray, at: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As ``encode_chunks``, from each chunk's number ``at`` among the distinct ones and the ids of those, end to end."""
     taken = lengths[at]
     before = np.concatenate([[0], np.cumsum(taken)])
     offsets = chunks.offsets.to_numpy()

@@ -10,9 +10,8 @@ position.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemark.llm.chunktable import Known, encode_chunks, text_slices
-from tidemark.llm.tokenizers import tokenizer_file
+from tidemark.llm.chunktable import ragged_take, spread_ids, text_slices
+from tidemark.llm.tokenizers import KnownParts, tokenizer_file
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*")
@@ -42,18 +41,24 @@ class PieceEncoder:
         self._mark = [self.model.piece_to_id(MARK)]
         self.lines = self.by_word and not any("\n" in p for p in pieces)
         # The library puts one marker before what it gets; the empty word is a marker alone.
-        self._known = Known(lambda parts: (ids or self._mark for ids in self.model.encode(parts, num_threads=1)))
+        self._known = KnownParts(self._encode_parts)
 
-    def _segment(self, words: pa.Array) -> list[Sequence[int]]:
-        """Ids of marked words. A line break is in no piece, so what it parts is looked up by itself."""
+    def _encode_parts(self, parts: list[str]) -> Iterator[list[int]]:
+        for at in range(0, len(parts), 20_000):
+            yield from (ids or self._mark for ids in self.model.encode(parts[at : at + 20_000], num_threads=1))
+
+    def _segment(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of marked words end to end and how many each has. A line break is in no piece, so what it parts is looked up by itself."""
         if not self.lines:
-            self._known.learn(words := words.to_pylist())
-            return [self._known[w] for w in words]
-        parted = pc.split_pattern(words, "\n").to_pylist()
-        parted = [[p[0], *("\n" + q for q in p[1:])] if len(p) > 1 else p for p in parted]
-        self._known.learn(chain.from_iterable(parted))
-        known = self._known
-        return [known[p[0]] if len(p) == 1 else sum((known[q][1:] for q in p[1:]), known[p[0]]) for p in parted]
+            ids, starts, lengths = self._known.ids(words)
+            return ids[ragged_take(starts, lengths)], lengths
+        parted = pc.split_pattern(words, "\n")
+        parts, firsts = parted.flatten(), parted.offsets.to_numpy()[:-1]
+        later = np.ones(len(parts), bool)
+        later[firsts] = False
+        ids, starts, lengths = self._known.ids(pc.if_else(pa.array(later), pc.binary_join_element_wise("\n", parts, ""), parts))
+        lengths = lengths - later  # the marker before a line break is not in the text
+        return ids[ragged_take(starts + later, lengths)], np.add.reduceat(lengths, firsts) if len(firsts) else lengths
 
     def _marked_words(self, texts: pa.Array) -> pa.ListArray:
         """Each text's words without their first marker; further markers stay as spaces."""
@@ -75,7 +80,9 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids and where each text's ids start."""
         if self.by_word:
-            return encode_chunks(self._marked_words(texts), self._segment)
+            words = self._marked_words(texts)
+            coded = words.flatten().dictionary_encode()
+            return spread_ids(words, coded.indices.to_numpy(), *self._segment(coded.dictionary))
         found = self.model.encode(texts.to_pylist(), num_threads=1)
         return np.array([i for ids in found for i in ids], np.int32), np.cumsum([0, *map(len, found)])
 
@@ -96,7 +103,7 @@ def encode_pieces(df: DataFrame, id_col: str, text_col: str, model: str, end: bo
         encoder = _encoder(model)
         last = np.array([encoder.model.eos_id()] if end else [], np.int32)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, most_bytes=4 << 20):
                 ids, starts = encoder.encode(part.column(1))
                 if end:
                     ids = np.insert(ids, starts[1:], last[0])
@@ -118,8 +125,10 @@ def decode_pieces(df: DataFrame, ids_col: str, model: str, name: str = "decoded"
         for batch in batches:
             lists = batch.column(kept.index(ids_col))
             for at in range(0, batch.num_rows, 256):
-                texts = [decode(ids) if ids else "" for ids in lists.slice(at, 256).to_pylist()]
-                part = batch.slice(at, 256)
+                part, own = batch.slice(at, 256), lists.slice(at, 256)
+                ids = own.flatten().to_numpy(zero_copy_only=False)
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(own), 0).to_numpy(zero_copy_only=False))
+                texts = [decode(ids[a:b].tolist()) if b > a else "" for a, b in zip([0, *ends[:-1]], ends, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*kept, name])
 
     rows = df.select(*kept)
