@@ -1,9 +1,11 @@
+import string
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tidemark.llm import tokenizers
 from tidemark.llm.packing import Bm25, Bm25Shard, pack_documents
 from tidemark.llm.tokenizers import KnownParts, tokenizer_file
 
@@ -94,3 +96,17 @@ def test_parts_of_words_are_encoded_once_and_looked_up_together():
         ids, starts, lengths = known.ids(pa.array(words, pa.string()))
         assert [ids[s : s + n].tolist() for s, n in zip(starts, lengths, strict=True)] == [[ord(c) for c in w] for w in words]
     assert asked == ["ab", "", "c", "dé", "f", "f"]  # those beyond the first three are forgotten
+
+
+def test_words_are_encoded_once_whatever_punctuation_follows(monkeypatch):
+    asked, ids_of = [], KnownParts.ids
+    monkeypatch.setattr(KnownParts, "ids", lambda self, parts: asked.extend(parts.to_pylist()) or ids_of(self, parts))
+    letters = [chr(c) for c in range(0x41, 0x180) if chr(c).isalpha()]
+    # Made up to put every sign after, before and inside words.
+    words = [w + p + q for w in ["Straße", "ÉTÉ", "don't", "€", "x1", "é", ""] for p in string.punctuation for q in ["", "!", "s"]]
+    words += [a + b for a in letters for b in ["", "?", "n\"", "T)."]]
+    ids, lengths = tokenizers._encoder(PATH)(pa.array(words))
+    model, ends = Tokenizer.from_file(PATH), np.cumsum(lengths)
+    for word, end, length in zip(words, ends, lengths, strict=True):
+        assert ids[end - length : end].tolist() == model.encode(word, add_special_tokens=False).ids, word
+    assert {p for p in asked if p.lower().startswith("straße") and not p.endswith("s")} == {"straße"}

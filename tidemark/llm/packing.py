@@ -33,9 +33,15 @@ _PIECES = pa.schema(
 
 def _terms(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document number, term and count of each distinct term of each document, in that order."""
-    number = np.repeat(np.arange(len(docs), dtype=np.int64), [len(d) for d in docs])
-    keys, counts = np.unique(number << 32 | np.concatenate(docs), return_counts=True)
-    return keys >> 32, keys & 0xFFFFFFFF, counts
+    ids = np.concatenate(docs)
+    bits = int(ids.max()).bit_length()
+    # Short keys take half the time to sort.
+    kind = np.uint32 if len(docs) << bits <= 1 << 32 else np.uint64
+    keys = np.repeat(np.arange(len(docs), dtype=kind) << kind(bits), [len(d) for d in docs]) | ids
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    found = keys[first].astype(np.int64)
+    return found >> bits, found & ((1 << bits) - 1), np.diff(first, append=len(keys))
 
 
 class Bm25:

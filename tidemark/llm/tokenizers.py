@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.chunktable import ragged_take, spread_ids, text_slices
 
+#: Letters that have one form only and one lower-case letter each.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+
 
 def tokenizer_file(name: str) -> str:
     """A file of the folder that TOKENIZER_DIR names on every machine."""
@@ -47,6 +51,17 @@ class KnownParts:
         return self._ids, self._starts[at], self._starts[at + 1] - self._starts[at]
 
 
+def parts_and_ends(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Lower-case letters of words and the punctuation after them; other words stay whole, with an empty end.
+
+    The tokenizer sets that punctuation apart too, so a word needs encoding once, whatever follows it.
+    """
+    core = pc.ascii_rtrim(words, characters=string.punctuation)
+    plain = pc.match_substring_regex(core, f"^{_LETTERS}$")
+    ends = pc.if_else(plain, pc.replace_substring_regex(words, f"^{_LETTERS}", ""), "")
+    return pc.if_else(plain, pc.utf8_lower(core), words), ends
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -61,11 +76,8 @@ def _encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     known = KnownParts(encode_parts)
 
     def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words end to end and how many each has; full stops and commas after letters are looked up apart, as the tokenizer sets them apart."""
-        core = pc.ascii_rtrim(words, characters=".,")
-        plain = pc.match_substring_regex(core, "^[A-Za-z]+$")
-        parts = pc.if_else(plain, pc.ascii_lower(core), words)
-        ends = pc.if_else(plain, pc.replace_substring_regex(words, "^[A-Za-z]+", ""), "")
+        """Ids of words end to end and how many each has."""
+        parts, ends = parts_and_ends(words)
         ids, starts, lengths = known.ids(pa.concat_arrays([parts, ends]))
         # A word's part and its end follow each other.
         starts, lengths = starts.reshape(2, -1).T.ravel(), lengths.reshape(2, -1).T.ravel()
